@@ -1,0 +1,23 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a lookup table may have to be shipped to every task.
+# Tariff tables hold a few rows per plan; far beyond this they are joined by
+# shuffle instead, and adaptive execution splits any skewed partition.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``limit`` rows.
+
+    The check runs a small counting job on at most ``limit + 1`` rows. Above
+    the limit the DataFrame is returned unmarked, so the planner chooses a
+    shuffle join.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
