@@ -14,8 +14,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callmeter import schemas
 from callmeter.config import ACTIVE_STATUS, DEFAULT_PERIOD, VAT_RATE, BillingPeriod
-from callmeter.operators.metering import monthly_usage
+from callmeter.functions.money import zero_of
+from callmeter.functions.time import month_label
+from callmeter.operators.filters import filter_complete_keys
+from callmeter.operators.metering import monthly_usage, monthly_usage_by_name
+from callmeter.operators.ordering import number_rows
 from callmeter.operators.pricing import price_usage
 from callmeter.operators.validation import assert_billable
 from callmeter.schemas import INVOICE_COLUMNS
@@ -53,10 +58,63 @@ def monthly_invoices(spark: SparkSession, source_dir: str,
     return invoices_of(BillingTables(spark, source_dir), period)
 
 
-# Reference SQL for the invoice lines, written with correlated lookups instead
-# of joins so it checks the join-based plan independently.
-MONTHLY_INVOICES_SQL = """
-WITH usage AS (
+def invoice_ledger(spark: SparkSession, source_dir: str,
+                   period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The ledger view of billing: lines per merchant name and month.
+
+    Namesakes with different NITs merge into one line; the line takes the
+    smallest NIT and that NIT's smallest email. The failure discount is the
+    band rate times the successful calls, subtracted as pesos, and unpriced
+    lines keep NULL amounts. ``line_position`` numbers lines by name (NULL
+    first) and month.
+    """
+    t = BillingTables(spark, source_dir)
+    assert_billable(t.merchants, t.contracts, t.price_tiers, t.discount_bands)
+    by_name = monthly_usage_by_name(monthly_usage(t.calls, t.merchants, period))
+    priced = price_usage(by_name, t.contracts, t.price_tiers, t.discount_bands, discount_basis="units")
+    ledger = priced.select(
+        month_label(F.col("billing_month")).alias("FECHA_MES"),
+        F.col("commerce_name").alias("NOMBRE"),
+        F.col("commerce_nit").alias("NIT"),
+        F.col("commission_amount").alias("VALOR_COMISION"),
+        F.col("vat_amount").alias("VALOR_IVA"),
+        F.col("total_amount").alias("VALOR_TOTAL"),
+        F.col("commerce_email").alias("CORREO"))
+    numbered = number_rows(ledger, [F.col("NOMBRE").asc_nulls_first(), F.col("FECHA_MES").asc_nulls_first()])
+    return numbered.select("line_position", "FECHA_MES", "NOMBRE", "NIT", "VALOR_COMISION",
+                           "VALOR_IVA", "VALOR_TOTAL", "CORREO")
+
+
+def spreadsheet_path_invoices(spark: SparkSession, source_dir: str,
+                              period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Invoice lines as the spreadsheet-and-email path bills them.
+
+    Lines whose name, NIT or email is NULL are dropped before pricing, and
+    usage the tariff cannot price is billed at 0.00 instead of NULL.
+    """
+    t = BillingTables(spark, source_dir)
+    assert_billable(t.merchants, t.contracts, t.price_tiers, t.discount_bands)
+    usage = filter_complete_keys(monthly_usage(t.calls, t.merchants, period))
+    priced = price_usage(usage, t.contracts, t.price_tiers, t.discount_bands)
+    zero = zero_of(schemas.MONEY)
+    return priced.select(
+        month_label(F.col("billing_month")).alias("FECHA_MES"),
+        F.col("commerce_name").alias("NOMBRE"),
+        F.col("commerce_nit").alias("NIT"),
+        F.col("commerce_email").alias("CORREO"),
+        "successful_requests", "unsuccessful_requests",
+        F.coalesce("commission_amount", zero).alias("VALOR_COMISION"),
+        F.coalesce("vat_amount", zero).alias("VALOR_IVA"),
+        F.coalesce("total_amount", zero).alias("VALOR_TOTAL"))
+
+
+# Reference SQL, written with correlated lookups instead of joins so that it
+# checks the join-based plan independently. USAGE_CTES defines ``usage``
+# (monthly counts per active identity, ``s`` and ``u``); INVOICE_CTES adds
+# ``invoice`` with the invoice columns plus ``tier_min``, ``tier_max`` and
+# ``gross``.
+USAGE_CTES = """
+usage AS (
   SELECT m.commerce_name, m.commerce_nit, m.commerce_email,
          CAST(date_trunc('month', c.date_api_call) AS DATE) AS billing_month,
          count(*) FILTER (WHERE c.ask_status = 'Successful') AS s,
@@ -66,24 +124,87 @@ WITH usage AS (
     AND c.date_api_call >= TIMESTAMP '2024-07-01 00:00:00'
     AND c.date_api_call < TIMESTAMP '2024-09-01 00:00:00'
   GROUP BY 1, 2, 3, 4
-), planned AS (
+)"""
+
+INVOICE_CTES = USAGE_CTES + """,
+planned AS (
   SELECT u.*, k.plan_id,
     (SELECT t.unit_price FROM price_tiers t WHERE t.plan_id = k.plan_id
        AND u.s >= t.min_units AND (t.max_units IS NULL OR u.s <= t.max_units)) AS unit_price,
+    (SELECT t.min_units FROM price_tiers t WHERE t.plan_id = k.plan_id
+       AND u.s >= t.min_units AND (t.max_units IS NULL OR u.s <= t.max_units)) AS tier_min,
+    (SELECT t.max_units FROM price_tiers t WHERE t.plan_id = k.plan_id
+       AND u.s >= t.min_units AND (t.max_units IS NULL OR u.s <= t.max_units)) AS tier_max,
     CASE WHEN k.plan_id IS NOT NULL THEN coalesce(
       (SELECT b.rate FROM discount_bands b WHERE b.plan_id = k.plan_id
          AND u.u >= b.min_failures AND (b.max_failures IS NULL OR u.u <= b.max_failures)),
       CAST(0 AS DECIMAL(5,4))) END AS discount_rate
   FROM usage u LEFT JOIN contracts k ON u.commerce_nit = k.commerce_nit
-), amounts AS (
-  SELECT *, CAST(round(CAST(s AS DECIMAL(20,0)) * unit_price * (1 - discount_rate), 2) AS DECIMAL(18,2)) AS commission
+),
+amounts AS (
+  SELECT *, CAST(CAST(s AS DECIMAL(20,0)) * unit_price AS DECIMAL(24,4)) AS gross,
+         CAST(round(CAST(s AS DECIMAL(20,0)) * unit_price * (1 - discount_rate), 2) AS DECIMAL(18,2)) AS commission
+  FROM planned
+),
+invoice AS (
+  SELECT billing_month, commerce_name, commerce_nit, commerce_email,
+         s AS successful_requests, u AS unsuccessful_requests, plan_id, unit_price, discount_rate,
+         commission AS commission_amount,
+         CAST(round(commission * 0.19, 2) AS DECIMAL(18,2)) AS vat_amount,
+         CAST(commission + CAST(round(commission * 0.19, 2) AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS total_amount,
+         CASE WHEN plan_id IS NULL THEN 'no_contract' WHEN unit_price IS NULL THEN 'tier_gap'
+              ELSE 'priced' END AS pricing_status,
+         tier_min, tier_max, gross
+  FROM amounts
+)"""
+
+MONTHLY_INVOICES_SQL = "WITH " + INVOICE_CTES + """
+SELECT billing_month, commerce_name, commerce_nit, commerce_email, successful_requests,
+       unsuccessful_requests, plan_id, unit_price, discount_rate, commission_amount,
+       vat_amount, total_amount, pricing_status
+FROM invoice
+"""
+
+INVOICE_LEDGER_SQL = "WITH " + USAGE_CTES + """,
+named AS (
+  SELECT commerce_name, billing_month,
+         min(commerce_nit) AS nit, sum(s) AS s, sum(u) AS u
+  FROM usage GROUP BY 1, 2
+),
+picked AS (
+  SELECT n.*, (SELECT min(x.commerce_email) FROM usage x
+               WHERE x.commerce_name IS NOT DISTINCT FROM n.commerce_name
+                 AND x.billing_month = n.billing_month
+                 AND x.commerce_nit IS NOT DISTINCT FROM n.nit) AS email
+  FROM named n
+),
+planned AS (
+  SELECT p.*, k.plan_id,
+    (SELECT t.unit_price FROM price_tiers t WHERE t.plan_id = k.plan_id
+       AND p.s >= t.min_units AND (t.max_units IS NULL OR p.s <= t.max_units)) AS unit_price,
+    coalesce((SELECT b.rate FROM discount_bands b WHERE b.plan_id = k.plan_id
+       AND p.u >= b.min_failures AND (b.max_failures IS NULL OR p.u <= b.max_failures)), 0) AS rate
+  FROM picked p LEFT JOIN contracts k ON p.nit = k.commerce_nit
+),
+amounts AS (
+  SELECT *, CAST(round(CAST(s AS DECIMAL(20,0)) * unit_price - CAST(s AS DECIMAL(20,0)) * rate, 2)
+                 AS DECIMAL(18,2)) AS commission
   FROM planned
 )
-SELECT billing_month, commerce_name, commerce_nit, commerce_email,
-       s AS successful_requests, u AS unsuccessful_requests, plan_id, unit_price, discount_rate,
-       commission AS commission_amount,
-       CAST(round(commission * 0.19, 2) AS DECIMAL(18,2)) AS vat_amount,
-       CAST(commission + CAST(round(commission * 0.19, 2) AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS total_amount,
-       CASE WHEN plan_id IS NULL THEN 'no_contract' WHEN unit_price IS NULL THEN 'tier_gap' ELSE 'priced' END AS pricing_status
+SELECT row_number() OVER (ORDER BY commerce_name ASC NULLS FIRST, billing_month) AS line_position,
+       strftime(billing_month, '%Y-%m') AS FECHA_MES, commerce_name AS NOMBRE, nit AS NIT,
+       commission AS VALOR_COMISION,
+       CAST(round(commission * 0.19, 2) AS DECIMAL(18,2)) AS VALOR_IVA,
+       CAST(commission + CAST(round(commission * 0.19, 2) AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS VALOR_TOTAL,
+       email AS CORREO
 FROM amounts
 """
+
+SPREADSHEET_PATH_INVOICES_SQL = "WITH " + INVOICE_CTES + """
+SELECT strftime(billing_month, '%Y-%m') AS FECHA_MES, commerce_name AS NOMBRE, commerce_nit AS NIT,
+       commerce_email AS CORREO, successful_requests, unsuccessful_requests,
+       coalesce(commission_amount, 0) AS VALOR_COMISION, coalesce(vat_amount, 0) AS VALOR_IVA,
+       coalesce(total_amount, 0) AS VALOR_TOTAL
+FROM invoice
+WHERE commerce_name IS NOT NULL AND commerce_nit IS NOT NULL AND commerce_email IS NOT NULL
+"""
