@@ -113,21 +113,26 @@ def spreadsheet_path_invoices(spark: SparkSession, source_dir: str,
 # (monthly counts per active identity, ``s`` and ``u``); INVOICE_CTES adds
 # ``invoice`` with the invoice columns plus ``tier_min``, ``tier_max`` and
 # ``gross``.
-USAGE_CTES = """
-usage AS (
+def usage_ctes(calls: str = "api_calls", suffix: str = "") -> str:
+    """CTE ``usage<suffix>``: monthly counts per active identity from ``calls``."""
+    return f"""
+usage{suffix} AS (
   SELECT m.commerce_name, m.commerce_nit, m.commerce_email,
          CAST(date_trunc('month', c.date_api_call) AS DATE) AS billing_month,
          count(*) FILTER (WHERE c.ask_status = 'Successful') AS s,
          count(*) FILTER (WHERE c.ask_status = 'Unsuccessful') AS u
-  FROM api_calls c JOIN merchants m ON c.commerce_id = m.commerce_id
+  FROM {calls} c JOIN merchants m ON c.commerce_id = m.commerce_id
   WHERE m.commerce_status = 'Active'
     AND c.date_api_call >= TIMESTAMP '2024-07-01 00:00:00'
     AND c.date_api_call < TIMESTAMP '2024-09-01 00:00:00'
   GROUP BY 1, 2, 3, 4
 )"""
 
-INVOICE_CTES = USAGE_CTES + """,
-planned AS (
+
+def invoice_ctes(calls: str = "api_calls", suffix: str = "") -> str:
+    """CTEs ending in ``invoice<suffix>``: invoice lines priced from ``calls``."""
+    return usage_ctes(calls, suffix) + f""",
+planned{suffix} AS (
   SELECT u.*, k.plan_id,
     (SELECT t.unit_price FROM price_tiers t WHERE t.plan_id = k.plan_id
        AND u.s >= t.min_units AND (t.max_units IS NULL OR u.s <= t.max_units)) AS unit_price,
@@ -139,14 +144,14 @@ planned AS (
       (SELECT b.rate FROM discount_bands b WHERE b.plan_id = k.plan_id
          AND u.u >= b.min_failures AND (b.max_failures IS NULL OR u.u <= b.max_failures)),
       CAST(0 AS DECIMAL(5,4))) END AS discount_rate
-  FROM usage u LEFT JOIN contracts k ON u.commerce_nit = k.commerce_nit
+  FROM usage{suffix} u LEFT JOIN contracts k ON u.commerce_nit = k.commerce_nit
 ),
-amounts AS (
+amounts{suffix} AS (
   SELECT *, CAST(CAST(s AS DECIMAL(20,0)) * unit_price AS DECIMAL(24,4)) AS gross,
          CAST(round(CAST(s AS DECIMAL(20,0)) * unit_price * (1 - discount_rate), 2) AS DECIMAL(18,2)) AS commission
-  FROM planned
+  FROM planned{suffix}
 ),
-invoice AS (
+invoice{suffix} AS (
   SELECT billing_month, commerce_name, commerce_nit, commerce_email,
          s AS successful_requests, u AS unsuccessful_requests, plan_id, unit_price, discount_rate,
          commission AS commission_amount,
@@ -155,9 +160,13 @@ invoice AS (
          CASE WHEN plan_id IS NULL THEN 'no_contract' WHEN unit_price IS NULL THEN 'tier_gap'
               ELSE 'priced' END AS pricing_status,
          tier_min, tier_max, gross
-  FROM amounts
+  FROM amounts{suffix}
 )"""
 
+
+USAGE_CTES = usage_ctes()
+INVOICE_CTES = invoice_ctes()
+
 MONTHLY_INVOICES_SQL = "WITH " + INVOICE_CTES + """
 SELECT billing_month, commerce_name, commerce_nit, commerce_email, successful_requests,
        unsuccessful_requests, plan_id, unit_price, discount_rate, commission_amount,
