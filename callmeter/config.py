@@ -84,6 +84,21 @@ class BillingPeriod:
             parts.append(f"{words} {year}")
         return " y ".join(parts)
 
+    def month_phrase(self) -> str:
+        """The period as a phrase in a sentence: 'julio y agosto de 2024'."""
+        by_year: dict[int, list[str]] = {}
+        for m in self.months():
+            by_year.setdefault(m.year, []).append(MONTH_NAMES_ES[m.month - 1].lower())
+        parts = []
+        for year, names in by_year.items():
+            words = names[0] if len(names) == 1 else ", ".join(names[:-1]) + " y " + names[-1]
+            parts.append(f"{words} de {year}")
+        return " y ".join(parts)
+
+    def label(self) -> str:
+        """A folder-safe name of the period: '2024-07-01_2024-09-01'."""
+        return f"{self.start.isoformat()}_{self.end.isoformat()}"
+
     def subject(self) -> str:
         return SUBJECT_PREFIX + self.month_words()
 
