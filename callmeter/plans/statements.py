@@ -20,7 +20,7 @@ from callmeter.functions.money import format_money
 from callmeter.functions.text import cell, statement_file_name, without_separators
 from callmeter.functions.time import month_label
 from callmeter.operators.layouts import EMAIL, WORKBOOK
-from callmeter.plans.invoices import invoices_of
+from callmeter.plans.invoices import INVOICE_CTES, invoices_of
 from callmeter.session import warehouse_location
 from callmeter.sinks.files import write_files
 from callmeter.sinks.tables import replace_partitions
@@ -243,3 +243,54 @@ def statement_export(spark: SparkSession, source_dir: str, target: str | None =
     """
     target = target or warehouse_location(spark, "statement_export")
     return export_statements(invoices_of(BillingTables(spark, source_dir), period), target, period)
+
+
+# Reference SQL for the statements, over the same tables.
+def _escaped(expr: str) -> str:
+    return (f"replace(replace(replace(replace(replace({expr}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+            f"'\"', '&quot;'), '''', '&#39;')")
+
+
+def _money_text(expr: str) -> str:
+    return f"format('{{:,.2f}}', CAST({expr} AS DOUBLE))"
+
+
+_CELLS = [
+    "strftime(billing_month, '%Y-%m')", "commerce_name", "CAST(commerce_nit AS VARCHAR)",
+    _money_text("commission_amount"), _money_text("vat_amount"), _money_text("total_amount"),
+]
+_ROW_SQL = "'    <tr>\n' || " + " || ".join(
+    f"'      <td>' || coalesce({_escaped(c)}, '') || '</td>\n'" for c in _CELLS) + " || '    </tr>\n'"
+_LINE_ORDER_SQL = "billing_month, commerce_nit NULLS FIRST, commerce_email NULLS FIRST"
+
+STATEMENT_TABLES_CTES = INVOICE_CTES + f""",
+statement_tables AS (
+  SELECT commerce_name,
+         '{TABLE_HEAD}' || string_agg({_ROW_SQL}, '' ORDER BY {_LINE_ORDER_SQL}) || '{TABLE_TAIL}' AS html,
+         count(*) AS line_count,
+         first(commerce_email ORDER BY {_LINE_ORDER_SQL}) FILTER (WHERE commerce_email IS NOT NULL) AS recipient
+  FROM invoice WHERE commerce_name IS NOT NULL GROUP BY commerce_name
+)"""
+
+STATEMENT_RECIPIENT_SQL = "WITH " + STATEMENT_TABLES_CTES + """
+SELECT commerce_name, recipient, line_count FROM statement_tables"""
+
+STATEMENT_HTML_SQL = "WITH " + STATEMENT_TABLES_CTES + """
+SELECT commerce_name, html, line_count FROM statement_tables"""
+
+_BODY_HEAD = (f"<p>{config.GREETING}</p>\n"
+              f"<p>{config.INTRO.format(months=DEFAULT_PERIOD.month_phrase())}</p>\n")
+_BODY_TAIL = f"\n<p>{config.ATTACHMENT_NOTE}</p>\n<p>{config.CLOSING}</p>\n"
+
+STATEMENT_OUTBOX_SQL = "WITH " + STATEMENT_TABLES_CTES + f"""
+SELECT commerce_name, recipient, '{DEFAULT_PERIOD.subject()}' AS subject,
+       '{_BODY_HEAD}' || html || '{_BODY_TAIL}' AS html_body,
+       regexp_replace(commerce_name, '[/\\\\]', '_', 'g') || '{config.WORKBOOK_SUFFIX}' AS attachment_name,
+       recipient IS NOT NULL AS deliverable
+FROM statement_tables"""
+
+STATEMENT_EXPORT_SQL = "WITH " + INVOICE_CTES + """
+SELECT strftime(billing_month, '%Y-%m') AS FECHA_MES, commerce_name AS NOMBRE, commerce_nit AS NIT,
+       successful_requests, unsuccessful_requests, commission_amount AS VALOR_COMISION,
+       vat_amount AS VALOR_IVA, total_amount AS VALOR_TOTAL
+FROM invoice WHERE commerce_name IS NOT NULL"""

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    A folder already set on the SparkContext wins. Raises when neither is
-    set: checkpoints must live on storage every executor can reach.
+    A folder already set on the SparkContext wins. When the session names
+    none, ``_checkpoints`` under the session's warehouse folder is used, the
+    other location a cluster configures as shared storage.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    conf = spark.conf.get("spark.checkpoint.dir", None) or warehouse_location(spark, "_checkpoints")
     spark.sparkContext.setCheckpointDir(conf)
     return spark.sparkContext.getCheckpointDir() or conf
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,9 +19,13 @@ from pyspark.sql import functions as F
 
 
 def _filesystem(folder: str):
+    """The filesystem and in-filesystem path of ``folder``, a plain path or a URI."""
     from pyarrow import fs
 
-    if "://" in folder:
+    scheme = urlparse(folder).scheme
+    if scheme == "file":
+        return fs.LocalFileSystem(), urlparse(folder).path
+    if scheme and len(scheme) > 1:
         return fs.FileSystem.from_uri(folder)
     return fs.LocalFileSystem(), folder
 

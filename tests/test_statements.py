@@ -174,3 +174,15 @@ def test_statement_export_on_tables(spark, sf01, scratch_dir):
     got = statements.statement_export(spark, sf01, os.path.join(scratch_dir, "exp")).count()
     want = len([r for r in monthly_invoices(spark, sf01).collect() if r.commerce_name is not None])
     assert got == want
+
+
+@pytest.mark.parametrize("job,sql", [
+    (statements.statement_recipient, statements.STATEMENT_RECIPIENT_SQL),
+    (statements.statement_html, statements.STATEMENT_HTML_SQL),
+    (statements.statement_outbox, statements.STATEMENT_OUTBOX_SQL),
+], ids=["recipient", "html", "outbox"])
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_statements_match_reference(spark, request, folder, job, sql):
+    from tests.oracle import assert_same_rows
+    path = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, path), sql, path)
