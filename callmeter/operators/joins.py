@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+_SMALL: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``limit`` rows.
 
-    The check runs a small counting job on at most ``limit + 1`` rows. Above
-    the limit the DataFrame is returned unmarked, so the planner chooses a
-    shuffle join.
+    The check runs a small counting job on at most ``limit + 1`` rows; for a
+    plain table scan its answer is remembered while the table's files stay
+    the same. Above the limit the DataFrame is returned unmarked, so the
+    planner chooses a shuffle join.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.sparkSession.sparkContext.applicationId, files, df.semanticHash(), limit)
+    small = _SMALL.get(key)
+    if small is None:
+        small = df.limit(limit + 1).count() <= limit
+        _SMALL[key] = small
+    return F.broadcast(df) if small else df

@@ -96,6 +96,21 @@ def merchant_validation(merchants: DataFrame, known_statuses=(ACTIVE_STATUS, "In
     return flagged.select("commerce_id", F.explode("checks").alias("check_name"))
 
 
+def first_overlaps(ranges: DataFrame, group: str, lo: str, hi: str) -> DataFrame:
+    """Groups with at least one overlap: a range starting at or before the end of an earlier one.
+
+    Ranges are ordered by lower bound within the group; the running maximum
+    of earlier upper bounds (NULL meaning open) is compared with each lower
+    bound. Empty ranges (``hi < lo``) are ignored. One window, no pairs.
+    """
+    valid = ranges.where(F.col(hi).isNull() | (F.col(hi) >= F.col(lo)))
+    w = Window.partitionBy(group).orderBy(lo).rowsBetween(Window.unboundedPreceding, -1)
+    marked = (valid.withColumn("_open_before", F.max(F.col(hi).isNull().cast("int")).over(w))
+              .withColumn("_reach", F.max(F.col(hi)).over(w)))
+    return (marked.where((F.col("_open_before") == 1) | (F.col(lo) <= F.col("_reach")))
+            .groupBy(group).agg(F.count(F.lit(1)).alias("n")))
+
+
 def billing_violations(merchants: DataFrame, contracts: DataFrame, price_tiers: DataFrame,
                        discount_bands: DataFrame) -> DataFrame:
     """Violations that make billing wrong: (check_name, subject, n)."""
@@ -103,15 +118,42 @@ def billing_violations(merchants: DataFrame, contracts: DataFrame, price_tiers:
                     .where(F.col("n") > 1)
                     .select(F.lit("repeated_id").alias("check_name"),
                             F.col("commerce_id").alias("subject"), F.col("n").cast("bigint")))
-    tariff = tariff_validation(contracts, price_tiers, discount_bands).where(
-        F.col("check_name").isin("overlapping_tiers", "overlapping_bands", "repeated_contract"))
-    return repeated_ids.unionByName(tariff)
+    repeated_contracts = (contracts.groupBy("commerce_nit").agg(F.count(F.lit(1)).alias("n"))
+                          .where(F.col("n") > 1)
+                          .select(F.lit("repeated_contract").alias("check_name"),
+                                  F.col("commerce_nit").cast("string").alias("subject"),
+                                  F.col("n").cast("bigint")))
+    tiers = first_overlaps(price_tiers, "plan_id", "min_units", "max_units").select(
+        F.lit("overlapping_tiers").alias("check_name"), F.col("plan_id").alias("subject"),
+        F.col("n").cast("bigint"))
+    bands = first_overlaps(discount_bands, "plan_id", "min_failures", "max_failures").select(
+        F.lit("overlapping_bands").alias("check_name"), F.col("plan_id").alias("subject"),
+        F.col("n").cast("bigint"))
+    return repeated_ids.unionByName(repeated_contracts).unionByName(tiers).unionByName(bands)
+
+
+_PASSED: set[tuple] = set()
+
+
+def _inputs_key(*frames: DataFrame) -> tuple:
+    """The session and the exact files behind ``frames``; a rewrite gives new files."""
+    spark = frames[0].sparkSession
+    return (spark.sparkContext.applicationId,
+            tuple(tuple(sorted(f.inputFiles())) for f in frames))
 
 
 def assert_billable(merchants: DataFrame, contracts: DataFrame, price_tiers: DataFrame,
                     discount_bands: DataFrame, show: int = 10) -> None:
-    """Raise :class:`BillingInputError` when merchants or tariff would bill wrongly."""
+    """Raise :class:`BillingInputError` when merchants or tariff would bill wrongly.
+
+    A check that passed is remembered for the session while the tables are
+    read from the same files, so reports over one billing run validate once.
+    """
+    key = _inputs_key(merchants, contracts, price_tiers, discount_bands)
+    if key in _PASSED:
+        return
     found = billing_violations(merchants, contracts, price_tiers, discount_bands).limit(show).collect()
     if found:
         listed = ", ".join(f"{r.check_name}({r.subject}: {r.n})" for r in found)
         raise BillingInputError(f"billing inputs are invalid: {listed}")
+    _PASSED.add(key)

@@ -34,16 +34,24 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+_CHECKED: set[tuple] = set()
+
+
 def read_declared(spark: SparkSession, path: str, declared: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` and keep exactly the declared columns, in declared order.
+    """Read ``path`` under the declared schema, exactly the declared columns in order.
 
-    Only the footer metadata is touched to check the schema; the returned
-    DataFrame is lazy and prunes the scan to the declared columns.
+    The stored schema is checked against the declared one from the file
+    footers before the first read of a file set in a session; a later read of
+    the same files reuses that check. The returned DataFrame is lazy and
+    prunes the scan to the columns a query uses.
     """
-    df = spark.read.format(fmt).load(path)
-    check_schema(df.schema, declared, path)
-    return df.select(*[f.name for f in declared.fields])
+    df = spark.read.schema(declared).format(fmt).load(path)
+    key = (spark.sparkContext.applicationId, path, tuple(sorted(df.inputFiles())))
+    if key not in _CHECKED:
+        check_schema(spark.read.format(fmt).load(path).schema, declared, path)
+        _CHECKED.add(key)
+    return df
 
 
 def scan_calls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
