@@ -34,27 +34,29 @@ def month_label(month: Column) -> Column:
 
 # Accepted call-time text: a date, optionally followed by ' ' or 'T' and a
 # time with zero to six fraction digits. Zone suffixes are not accepted.
-CALL_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?)?$"
+CALL_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?\z"
 
 
 def parse_call_time(text: Column) -> Column:
     """Strictly parse call-time text into TIMESTAMP_NTZ; NULL when not a real time.
 
     The text must match :data:`CALL_TIME_PATTERN` exactly and name a real
-    calendar date and time (seconds 0-59); a date alone means midnight.
+    calendar date and time (seconds 0-59); a date alone means midnight. Once
+    the pattern has matched, every part sits at a fixed position, so the
+    parts are cut out with substrings rather than further regular
+    expressions.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, CALL_TIME_PATTERN, i)
-
-    matched = text.rlike(CALL_TIME_PATTERN)
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    fraction = F.rpad(part(7), 6, "0")
-    seconds = F.concat(F.lpad(second.cast("string"), 2, "0"), F.lit("."), fraction).cast("decimal(8,6)")
-    stamp = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds
-    )
+    matched = F.coalesce(text.rlike(CALL_TIME_PATTERN), F.lit(False))
+    has_time = F.length(text) > 10
+
+    def number(pos: int, size: int) -> Column:
+        return F.substring(text, pos, size).try_cast("int")
+
+    hour = F.when(has_time, number(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, number(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, number(18, 2)).otherwise(F.lit(0))
+    fraction = F.when(F.length(text) > 19, F.rpad(F.substring(text, 21, 6), 6, "0")).otherwise(F.lit("000000"))
+    seconds = F.concat(F.lpad(second.cast("string"), 2, "0"), F.lit("."), fraction).try_cast("decimal(8,6)")
+    stamp = F.try_make_timestamp_ntz(number(1, 4), number(6, 2), number(9, 2), hour, minute, seconds)
     valid = matched & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(valid, stamp)

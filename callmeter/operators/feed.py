@@ -29,13 +29,15 @@ BLANK_LINE = "blank"
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return, then a leading byte-order mark."""
-    no_cr = F.regexp_replace(line, r"\r\z", "")
-    return F.regexp_replace(no_cr, r"\A\x{FEFF}", "")
+    no_cr = F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.when(no_cr.startswith("\ufeff"), F.substring(no_cr, 2, 1 << 30)).otherwise(no_cr)
 
 
 def unquote(field: Column) -> Column:
     """Remove one pair of double quotes wrapping the whole field."""
-    return F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, inner).otherwise(field)
 
 
 def raw_time_text(clean: Column) -> Column:
@@ -53,11 +55,12 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     fields = F.split(F.col("_clean"), ",", -1)
 
     def field(i: int) -> Column:
-        return unquote(F.get(F.col("_fields"), i))
+        return F.col(f"_f{i}")
 
     rel = field(3)
     staged = (feed.withColumn("_clean", clean)
               .withColumn("_fields", fields)
+              .select("*", *[unquote(F.get(F.col("_fields"), i)).alias(f"_f{i}") for i in range(4)])
               .withColumn("_time", parse_call_time(field(0)))
               .withColumn("_rel_ok", rel.isin("1", "0", "", "NULL")))
     kind = (F.when(F.trim(F.col("_clean")) == "", F.lit(BLANK_LINE))
@@ -69,13 +72,17 @@ def parse_lines(feed: DataFrame) -> DataFrame:
               .when(F.col("_time").isNull(), F.lit("bad_time"))
               .when(~F.col("_rel_ok"), F.lit("bad_is_related")))
     accepted = F.col("line_kind") == ACCEPTED
-    return (staged.withColumn("line_kind", kind)
-            .withColumn("reject_reason", F.when(F.col("line_kind") == REJECTED, reason))
-            .withColumn("date_api_call", F.when(accepted, F.col("_time")))
-            .withColumn("commerce_id", F.when(accepted, F.nullif(field(1), F.lit(""))))
-            .withColumn("ask_status", F.when(accepted, F.nullif(field(2), F.lit(""))))
-            .withColumn("is_related", F.when(accepted & rel.isin("0", "1"), rel.cast("int")))
-            .drop("_clean", "_fields", "_time", "_rel_ok"))
+    parsed = (staged.withColumn("line_kind", kind)
+              .withColumn("reject_reason", F.when(F.col("line_kind") == REJECTED, reason))
+              .withColumn("date_api_call", F.when(accepted, F.col("_time")))
+              .withColumn("commerce_id", F.when(accepted, F.nullif(field(1), F.lit(""))))
+              .withColumn("ask_status", F.when(accepted, F.nullif(field(2), F.lit(""))))
+              .withColumn("is_related", F.when(accepted & rel.isin("0", "1"), rel.cast("int")))
+              .drop("_clean", "_fields", "_f0", "_f1", "_f2", "_f3", "_time", "_rel_ok"))
+    # The parsed row passes through a one-element generator. A later filter on
+    # line_kind then stays above it instead of being rewritten into the whole
+    # parse expression and evaluated a second time below the parse.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def call_times(feed: DataFrame) -> DataFrame:
@@ -93,12 +100,14 @@ def call_times(feed: DataFrame) -> DataFrame:
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """One row per (feed_file, line_no): a file delivered twice counts once.
 
-    The earliest ``received_at`` wins. Copies are identical, so partial
-    aggregation collapses them before the shuffle.
+    The earliest ``received_at`` wins. Rows equal in file and line number
+    are copies of one line, so the line text is part of the grouping key and
+    the aggregate stays a hash aggregate whose partial step collapses the
+    copies before the shuffle.
     """
-    return (feed.groupBy("feed_file", "line_no")
-            .agg(F.min("received_at").alias("received_at"),
-                 F.min_by("line", "received_at").alias("line")))
+    return (feed.groupBy("feed_file", "line_no", "line")
+            .agg(F.min("received_at").alias("received_at"))
+            .select("feed_file", "line_no", "received_at", "line"))
 
 
 INGESTED = ["feed_file", "line_no", "received_at", "date_api_call", "commerce_id", "ask_status", "is_related"]

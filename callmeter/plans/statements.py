@@ -105,44 +105,46 @@ def outbox(invoices: DataFrame, period: BillingPeriod = DEFAULT_PERIOD) -> DataF
                     F.col("recipient").isNotNull().alias("deliverable")))
 
 
-_SORT = ["s_month", "s_has_nit", "s_nit", "s_has_email", "s_email"]
-_NUMBERS = ["NIT", "successful_requests", "unsuccessful_requests"]
+_NUMBERS = {"NIT", "successful_requests", "unsuccessful_requests"}
 
 
-def _workbook_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(_SORT, kind="stable")
-    cells = pdf[WORKBOOK].copy()
-    for c in _NUMBERS:
-        cells[c] = cells[c].astype("Int64")
-    rows = []
-    for rec in cells.astype(object).itertuples(index=False, name=None):
-        rows.append([None if pd.isna(v) else (int(v) if c in _NUMBERS else str(v))
-                     for c, v in zip(WORKBOOK, rec)])
-    return pd.DataFrame({"commerce_name": [pdf["commerce_name"].iloc[0]],
-                         "file_name": [pdf["file_name"].iloc[0]],
-                         "content": [workbook_bytes(list(WORKBOOK), rows)]})
+def _cell_value(column: str, value):
+    if value is None:
+        return None
+    return int(value) if column in _NUMBERS else str(value)
+
+
+def _build_workbooks(batches):
+    for pdf in batches:
+        contents = []
+        for lines in pdf["lines"]:
+            rows = [[_cell_value(c, line[c]) for c in WORKBOOK] for line in lines]
+            contents.append(workbook_bytes(list(WORKBOOK), rows))
+        yield pd.DataFrame({"commerce_name": pdf["commerce_name"], "file_name": pdf["file_name"],
+                            "content": contents})
 
 
 def workbooks(invoices: DataFrame) -> DataFrame:
-    """Per statement: its workbook file name and .xlsx bytes, built on the executors."""
-    lines = statement_lines(invoices)
-    cells = lines.select(
-        "commerce_name",
-        statement_file_name(F.col("commerce_name")).alias("file_name"),
-        F.col("line_order.month").alias("s_month"),
-        F.col("line_order.has_nit").alias("s_has_nit"),
-        F.col("line_order.nit").alias("s_nit"),
-        F.col("line_order.has_email").alias("s_has_email"),
-        F.col("line_order.email").alias("s_email"),
+    """Per statement: its workbook file name and .xlsx bytes, built on the executors.
+
+    Each statement's lines are gathered and ordered in the JVM (one shuffle
+    by name), then many statements at a time are encoded in one Arrow batch.
+    """
+    line = F.struct(
+        F.col("line_order"),
         month_label(F.col("billing_month")).alias("FECHA_MES"),
         F.col("commerce_name").alias("NOMBRE"),
         F.col("commerce_nit").alias("NIT"),
-        "successful_requests", "unsuccessful_requests",
+        F.col("successful_requests"), F.col("unsuccessful_requests"),
         format_money(F.col("commission_amount")).alias("VALOR_COMISION"),
         format_money(F.col("vat_amount")).alias("VALOR_IVA"),
         format_money(F.col("total_amount")).alias("VALOR_TOTAL"))
-    return cells.groupBy("commerce_name").applyInPandas(
-        _workbook_group, "commerce_name string, file_name string, content binary")
+    statements = (statement_lines(invoices)
+                  .groupBy("commerce_name")
+                  .agg(F.array_sort(F.collect_list(line)).alias("lines"))
+                  .withColumn("file_name", statement_file_name(F.col("commerce_name"))))
+    return statements.select("commerce_name", "file_name", "lines").mapInPandas(
+        _build_workbooks, "commerce_name string, file_name string, content binary")
 
 
 def statement_recipient(spark: SparkSession, source_dir: str,

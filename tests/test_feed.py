@@ -50,6 +50,8 @@ def test_feed_job_on_odd_tables(spark, odd_dir, name, job, sql):
     ("2024-07-01 10:11:12+05:00", None),
     ("2024-07-01 10:11:12.1234567", None),
     ("31/07/2024 10:11", None),
+    ("2024-07-01 10:11:12\n", None),
+    ("2024-07-01\r", None),
     ("NaT", None),
     ("", None),
 ])
