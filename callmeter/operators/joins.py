@@ -23,9 +23,10 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     planner chooses a shuffle join.
     """
     files = tuple(sorted(df.inputFiles()))
-    key = (df.sparkSession.sparkContext.applicationId, files, df.semanticHash(), limit)
-    small = _SMALL.get(key)
+    key = (df.sparkSession.sparkContext.applicationId, files, df.semanticHash(), limit) if files else None
+    small = _SMALL.get(key) if key else None
     if small is None:
         small = df.limit(limit + 1).count() <= limit
-        _SMALL[key] = small
+        if key:
+            _SMALL[key] = small
     return F.broadcast(df) if small else df

@@ -135,11 +135,17 @@ def billing_violations(merchants: DataFrame, contracts: DataFrame, price_tiers:
 _PASSED: set[tuple] = set()
 
 
-def _inputs_key(*frames: DataFrame) -> tuple:
-    """The session and the exact files behind ``frames``; a rewrite gives new files."""
+def _inputs_key(*frames: DataFrame) -> tuple | None:
+    """The session, plans and exact files behind ``frames``; None unless all read files.
+
+    A rewrite of a table gives new files and so a new key; frames built in
+    memory are never remembered.
+    """
+    files = [tuple(sorted(f.inputFiles())) for f in frames]
+    if not all(files):
+        return None
     spark = frames[0].sparkSession
-    return (spark.sparkContext.applicationId,
-            tuple(tuple(sorted(f.inputFiles())) for f in frames))
+    return (spark.sparkContext.applicationId, tuple(files), tuple(f.semanticHash() for f in frames))
 
 
 def assert_billable(merchants: DataFrame, contracts: DataFrame, price_tiers: DataFrame,
@@ -150,10 +156,11 @@ def assert_billable(merchants: DataFrame, contracts: DataFrame, price_tiers: Dat
     read from the same files, so reports over one billing run validate once.
     """
     key = _inputs_key(merchants, contracts, price_tiers, discount_bands)
-    if key in _PASSED:
+    if key is not None and key in _PASSED:
         return
     found = billing_violations(merchants, contracts, price_tiers, discount_bands).limit(show).collect()
     if found:
         listed = ", ".join(f"{r.check_name}({r.subject}: {r.n})" for r in found)
         raise BillingInputError(f"billing inputs are invalid: {listed}")
-    _PASSED.add(key)
+    if key is not None:
+        _PASSED.add(key)
