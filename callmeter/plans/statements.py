@@ -77,15 +77,24 @@ TABLE_HEAD = (
 TABLE_TAIL = "  </tbody>\n</table>"
 
 
+def _statement_tables(lines: DataFrame) -> DataFrame:
+    """Per statement, one ordered pass: HTML table, line count and recipient."""
+    rows = lines.select("commerce_name", "line_order", _row_html(lines).alias("row_html"), "commerce_email")
+    ordered = F.array_sort(F.collect_list(F.struct("line_order", "row_html", "commerce_email")))
+    return (rows.groupBy("commerce_name")
+            .agg(ordered.alias("_lines"), F.count(F.lit(1)).alias("line_count"))
+            .select("commerce_name",
+                    F.concat(F.lit(TABLE_HEAD),
+                             F.array_join(F.transform("_lines", lambda x: x["row_html"]), ""),
+                             F.lit(TABLE_TAIL)).alias("html"),
+                    "line_count",
+                    F.get(F.filter("_lines", lambda x: x["commerce_email"].isNotNull()), 0)["commerce_email"]
+                    .alias("recipient")))
+
+
 def html_tables(lines: DataFrame) -> DataFrame:
     """Per statement: one HTML table of its lines, in line order, and the line count."""
-    rows = lines.select("commerce_name", "line_order", _row_html(lines).alias("row_html"))
-    ordered = F.array_sort(F.collect_list(F.struct("line_order", "row_html")))
-    return rows.groupBy("commerce_name").agg(
-        F.concat(F.lit(TABLE_HEAD),
-                 F.array_join(F.transform(ordered, lambda x: x["row_html"]), ""),
-                 F.lit(TABLE_TAIL)).alias("html"),
-        F.count(F.lit(1)).alias("line_count"))
+    return _statement_tables(lines).select("commerce_name", "html", "line_count")
 
 
 def outbox(invoices: DataFrame, period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -97,7 +106,7 @@ def outbox(invoices: DataFrame, period: BillingPeriod = DEFAULT_PERIOD) -> DataF
         F.col("html"),
         F.lit(f"\n<p>{config.ATTACHMENT_NOTE}</p>\n"),
         F.lit(f"<p>{config.CLOSING}</p>\n"))
-    return (html_tables(lines).join(recipients(lines).drop("line_count"), "commerce_name")
+    return (_statement_tables(lines)
             .select("commerce_name", "recipient",
                     F.lit(period.subject()).alias("subject"),
                     body.alias("html_body"),
