@@ -21,7 +21,7 @@ from callmeter.functions.text import cell, statement_file_name, without_separato
 from callmeter.functions.time import month_label
 from callmeter.operators.layouts import EMAIL, WORKBOOK
 from callmeter.plans.invoices import INVOICE_CTES, invoices_of
-from callmeter.session import warehouse_location
+from callmeter.session import cut_lineage, warehouse_location
 from callmeter.sinks.files import write_files
 from callmeter.sinks.tables import replace_partitions
 from callmeter.sinks.workbook import workbook_bytes
@@ -205,6 +205,8 @@ def write_workbooks(books: DataFrame, folder: str) -> int:
     return write_files(stored_file_names(books), folder, name_col="stored_name").count()
 
 
+FOLDERS_PER_TASK = 64
+
 EXPORT_COLUMNS = ["FECHA_MES", "NOMBRE", "NIT", "successful_requests", "unsuccessful_requests",
                   "VALOR_COMISION", "VALOR_IVA", "VALOR_TOTAL"]
 
@@ -226,6 +228,10 @@ def export_statements(invoices: DataFrame, target: str, period: BillingPeriod =
     Lines are clustered by statement and ordered by month inside each
     folder. Only the folders written are replaced, so exporting the same
     period again overwrites it. Returns the rows read back from the period.
+
+    Each statement is one small file, so the write is spread over enough
+    tasks for about ``FOLDERS_PER_TASK`` folders each; an explicit task count
+    keeps adaptive execution from merging the small partitions into one.
     """
     lines = statement_lines(invoices).select(
         statement_folder(F.col("commerce_nit"), F.col("commerce_name")).alias("statement"),
@@ -238,9 +244,12 @@ def export_statements(invoices: DataFrame, target: str, period: BillingPeriod =
         F.col("commission_amount").alias("VALOR_COMISION"),
         F.col("vat_amount").alias("VALOR_IVA"),
         F.col("total_amount").alias("VALOR_TOTAL"))
-    clustered = lines.repartition("statement").sortWithinPartitions("statement", "billing_month")
-    replace_partitions(clustered.drop("billing_month"), target, ["period", "statement"])
+    lines = cut_lineage(lines)
+    folders = lines.select("statement").distinct().count()
     spark = invoices.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, -(-folders // FOLDERS_PER_TASK))
+    clustered = lines.repartition(tasks, "statement").sortWithinPartitions("statement", "billing_month")
+    replace_partitions(clustered.drop("billing_month"), target, ["period", "statement"])
     back = (spark.read.option("basePath", target).parquet(f"{target}/period={period.label()}"))
     return back.select(*EXPORT_COLUMNS)
 
