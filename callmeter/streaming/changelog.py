@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,11 +43,17 @@ def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | No
 
 
 def latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The newest row of each key in the changelog (NULL key parts compare equal)."""
+    """The newest row of each key in the changelog (NULL key parts compare equal).
+
+    A ``max_by`` aggregation keeps one candidate per key and task before the
+    shuffle, so a key updated in many batches never gathers its versions in
+    one task.
+    """
+    values = [c for c in columns if c not in keys]
     log = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (log.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).select(*columns))
+    newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
+    merged = log.groupBy(*keys).agg(newest)
+    return merged.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*columns)
 
 
 def run_until_caught_up(query_builder, checkpoint: str) -> None:
