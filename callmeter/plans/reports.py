@@ -17,6 +17,7 @@ from callmeter.functions.money import to_cents
 from callmeter.functions.time import billing_month
 from callmeter.operators import layouts, metering
 from callmeter.operators.filters import filter_active, filter_period
+from callmeter.operators.joins import bounded_broadcast
 from callmeter.operators.pricing import PRICED
 from callmeter.plans.invoices import INVOICE_CTES, USAGE_CTES, invoices_of
 from callmeter.schemas import IDENTITY
@@ -184,6 +185,34 @@ def billing_control_totals(spark: SparkSession, source_dir: str,
                     "commission_amount", "vat_amount", "total_amount"))
 
 
+def tier_headroom(spark: SparkSession, source_dir: str,
+                  period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Calls each priced line lacks to reach its plan's next tier, and the bill there.
+
+    Tiers are all-units, so a merchant just below a tier bound may pay less
+    by calling more. For every priced line the next tier of its plan (the
+    one with the next higher lower bound) gives ``next_min_units`` and
+    ``next_unit_price``; ``commission_at_next_tier`` prices exactly
+    ``next_min_units`` successful calls there with the line's discount rate,
+    rounded half-up to cents. Lines in a plan's top tier have NULLs.
+    """
+    t = BillingTables(spark, source_dir)
+    inv = (invoices_of(t, period, keep_tier=True).where(F.col("pricing_status") == PRICED))
+    w = Window.partitionBy("plan_id").orderBy("min_units")
+    ladder = bounded_broadcast(t.price_tiers.select(
+        F.col("plan_id").alias("n_plan"), F.col("min_units").alias("n_from"),
+        F.lead("min_units").over(w).alias("next_min_units"),
+        F.lead("unit_price").over(w).alias("next_unit_price")))
+    joined = inv.join(ladder, (F.col("plan_id") == F.col("n_plan")) & (F.col("tier_min") == F.col("n_from")), "left")
+    at_next = to_cents(F.col("next_min_units").cast("decimal(20,0)") * F.col("next_unit_price")
+                       * (F.lit(1) - F.col("discount_rate")))
+    return joined.select(
+        *IDENTITY, "billing_month", "plan_id", "successful_requests", "unit_price",
+        "next_min_units", "next_unit_price",
+        (F.col("next_min_units") - F.col("successful_requests")).alias("calls_to_next_tier"),
+        "commission_amount", at_next.alias("commission_at_next_tier"))
+
+
 # Reference SQL for the reports, over the same tables.
 REPORT_LAYOUT_LEDGER_SQL = "WITH " + INVOICE_CTES + """
 SELECT strftime(billing_month, '%Y-%m') AS FECHA_MES, commerce_name AS NOMBRE, commerce_nit AS NIT,
@@ -301,3 +330,21 @@ SELECT m.billing_month, coalesce(c.calls_in_period, 0) AS calls_in_period,
        coalesce(b.invoice_lines, 0) AS invoice_lines, coalesce(b.priced_lines, 0) AS priced_lines,
        b.commission_amount, b.vat_amount, b.total_amount
 FROM months m LEFT JOIN calls c USING (billing_month) LEFT JOIN billed b USING (billing_month)"""
+
+TIER_HEADROOM_SQL = "WITH " + INVOICE_CTES + """,
+nexts AS (
+  SELECT i.*,
+         (SELECT min(t.min_units) FROM price_tiers t
+           WHERE t.plan_id = i.plan_id AND t.min_units > i.tier_min) AS next_min_units
+  FROM invoice i WHERE pricing_status = 'priced'
+)
+SELECT commerce_name, commerce_nit, commerce_email, billing_month, plan_id, successful_requests, unit_price,
+       next_min_units,
+       (SELECT t.unit_price FROM price_tiers t WHERE t.plan_id = n.plan_id AND t.min_units = n.next_min_units)
+         AS next_unit_price,
+       next_min_units - successful_requests AS calls_to_next_tier,
+       commission_amount,
+       CAST(round(CAST(next_min_units AS DECIMAL(20,0))
+                  * (SELECT t.unit_price FROM price_tiers t WHERE t.plan_id = n.plan_id AND t.min_units = n.next_min_units)
+                  * (1 - discount_rate), 2) AS DECIMAL(18,2)) AS commission_at_next_tier
+FROM nexts n"""

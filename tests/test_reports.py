@@ -21,6 +21,7 @@ CASES = [
      reports.FAILURE_RATE_BY_MERCHANT_MONTH_SQL),
     ("path_reconciliation", reports.path_reconciliation, reports.PATH_RECONCILIATION_SQL),
     ("billing_control_totals", reports.billing_control_totals, reports.BILLING_CONTROL_TOTALS_SQL),
+    ("tier_headroom", reports.tier_headroom, reports.TIER_HEADROOM_SQL),
 ]
 
 
