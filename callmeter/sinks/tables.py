@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callmeter.session import cut_lineage
 
@@ -89,3 +90,16 @@ def upsert(df: DataFrame, path: str, keys: list[str], partition_by: list[str]) -
 
 def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
+
+
+def write_call_log(calls: DataFrame, path: str, files_per_date: int = 8) -> None:
+    """Store a call log in ``call_date`` folders, replacing only the dates written.
+
+    Period filters then prune whole folders. Calls without a time go to the
+    NULL folder. Each date is spread over at most ``files_per_date`` tasks by
+    a hash of the row, so a date holding a large share of the calls is still
+    written in parallel and no date ends up as thousands of tiny files.
+    """
+    dated = calls.withColumn("call_date", F.to_date("date_api_call"))
+    spread = F.pmod(F.hash(*calls.columns), F.lit(files_per_date))
+    replace_partitions(dated.repartition(F.col("call_date"), spread), path, ["call_date"])

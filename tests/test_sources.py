@@ -47,3 +47,19 @@ def test_feed_loads_once(spark, sf01, scratch_dir):
     rejected = spark.read.parquet(quarantine)
     assert rejected.count() == rejected.select("feed_file", "line_no").distinct().count() > 0
     assert rejected.where("reject_reason IS NULL").count() == 0
+
+
+def test_date_partitioned_call_log_prunes_and_bills_the_same(spark, sf01, scratch_dir):
+    from callmeter.plans.invoices import MONTHLY_INVOICES_SQL, monthly_invoices
+    from callmeter.sinks.tables import write_call_log
+    from callmeter.sources.tables import BillingTables
+
+    folder = os.path.join(scratch_dir, "tables")
+    os.makedirs(folder)
+    for name in ("merchants", "contracts", "price_tiers", "discount_bands"):
+        os.symlink(os.path.join(sf01, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    write_call_log(BillingTables(spark, sf01).calls, os.path.join(folder, "api_calls.parquet"))
+    df = monthly_invoices(spark, folder)
+    assert_same_rows(df, MONTHLY_INVOICES_SQL, sf01)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(call_date" in plan
