@@ -68,7 +68,15 @@ def monthly_usage(calls: DataFrame, merchants: DataFrame,
     as values. A month whose calls all have other statuses gives a row of
     zeros; a month without calls gives no row.
     """
-    per_id = calls_by_id_month(calls, period)
+    return identity_usage(calls_by_id_month(calls, period), merchants, status)
+
+
+def identity_usage(per_id: DataFrame, merchants: DataFrame, status: str = ACTIVE_STATUS) -> DataFrame:
+    """Pool per-id monthly counts into active identities.
+
+    ``per_id`` has one row per (commerce_id, billing_month) with
+    ``successful_requests`` and ``unsuccessful_requests``.
+    """
     active = filter_active(merchants, status).select("commerce_id", *IDENTITY)
     return (per_id.join(active, on="commerce_id", how="inner")
             .groupBy(*IDENTITY, "billing_month")

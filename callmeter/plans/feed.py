@@ -18,8 +18,8 @@ from callmeter.config import DEFAULT_PERIOD, BillingPeriod
 from callmeter.functions.time import billing_month
 from callmeter.operators import feed
 from callmeter.operators.filters import filter_period
-from callmeter.operators.metering import count_where, is_successful, is_unsuccessful
-from callmeter.plans.invoices import invoice_ctes, invoice_lines
+from callmeter.operators.metering import count_where, identity_usage, is_successful, is_unsuccessful
+from callmeter.plans.invoices import invoice_ctes, price_lines
 from callmeter.operators.validation import assert_billable
 from callmeter.schemas import IDENTITY, INVOICE_COLUMNS
 from callmeter.sinks.tables import append_new_keys, upsert
@@ -93,19 +93,32 @@ def rebill_changes(calls: DataFrame, t: BillingTables, period: BillingPeriod = D
 
     ``calls`` are ingested feed rows with ``received_at``. Lines are priced
     twice: closed, from rows received before their month closed, and
-    final, from all rows. Final lines whose counts differ from the closed
-    line, or that have none, are returned with the closed values beside
-    them; ``change`` says 'added' or 'updated'.
+    final, from all rows. Both come from one aggregation per (commerce_id,
+    month) that counts all rows and on-time rows side by side, so the call
+    rows are read and parsed once. Final lines whose counts differ from the
+    closed line, or that have none, are returned with the closed values
+    beside them; ``change`` says 'added' or 'updated'.
     """
-    in_period = filter_period(calls, period)
-    on_time = in_period.where(F.col("received_at") < month_close(F.col("date_api_call"), close_lag_days))
-
-    def lines(c: DataFrame) -> DataFrame:
-        return invoice_lines(c, t.merchants, t.contracts, t.price_tiers, t.discount_bands,
-                             period, validate=False)
-
-    final = lines(in_period)
-    closed = lines(on_time).select(
+    on_time = F.col("received_at") < month_close(F.col("date_api_call"), close_lag_days)
+    per_id = (filter_period(calls, period).where(F.col("commerce_id").isNotNull())
+              .groupBy("commerce_id", billing_month(F.col("date_api_call")).alias("billing_month"))
+              .agg(count_where(is_successful()).alias("s_all"),
+                   count_where(is_unsuccessful()).alias("u_all"),
+                   count_where(on_time).alias("n_closed"),
+                   count_where(is_successful() & on_time).alias("s_closed"),
+                   count_where(is_unsuccessful() & on_time).alias("u_closed")))
+
+    def lines(counts: DataFrame) -> DataFrame:
+        usage = identity_usage(counts, t.merchants)
+        return price_lines(usage, t.contracts, t.price_tiers, t.discount_bands)
+
+    final = lines(per_id.select("commerce_id", "billing_month",
+                                F.col("s_all").alias("successful_requests"),
+                                F.col("u_all").alias("unsuccessful_requests")))
+    closed = lines(per_id.where(F.col("n_closed") > 0).select(
+        "commerce_id", "billing_month",
+        F.col("s_closed").alias("successful_requests"),
+        F.col("u_closed").alias("unsuccessful_requests"))).select(
         *[F.col(k).alias(f"c_{k}") for k in REBILL_KEY],
         F.col("successful_requests").alias("closed_successful"),
         F.col("unsuccessful_requests").alias("closed_unsuccessful"),

@@ -47,6 +47,14 @@ def invoice_lines(calls: DataFrame, merchants: DataFrame, contracts: DataFrame,
     return priced.select(*INVOICE_COLUMNS, *extra)
 
 
+def price_lines(usage: DataFrame, contracts: DataFrame, price_tiers: DataFrame,
+                discount_bands: DataFrame, discount_basis: str = "amount",
+                vat_rate: Decimal = VAT_RATE) -> DataFrame:
+    """Invoice lines from identity-month usage rows."""
+    return price_usage(usage, contracts, price_tiers, discount_bands, discount_basis,
+                       vat_rate).select(*INVOICE_COLUMNS)
+
+
 def invoices_of(tables: BillingTables, period: BillingPeriod = DEFAULT_PERIOD, **kw) -> DataFrame:
     return invoice_lines(tables.calls, tables.merchants, tables.contracts,
                          tables.price_tiers, tables.discount_bands, period, **kw)
