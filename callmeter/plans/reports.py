@@ -19,7 +19,8 @@ from callmeter.operators import layouts, metering
 from callmeter.operators.filters import filter_active, filter_period
 from callmeter.operators.joins import bounded_broadcast
 from callmeter.operators.pricing import PRICED
-from callmeter.plans.invoices import INVOICE_CTES, USAGE_CTES, invoices_of
+from callmeter.operators.validation import assert_billable
+from callmeter.plans.invoices import INVOICE_CTES, USAGE_CTES, invoices_of, price_lines
 from callmeter.schemas import IDENTITY
 from callmeter.sources.tables import BillingTables
 
@@ -154,16 +155,25 @@ def path_reconciliation(spark: SparkSession, source_dir: str,
 
 def billing_control_totals(spark: SparkSession, source_dir: str,
                            period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """Per billing month: calls read, calls of active merchants, calls and money billed."""
+    """Per billing month: calls read, calls of active merchants, calls and money billed.
+
+    The call log is read once: one aggregation per (commerce_id, month) gives
+    all rows and both status counts, and every total derives from it.
+    """
     t = BillingTables(spark, source_dir)
+    assert_billable(t.merchants, t.contracts, t.price_tiers, t.discount_bands)
     per_id = (filter_period(t.calls, period)
               .groupBy("commerce_id", billing_month(F.col("date_api_call")).alias("billing_month"))
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(F.count(F.lit(1)).alias("n"),
+                   metering.count_where(metering.is_successful()).alias("successful_requests"),
+                   metering.count_where(metering.is_unsuccessful()).alias("unsuccessful_requests")))
     read = per_id.groupBy("billing_month").agg(F.sum("n").cast("bigint").alias("calls_in_period"))
     active_ids = filter_active(t.merchants).select("commerce_id")
     of_active = (per_id.join(active_ids, on="commerce_id", how="left_semi")
                  .groupBy("billing_month").agg(F.sum("n").cast("bigint").alias("calls_of_active")))
-    billed = invoices_of(t, period).groupBy("billing_month").agg(
+    usage = metering.identity_usage(per_id.where(F.col("commerce_id").isNotNull()), t.merchants)
+    lines = price_lines(usage, t.contracts, t.price_tiers, t.discount_bands)
+    billed = lines.groupBy("billing_month").agg(
         F.sum("successful_requests").cast("bigint").alias("successful_requests"),
         F.sum("unsuccessful_requests").cast("bigint").alias("unsuccessful_requests"),
         F.count(F.lit(1)).alias("invoice_lines"),

@@ -17,6 +17,13 @@ def test_monthly_usage_stream(spark, sf01):
     assert_same_rows(usage.streaming_monthly_usage(spark, sf01), usage.STREAMING_MONTHLY_USAGE_SQL, sf01)
 
 
+def test_streams_on_odd_tables(spark, odd_dir):
+    assert_same_rows(usage.streaming_monthly_usage(spark, odd_dir), usage.STREAMING_MONTHLY_USAGE_SQL, odd_dir)
+    assert_same_rows(usage.streaming_invoice_estimate(spark, odd_dir), MONTHLY_INVOICES_SQL, odd_dir)
+    assert_same_rows(usage.streaming_discount_watch(spark, odd_dir), usage.STREAMING_DISCOUNT_WATCH_SQL, odd_dir)
+    assert_same_rows(ingest.streaming_call_ingest(spark, odd_dir), CALL_FEED_INGEST_SQL, odd_dir)
+
+
 def test_invoice_estimate_stream(spark, sf01):
     assert_same_rows(usage.streaming_invoice_estimate(spark, sf01), MONTHLY_INVOICES_SQL, sf01)
 
