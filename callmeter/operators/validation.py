@@ -81,12 +81,15 @@ def merchant_validation(merchants: DataFrame, known_statuses=(ACTIVE_STATUS, "In
 
     repeated_id, null_nit, null_name, null_email, and unknown_status for a
     status other than exactly 'Active' or 'Inactive' (NULL included).
+    Repeated ids are counted by a partial aggregation and joined back, so
+    an id repeated on many rows is never buffered in one task.
     """
-    w = Window.partitionBy("commerce_id")
-    flagged = merchants.select(
+    repeated = (merchants.groupBy("commerce_id").agg(F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > 1).select("commerce_id", F.lit(True).alias("_repeated")))
+    flagged = merchants.join(repeated, "commerce_id", "left").select(
         "commerce_id",
         F.array_compact(F.array(
-            F.when(F.count(F.lit(1)).over(w) > 1, F.lit("repeated_id")),
+            F.when(F.col("_repeated"), F.lit("repeated_id")),
             F.when(F.col("commerce_nit").isNull(), F.lit("null_nit")),
             F.when(F.col("commerce_name").isNull(), F.lit("null_name")),
             F.when(F.col("commerce_email").isNull(), F.lit("null_email")),

@@ -6,13 +6,11 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from callmeter import schemas
 from callmeter.operators.validation import BillingInputError
 from callmeter.plans.invoices import invoice_lines
 from callmeter.plans.statements import outbox
-from callmeter.plans.reports import top_merchants_by_revenue
 
 TIERS = [("A", 0, None, D("300"))]
 BANDS = [("A", 5, None, D("0.10"))]

@@ -1,21 +1,17 @@
-"""Invoice lines against the reference SQL and hand-worked pricing cases."""
+"""Invoice lines against their reference SQL on the test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-from decimal import Decimal
+import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from callmeter.plans.invoices import MONTHLY_INVOICES_SQL, invoice_lines, monthly_invoices
-from callmeter.operators.validation import BillingInputError
+from callmeter.plans.invoices import MONTHLY_INVOICES_SQL, monthly_invoices
 from tests.oracle import assert_same_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_monthly_invoices_match_reference(spark, scale):
-    import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     df = monthly_invoices(spark, folder)
     assert [f.name for f in df.schema.fields][:4] == ["billing_month", "commerce_name", "commerce_nit", "commerce_email"]

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-import pytest
-
 from callmeter import schemas
 from callmeter.operators.pricing import price_usage
 

@@ -163,3 +163,16 @@ def test_usage_forecast_matches_polyfit(spark, sf01):
         want = max(0.0, float(sum(a + b * x for x in range(days, days + 30))))
         assert r.history_successful == int(y.sum())
         assert abs(r.forecast_successful - want) <= 1e-6 * max(1.0, want)
+
+
+def test_merchant_validation_flags_repeats_and_nulls(spark):
+    from callmeter import schemas
+    from callmeter.operators.validation import merchant_validation
+    # Made-up merchant rows: a repeated id, missing values and status variants.
+    rows = [("a", 1, "A", "Active", "a@x.example"), ("a", 2, "A2", "Inactive", "b@x.example"),
+            ("b", None, None, " Active", None), ("c", 3, "", "Activo", ""), ("d", 4, "D", None, "d@x.example")]
+    got = sorted((r.commerce_id, r.check_name) for r in merchant_validation(
+        spark.createDataFrame(rows, schemas.MERCHANTS)).collect())
+    assert got == sorted([("a", "repeated_id"), ("a", "repeated_id"), ("b", "null_nit"), ("b", "null_name"),
+                          ("b", "null_email"), ("b", "unknown_status"), ("c", "unknown_status"),
+                          ("d", "unknown_status")])
