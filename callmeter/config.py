@@ -104,3 +104,38 @@ class BillingPeriod:
 
 
 DEFAULT_PERIOD = BillingPeriod(dt.date(2024, 7, 1), dt.date(2024, 9, 1))
+
+
+@dataclass(frozen=True)
+class BillingPolicy:
+    """How invoice lines are grouped and priced where billing views differ.
+
+    discount_basis: 'amount' takes the band rate as a share of the amount;
+        'units' subtracts rate x successful calls as pesos.
+    unpriced: 'null' keeps NULL amounts for usage without contract or tier;
+        'zero' bills it at 0.00.
+    grain: 'identity' bills per (name, NIT, email); 'name' per name alone,
+        merging namesakes under the smallest NIT and its smallest email.
+    null_keys: 'keep' bills groups with a NULL name, NIT or email; 'drop'
+        leaves them out.
+    """
+
+    discount_basis: str = "amount"
+    unpriced: str = "null"
+    grain: str = "identity"
+    null_keys: str = "keep"
+
+    def __post_init__(self):
+        allowed = {"discount_basis": ("amount", "units"), "unpriced": ("null", "zero"),
+                   "grain": ("identity", "name"), "null_keys": ("keep", "drop")}
+        for field, values in allowed.items():
+            if getattr(self, field) not in values:
+                raise ValueError(f"{field} must be one of {values}")
+
+
+# Invoice lines as billed: NULL amounts keep unpriced usage visible.
+DEFAULT_POLICY = BillingPolicy()
+# The spreadsheet-and-email view: incomplete keys dropped, unpriced usage at zero.
+SPREADSHEET_POLICY = BillingPolicy(unpriced="zero", null_keys="drop")
+# The ledger view: per name, discount as rate x calls.
+LEDGER_POLICY = BillingPolicy(discount_basis="units", grain="name")

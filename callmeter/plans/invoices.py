@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmeter import schemas
-from callmeter.config import ACTIVE_STATUS, DEFAULT_PERIOD, VAT_RATE, BillingPeriod
+from callmeter.config import (ACTIVE_STATUS, DEFAULT_PERIOD, DEFAULT_POLICY, LEDGER_POLICY,
+                              SPREADSHEET_POLICY, VAT_RATE, BillingPeriod, BillingPolicy)
 from callmeter.functions.money import zero_of
 from callmeter.functions.time import month_label
 from callmeter.operators.filters import filter_complete_keys
@@ -30,19 +31,29 @@ from callmeter.sources.tables import BillingTables
 def invoice_lines(calls: DataFrame, merchants: DataFrame, contracts: DataFrame,
                   price_tiers: DataFrame, discount_bands: DataFrame,
                   period: BillingPeriod = DEFAULT_PERIOD, status: str = ACTIVE_STATUS,
-                  discount_basis: str = "amount", vat_rate: Decimal = VAT_RATE,
+                  policy: BillingPolicy = DEFAULT_POLICY, vat_rate: Decimal = VAT_RATE,
                   validate: bool = True, keep_tier: bool = False) -> DataFrame:
     """Invoice lines per (name, NIT, email, billing month) of active merchants.
 
     Validates first (unique merchant ids, one contract per NIT, no
-    overlapping tiers or bands) and raises on a violation. With
-    ``keep_tier`` the matched tier bounds ``tier_min`` and ``tier_max``
-    are kept for tier reports.
+    overlapping tiers or bands) and raises on a violation. ``policy`` picks
+    the grouping, the discount arithmetic and the handling of NULL keys and
+    unpriced usage. With ``keep_tier`` the matched tier bounds ``tier_min``
+    and ``tier_max`` and the exact ``gross_amount`` are kept for reports.
     """
     if validate:
         assert_billable(merchants, contracts, price_tiers, discount_bands)
     usage = monthly_usage(calls, merchants, period, status)
-    priced = price_usage(usage, contracts, price_tiers, discount_bands, discount_basis, vat_rate)
+    if policy.grain == "name":
+        usage = monthly_usage_by_name(usage)
+    if policy.null_keys == "drop":
+        usage = filter_complete_keys(usage)
+    priced = price_usage(usage, contracts, price_tiers, discount_bands, policy.discount_basis, vat_rate)
+    if policy.unpriced == "zero":
+        zero = zero_of(schemas.MONEY)
+        priced = priced.select(
+            *[F.coalesce(c, zero).alias(c) if c in ("commission_amount", "vat_amount", "total_amount")
+              else F.col(c) for c in priced.columns])
     extra = ["tier_min", "tier_max", "gross_amount"] if keep_tier else []
     return priced.select(*INVOICE_COLUMNS, *extra)
 
@@ -76,10 +87,7 @@ def invoice_ledger(spark: SparkSession, source_dir: str,
     lines keep NULL amounts. ``line_position`` numbers lines by name (NULL
     first) and month.
     """
-    t = BillingTables(spark, source_dir)
-    assert_billable(t.merchants, t.contracts, t.price_tiers, t.discount_bands)
-    by_name = monthly_usage_by_name(monthly_usage(t.calls, t.merchants, period))
-    priced = price_usage(by_name, t.contracts, t.price_tiers, t.discount_bands, discount_basis="units")
+    priced = invoices_of(BillingTables(spark, source_dir), period, policy=LEDGER_POLICY)
     ledger = priced.select(
         month_label(F.col("billing_month")).alias("FECHA_MES"),
         F.col("commerce_name").alias("NOMBRE"),
@@ -100,20 +108,16 @@ def spreadsheet_path_invoices(spark: SparkSession, source_dir: str,
     Lines whose name, NIT or email is NULL are dropped before pricing, and
     usage the tariff cannot price is billed at 0.00 instead of NULL.
     """
-    t = BillingTables(spark, source_dir)
-    assert_billable(t.merchants, t.contracts, t.price_tiers, t.discount_bands)
-    usage = filter_complete_keys(monthly_usage(t.calls, t.merchants, period))
-    priced = price_usage(usage, t.contracts, t.price_tiers, t.discount_bands)
-    zero = zero_of(schemas.MONEY)
+    priced = invoices_of(BillingTables(spark, source_dir), period, policy=SPREADSHEET_POLICY)
     return priced.select(
         month_label(F.col("billing_month")).alias("FECHA_MES"),
         F.col("commerce_name").alias("NOMBRE"),
         F.col("commerce_nit").alias("NIT"),
         F.col("commerce_email").alias("CORREO"),
         "successful_requests", "unsuccessful_requests",
-        F.coalesce("commission_amount", zero).alias("VALOR_COMISION"),
-        F.coalesce("vat_amount", zero).alias("VALOR_IVA"),
-        F.coalesce("total_amount", zero).alias("VALOR_TOTAL"))
+        F.col("commission_amount").alias("VALOR_COMISION"),
+        F.col("vat_amount").alias("VALOR_IVA"),
+        F.col("total_amount").alias("VALOR_TOTAL"))
 
 
 # Reference SQL, written with correlated lookups instead of joins so that it

@@ -136,3 +136,20 @@ def test_plan_has_no_python_or_nested_loop_work(spark, sf01):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in plan
     assert "PushedFilters: [IsNotNull(date_api_call), GreaterThanOrEqual(date_api_call" in plan
+
+
+def test_policies(spark):
+    from callmeter.config import BillingPolicy, LEDGER_POLICY, SPREADSHEET_POLICY
+    with pytest.raises(ValueError):
+        BillingPolicy(grain="merchant_id")
+    merchants = [M1, ("m2", 200, "Uno", "Active", None), ("m3", 300, "Tres", "Active", "t@x.example")]
+    calls = [(ts("2024-07-02 10:00:00"), m, "Successful", 0) for m in ("m1", "m2", "m3")]
+    args = (spark.createDataFrame(calls, schemas.CALLS), spark.createDataFrame(merchants, schemas.MERCHANTS),
+            spark.createDataFrame([(100, "A"), (200, "A")], schemas.CONTRACTS),
+            spark.createDataFrame(TIERS, schemas.PRICE_TIERS), spark.createDataFrame(BANDS, schemas.DISCOUNT_BANDS))
+    sheet = {r.commerce_name: r for r in invoice_lines(*args, policy=SPREADSHEET_POLICY).collect()}
+    assert set(sheet) == {"Uno", "Tres"} and sheet["Uno"].commerce_nit == 100
+    assert sheet["Tres"].pricing_status == "no_contract" and sheet["Tres"].total_amount == D("0.00")
+    ledger = {r.commerce_name: r for r in invoice_lines(*args, policy=LEDGER_POLICY).collect()}
+    assert ledger["Uno"].successful_requests == 2 and ledger["Uno"].commerce_nit == 100
+    assert ledger["Uno"].commerce_email == "uno@x.example" and ledger["Tres"].total_amount is None
