@@ -91,8 +91,8 @@ def tier_mix(spark: SparkSession, source_dir: str,
     inv = (_invoices(spark, source_dir, period, keep_tier=True)
            .where(F.col("pricing_status") == PRICED))
     return (inv.groupBy("plan_id", F.col("tier_min").alias("min_units"), "billing_month")
-            .agg(F.first("tier_max").alias("max_units"),
-                 F.first("unit_price").alias("unit_price"),
+            .agg(F.max("tier_max").alias("max_units"),
+                 F.max("unit_price").alias("unit_price"),
                  F.count(F.lit(1)).alias("invoice_lines"),
                  F.sum("successful_requests").cast("bigint").alias("successful_requests")))
 
