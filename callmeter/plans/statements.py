@@ -28,6 +28,12 @@ from callmeter.sinks.workbook import workbook_bytes
 from callmeter.sources.tables import BillingTables
 
 
+# Statement grouping: by name, as merchants have always received statements,
+# or by NIT and name, so namesakes with different tax ids never share one.
+BY_NAME = ("commerce_name",)
+BY_NIT_AND_NAME = ("commerce_nit", "commerce_name")
+
+
 def statement_lines(invoices: DataFrame) -> DataFrame:
     """Invoice lines that belong to a statement (non-NULL name) with a sort key.
 
@@ -43,10 +49,10 @@ def statement_lines(invoices: DataFrame) -> DataFrame:
     return invoices.where(F.col("commerce_name").isNotNull()).withColumn("line_order", order)
 
 
-def recipients(lines: DataFrame) -> DataFrame:
+def recipients(lines: DataFrame, by: tuple[str, ...] = BY_NAME) -> DataFrame:
     """Per statement: the email of its first line that has one, and its line count."""
     has_email = F.col("commerce_email").isNotNull()
-    return lines.groupBy("commerce_name").agg(
+    return lines.groupBy(*by).agg(
         F.min_by(F.when(has_email, F.col("commerce_email")), F.when(has_email, F.col("line_order")))
         .alias("recipient"),
         F.count(F.lit(1)).alias("line_count"))
@@ -77,13 +83,14 @@ TABLE_HEAD = (
 TABLE_TAIL = "  </tbody>\n</table>"
 
 
-def _statement_tables(lines: DataFrame) -> DataFrame:
+def _statement_tables(lines: DataFrame, by: tuple[str, ...] = BY_NAME) -> DataFrame:
     """Per statement, one ordered pass: HTML table, line count and recipient."""
-    rows = lines.select("commerce_name", "line_order", _row_html(lines).alias("row_html"), "commerce_email")
+    keys = list(dict.fromkeys([*by, "commerce_name"]))
+    rows = lines.select(*keys, "line_order", _row_html(lines).alias("row_html"), "commerce_email")
     ordered = F.array_sort(F.collect_list(F.struct("line_order", "row_html", "commerce_email")))
-    return (rows.groupBy("commerce_name")
+    return (rows.groupBy(*by)
             .agg(ordered.alias("_lines"), F.count(F.lit(1)).alias("line_count"))
-            .select("commerce_name",
+            .select(*by,
                     F.concat(F.lit(TABLE_HEAD),
                              F.array_join(F.transform("_lines", lambda x: x["row_html"]), ""),
                              F.lit(TABLE_TAIL)).alias("html"),
@@ -92,12 +99,13 @@ def _statement_tables(lines: DataFrame) -> DataFrame:
                     .alias("recipient")))
 
 
-def html_tables(lines: DataFrame) -> DataFrame:
+def html_tables(lines: DataFrame, by: tuple[str, ...] = BY_NAME) -> DataFrame:
     """Per statement: one HTML table of its lines, in line order, and the line count."""
-    return _statement_tables(lines).select("commerce_name", "html", "line_count")
+    return _statement_tables(lines, by).select(*by, "html", "line_count")
 
 
-def outbox(invoices: DataFrame, period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
+def outbox(invoices: DataFrame, period: BillingPeriod = DEFAULT_PERIOD,
+           by: tuple[str, ...] = BY_NAME) -> DataFrame:
     """One ready-to-send message per statement: recipient, subject, HTML body, attachment."""
     lines = statement_lines(invoices)
     body = F.concat(
@@ -106,8 +114,8 @@ def outbox(invoices: DataFrame, period: BillingPeriod = DEFAULT_PERIOD) -> DataF
         F.col("html"),
         F.lit(f"\n<p>{config.ATTACHMENT_NOTE}</p>\n"),
         F.lit(f"<p>{config.CLOSING}</p>\n"))
-    return (_statement_tables(lines)
-            .select("commerce_name", "recipient",
+    return (_statement_tables(lines, by)
+            .select(*by, "recipient",
                     F.lit(period.subject()).alias("subject"),
                     body.alias("html_body"),
                     statement_file_name(F.col("commerce_name")).alias("attachment_name"),
@@ -129,11 +137,10 @@ def _build_workbooks(batches):
         for lines in pdf["lines"]:
             rows = [[_cell_value(c, line[c]) for c in WORKBOOK] for line in lines]
             contents.append(workbook_bytes(list(WORKBOOK), rows))
-        yield pd.DataFrame({"commerce_name": pdf["commerce_name"], "file_name": pdf["file_name"],
-                            "content": contents})
+        yield pdf.drop(columns=["lines"]).assign(content=contents)
 
 
-def workbooks(invoices: DataFrame) -> DataFrame:
+def workbooks(invoices: DataFrame, by: tuple[str, ...] = BY_NAME) -> DataFrame:
     """Per statement: its workbook file name and .xlsx bytes, built on the executors.
 
     Each statement's lines are gathered and ordered in the JVM (one shuffle
@@ -149,11 +156,12 @@ def workbooks(invoices: DataFrame) -> DataFrame:
         format_money(F.col("vat_amount")).alias("VALOR_IVA"),
         format_money(F.col("total_amount")).alias("VALOR_TOTAL"))
     statements = (statement_lines(invoices)
-                  .groupBy("commerce_name")
+                  .groupBy(*by)
                   .agg(F.array_sort(F.collect_list(line)).alias("lines"))
                   .withColumn("file_name", statement_file_name(F.col("commerce_name"))))
-    return statements.select("commerce_name", "file_name", "lines").mapInPandas(
-        _build_workbooks, "commerce_name string, file_name string, content binary")
+    key_schema = ", ".join(f"{k} {'bigint' if k == 'commerce_nit' else 'string'}" for k in by)
+    return statements.select(*by, "file_name", "lines").mapInPandas(
+        _build_workbooks, f"{key_schema}, file_name string, content binary")
 
 
 def statement_recipient(spark: SparkSession, source_dir: str,
@@ -191,12 +199,16 @@ def stored_file_names(books: DataFrame, max_bytes: int = 255) -> DataFrame:
     It is ``file_name`` unless that is longer than a file system allows or
     shared by another statement (names differing only in '/' or '\\'); then
     the first 60 characters of the name are followed by a digest of the
-    exact name, so every statement keeps a file of its own.
+    statement key (the exact name, and the NIT when statements are grouped
+    by it), so every statement keeps a file of its own.
     """
     w = Window.partitionBy("file_name")
     clash = (F.count(F.lit(1)).over(w) > 1) | (F.octet_length("file_name") > max_bytes)
+    key = F.col("commerce_name")
+    if "commerce_nit" in books.columns:
+        key = F.concat_ws("|", F.coalesce(F.col("commerce_nit").cast("string"), F.lit("")), key)
     short = F.concat(F.substring(without_separators(F.col("commerce_name")), 1, 60), F.lit("-"),
-                     F.substring(F.sha2(F.col("commerce_name"), 256), 1, 16), F.lit(config.WORKBOOK_SUFFIX))
+                     F.substring(F.sha2(key, 256), 1, 16), F.lit(config.WORKBOOK_SUFFIX))
     return books.withColumn("stored_name", F.when(clash, short).otherwise(F.col("file_name")))
 
 

@@ -186,3 +186,17 @@ def test_statements_match_reference(spark, request, folder, job, sql):
     from tests.oracle import assert_same_rows
     path = request.getfixturevalue(folder)
     assert_same_rows(job(spark, path), sql, path)
+
+
+def test_statements_by_nit_and_name(spark, scratch_dir):
+    inv = odd_invoices(spark)
+    by = statements.BY_NIT_AND_NAME
+    messages = {(r.commerce_nit, r.commerce_name): r for r in statements.outbox(inv, by=by).collect()}
+    assert set(messages) == {(10, "A&B <Ltda>/Ñ"), (9, "A&B <Ltda>/Ñ"), (None, "A&B <Ltda>/Ñ"), (11, "solo\\name")}
+    assert messages[(10, "A&B <Ltda>/Ñ")].recipient == "b@x.example"
+    assert messages[(10, "A&B <Ltda>/Ñ")].html_body.count("<tr>") == 2
+    books = statements.workbooks(inv, by=by)
+    decoded = {(r.commerce_nit, r.commerce_name): read_cells(r.content) for r in books.collect()}
+    assert len(decoded[(10, "A&B <Ltda>/Ñ")]) == 3
+    assert statements.write_workbooks(books, scratch_dir) == 4
+    assert len([n for n in os.listdir(scratch_dir) if n.endswith(".xlsx")]) == 4
