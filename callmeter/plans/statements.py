@@ -1,11 +1,11 @@
 """Merchant statements: recipient, HTML table, outbox message, workbook and export.
 
-A statement gathers the invoice lines of one merchant name, as the billing
-loop does, so namesakes with different NITs share a statement. Lines are
-shuffled once by name and each statement is rendered on the executors: the
-HTML by an ordered string aggregation, the workbook by a grouped pandas
-function that returns the file's bytes. Nothing is sent: messages become
-rows of an outbox table and workbooks become files.
+A statement gathers the invoice lines of one merchant name by default, so
+namesakes with different NITs share a statement; ``by=BY_NIT_AND_NAME``
+separates them. Lines are shuffled once by the statement key and gathered in
+order in the JVM; the HTML is then built with string functions and the
+workbook bytes by a pandas function over batches of statements. Nothing is
+sent: messages become rows of an outbox table and workbooks become files.
 """
 
 from __future__ import annotations
