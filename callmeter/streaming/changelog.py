@@ -62,3 +62,8 @@ def run_until_caught_up(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def start_continuous(query_builder, checkpoint: str, every: str):
+    """Start the query with a processing-time trigger; returns the running query."""
+    return query_builder.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()

@@ -18,7 +18,7 @@ from callmeter import schemas
 from callmeter.operators import feed
 from callmeter.session import scratch_location
 from callmeter.sinks.tables import read_existing, replace_partitions
-from callmeter.streaming.changelog import run_until_caught_up, stream_table
+from callmeter.streaming.changelog import run_until_caught_up, start_continuous, stream_table
 
 FEED_PATTERN = "call_feed*.parquet"
 KEYS = ["feed_file", "line_no"]
@@ -53,12 +53,29 @@ def ingest_writer(output_dir: str):
     return write
 
 
+def _ingest_stream(spark: SparkSession, feed_folder: str, output_dir: str, pattern: str,
+                   files_per_batch: int | None):
+    source = stream_table(spark, feed_folder, pattern, schemas.CALL_FEED, files_per_batch)
+    return source.writeStream.foreachBatch(ingest_writer(output_dir))
+
+
 def run_call_ingest(spark: SparkSession, feed_folder: str, output_dir: str,
                     pattern: str = FEED_PATTERN, files_per_batch: int | None = None) -> DataFrame:
     """Ingest every feed file that has arrived; returns all accepted call rows so far."""
-    source = stream_table(spark, feed_folder, pattern, schemas.CALL_FEED, files_per_batch)
-    run_until_caught_up(source.writeStream.foreachBatch(ingest_writer(output_dir)),
+    run_until_caught_up(_ingest_stream(spark, feed_folder, output_dir, pattern, files_per_batch),
                         f"{output_dir}/checkpoint")
+    return ingested_calls(spark, output_dir)
+
+
+def start_call_ingest(spark: SparkSession, feed_folder: str, output_dir: str, every: str = "1 minute",
+                      pattern: str = FEED_PATTERN, files_per_batch: int | None = None):
+    """Ingest feed files as they arrive; returns the running query."""
+    return start_continuous(_ingest_stream(spark, feed_folder, output_dir, pattern, files_per_batch),
+                            f"{output_dir}/checkpoint", every)
+
+
+def ingested_calls(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All accepted call rows written so far by a call-ingest stream."""
     calls = read_existing(spark, f"{output_dir}/calls")
     if calls is None:
         return spark.createDataFrame([], schemas.INGESTED_CALLS)

@@ -25,7 +25,8 @@ from callmeter.operators.validation import assert_billable
 from callmeter.schemas import IDENTITY, INVOICE_COLUMNS
 from callmeter.session import scratch_location
 from callmeter.sources.tables import BillingTables
-from callmeter.streaming.changelog import changelog_writer, latest, run_until_caught_up, stream_table
+from callmeter.streaming.changelog import (changelog_writer, latest, run_until_caught_up, start_continuous,
+                                          stream_table)
 
 CALLS_PATTERN = "api_calls*.parquet"
 
@@ -39,16 +40,33 @@ def monthly_counts_stream(calls: DataFrame) -> DataFrame:
                  count_where(~(is_successful() | is_unsuccessful())).alias("other_requests")))
 
 
-def run_monthly_usage(spark: SparkSession, calls_folder: str, output_dir: str,
-                      pattern: str = CALLS_PATTERN, files_per_batch: int | None = None) -> DataFrame:
-    """Process all calls that have arrived and return the current monthly counts."""
+def _monthly_usage_writer(spark: SparkSession, calls_folder: str, output_dir: str,
+                          pattern: str, files_per_batch: int | None):
     calls = stream_table(spark, calls_folder, pattern, schemas.CALLS, files_per_batch)
     log = f"{output_dir}/changelog"
-    run_until_caught_up(
-        monthly_counts_stream(calls).writeStream.outputMode("update").foreachBatch(changelog_writer(log)),
-        f"{output_dir}/checkpoint")
+    return monthly_counts_stream(calls).writeStream.outputMode("update").foreachBatch(changelog_writer(log))
+
+
+def current_monthly_usage(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The monthly counts written so far by a monthly-usage stream."""
     keys = ["commerce_id", "billing_month"]
-    return latest(spark, log, keys, [*keys, "successful_requests", "unsuccessful_requests", "other_requests"])
+    return latest(spark, f"{output_dir}/changelog", keys,
+                  [*keys, "successful_requests", "unsuccessful_requests", "other_requests"])
+
+
+def run_monthly_usage(spark: SparkSession, calls_folder: str, output_dir: str,
+                      pattern: str = CALLS_PATTERN, files_per_batch: int | None = None) -> DataFrame:
+    """Process all calls that have arrived and return the current monthly counts."""
+    run_until_caught_up(_monthly_usage_writer(spark, calls_folder, output_dir, pattern, files_per_batch),
+                        f"{output_dir}/checkpoint")
+    return current_monthly_usage(spark, output_dir)
+
+
+def start_monthly_usage(spark: SparkSession, calls_folder: str, output_dir: str, every: str = "1 minute",
+                        pattern: str = CALLS_PATTERN, files_per_batch: int | None = None):
+    """Keep monthly counts current as call files arrive; returns the running query."""
+    return start_continuous(_monthly_usage_writer(spark, calls_folder, output_dir, pattern, files_per_batch),
+                            f"{output_dir}/checkpoint", every)
 
 
 def streaming_monthly_usage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,6 +89,26 @@ def run_invoice_estimate(spark: SparkSession, tables: BillingTables, calls_folde
                          period: BillingPeriod = DEFAULT_PERIOD, pattern: str = CALLS_PATTERN,
                          files_per_batch: int | None = None) -> DataFrame:
     """Process all arrived calls and return the running invoice estimate."""
+    run_until_caught_up(_invoice_estimate_writer(spark, tables, calls_folder, output_dir, period, pattern,
+                                                 files_per_batch), f"{output_dir}/checkpoint")
+    return current_invoice_estimate(spark, output_dir)
+
+
+def start_invoice_estimate(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
+                           every: str = "1 minute", period: BillingPeriod = DEFAULT_PERIOD,
+                           pattern: str = CALLS_PATTERN, files_per_batch: int | None = None):
+    """Keep the invoice estimate current as call files arrive; returns the running query."""
+    return start_continuous(_invoice_estimate_writer(spark, tables, calls_folder, output_dir, period, pattern,
+                                                     files_per_batch), f"{output_dir}/checkpoint", every)
+
+
+def current_invoice_estimate(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The invoice lines written so far by an invoice-estimate stream."""
+    return latest(spark, f"{output_dir}/changelog", ["billing_month", *IDENTITY], INVOICE_COLUMNS)
+
+
+def _invoice_estimate_writer(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
+                             period: BillingPeriod, pattern: str, files_per_batch: int | None):
     assert_billable(tables.merchants, tables.contracts, tables.price_tiers, tables.discount_bands)
     calls = stream_table(spark, calls_folder, pattern, schemas.CALLS, files_per_batch)
 
@@ -81,11 +119,8 @@ def run_invoice_estimate(spark: SparkSession, tables: BillingTables, calls_folde
         return add_vat(priced).withColumn("pricing_status", pricing_status()).select(*INVOICE_COLUMNS)
 
     log = f"{output_dir}/changelog"
-    run_until_caught_up(
-        identity_counts_stream(calls, tables.merchants, period)
-        .writeStream.outputMode("update").foreachBatch(changelog_writer(log, price)),
-        f"{output_dir}/checkpoint")
-    return latest(spark, log, ["billing_month", *IDENTITY], INVOICE_COLUMNS)
+    return (identity_counts_stream(calls, tables.merchants, period)
+            .writeStream.outputMode("update").foreachBatch(changelog_writer(log, price)))
 
 
 def streaming_invoice_estimate(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -103,24 +138,43 @@ def watched_merchants(tables: BillingTables, status: str = ACTIVE_STATUS) -> Dat
             .join(plans, "commerce_nit").select("commerce_id", "commerce_nit", "plan_id"))
 
 
+WATCH_COLUMNS = ["commerce_nit", "billing_month", "plan_id", "unsuccessful_requests", "discount_rate"]
+
+
 def run_discount_watch(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
                        period: BillingPeriod = DEFAULT_PERIOD, pattern: str = CALLS_PATTERN,
                        files_per_batch: int | None = None) -> DataFrame:
     """Process all arrived calls and return failed calls and reached discount per NIT and month."""
+    run_until_caught_up(_discount_watch_writer(spark, tables, calls_folder, output_dir, period, pattern,
+                                               files_per_batch), f"{output_dir}/checkpoint")
+    return current_discount_watch(spark, output_dir)
+
+
+def start_discount_watch(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
+                         every: str = "1 minute", period: BillingPeriod = DEFAULT_PERIOD,
+                         pattern: str = CALLS_PATTERN, files_per_batch: int | None = None):
+    """Keep failed calls and reached discounts current as call files arrive; returns the query."""
+    return start_continuous(_discount_watch_writer(spark, tables, calls_folder, output_dir, period, pattern,
+                                                   files_per_batch), f"{output_dir}/checkpoint", every)
+
+
+def current_discount_watch(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The failed-call counts and discount rates written so far by a discount-watch stream."""
+    return latest(spark, f"{output_dir}/changelog", ["commerce_nit", "billing_month"], WATCH_COLUMNS)
+
+
+def _discount_watch_writer(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
+                           period: BillingPeriod, pattern: str, files_per_batch: int | None):
     calls = stream_table(spark, calls_folder, pattern, schemas.CALLS, files_per_batch)
     counts = (filter_period(calls, period).join(watched_merchants(tables), "commerce_id")
               .groupBy("commerce_nit", "plan_id", billing_month(F.col("date_api_call")).alias("billing_month"))
               .agg(count_where(is_unsuccessful()).alias("unsuccessful_requests")))
 
     def rate(batch: DataFrame) -> DataFrame:
-        return attach_discount(batch, tables.discount_bands).select(
-            "commerce_nit", "billing_month", "plan_id", "unsuccessful_requests", "discount_rate")
+        return attach_discount(batch, tables.discount_bands).select(*WATCH_COLUMNS)
 
     log = f"{output_dir}/changelog"
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(log, rate)),
-                        f"{output_dir}/checkpoint")
-    return latest(spark, log, ["commerce_nit", "billing_month"],
-                  ["commerce_nit", "billing_month", "plan_id", "unsuccessful_requests", "discount_rate"])
+    return counts.writeStream.outputMode("update").foreachBatch(changelog_writer(log, rate))
 
 
 def streaming_discount_watch(spark: SparkSession, source_dir: str, output_dir: str | None = None,

@@ -98,3 +98,24 @@ def test_invoice_estimate_survives_restart(spark, sf01, scratch_dir):
         os.link(p, os.path.join(landing, os.path.basename(p)))
     got = usage.run_invoice_estimate(spark, tables, landing, out, files_per_batch=1)
     assert_same_rows(got, MONTHLY_INVOICES_SQL, sf01)
+
+
+def test_continuous_streams_converge(spark, sf01, scratch_dir):
+    tables = BillingTables(spark, sf01)
+    outs = {name: os.path.join(scratch_dir, name) for name in ("usage", "estimate", "watch", "ingest")}
+    queries = [
+        usage.start_monthly_usage(spark, sf01, outs["usage"], every="1 second"),
+        usage.start_invoice_estimate(spark, tables, sf01, outs["estimate"], every="1 second"),
+        usage.start_discount_watch(spark, tables, sf01, outs["watch"], every="1 second"),
+        ingest.start_call_ingest(spark, sf01, outs["ingest"], every="1 second"),
+    ]
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert_same_rows(usage.current_monthly_usage(spark, outs["usage"]), usage.STREAMING_MONTHLY_USAGE_SQL, sf01)
+    assert_same_rows(usage.current_invoice_estimate(spark, outs["estimate"]), MONTHLY_INVOICES_SQL, sf01)
+    assert_same_rows(usage.current_discount_watch(spark, outs["watch"]), usage.STREAMING_DISCOUNT_WATCH_SQL, sf01)
+    assert_same_rows(ingest.ingested_calls(spark, outs["ingest"]), CALL_FEED_INGEST_SQL, sf01)
