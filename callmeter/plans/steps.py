@@ -148,7 +148,8 @@ def unpriced_usage(spark: SparkSession, source_dir: str,
     priced = pricing.price_volume_tiers(_usage_with_plan(t, period), t.price_tiers)
     return (priced.withColumn("pricing_status", pricing.pricing_status())
             .where(F.col("pricing_status") != pricing.PRICED)
-            .select(*USAGE_COLUMNS, "plan_id", "pricing_status"))
+            .select(*IDENTITY, "billing_month", "plan_id", "successful_requests",
+                    "unsuccessful_requests", "pricing_status"))
 
 
 def vat_and_total(spark: SparkSession, source_dir: str,
@@ -279,8 +280,8 @@ SELECT commerce_name, commerce_nit, commerce_email, billing_month, plan_id, succ
 FROM invoice"""
 
 UNPRICED_USAGE_SQL = "WITH " + INVOICE_CTES + """
-SELECT commerce_name, commerce_nit, commerce_email, billing_month, successful_requests,
-       unsuccessful_requests, plan_id, pricing_status
+SELECT commerce_name, commerce_nit, commerce_email, billing_month, plan_id, successful_requests,
+       unsuccessful_requests, pricing_status
 FROM invoice WHERE pricing_status <> 'priced'"""
 
 VAT_AND_TOTAL_SQL = "WITH " + INVOICE_CTES + """
