@@ -33,7 +33,7 @@ def category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             .unionByName(_value_counts(t.merchants, ["commerce_name", "commerce_status"])))
 
 
-def _checks(row: DataFrame, names: list[str]) -> DataFrame:
+def _as_check_rows(row: DataFrame, names: list[str]) -> DataFrame:
     return row.unpivot([], names, "check_name", "n").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
 
 
@@ -52,9 +52,9 @@ def call_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
                .agg(F.sum("n").cast("bigint").alias("unknown_commerce_id")))
     repeated = (t.calls.groupBy(*CALL_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
                 .agg(F.sum(F.col("c") - 1).cast("bigint").alias("repeated_rows")))
-    return (_checks(simple, ["rows", "null_time", "null_commerce_id", "other_status", "null_is_related"])
-            .unionByName(_checks(unknown, ["unknown_commerce_id"]))
-            .unionByName(_checks(repeated, ["repeated_rows"])))
+    return (_as_check_rows(simple, ["rows", "null_time", "null_commerce_id", "other_status", "null_is_related"])
+            .unionByName(_as_check_rows(unknown, ["unknown_commerce_id"]))
+            .unionByName(_as_check_rows(repeated, ["repeated_rows"])))
 
 
 def repeated_call_rows(spark: SparkSession, source_dir: str) -> DataFrame:
