@@ -35,17 +35,23 @@ def call_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_feed(spark: SparkSession, source_dir: str, calls_path: str, quarantine_path: str) -> None:
-    """Parse the feed and append new accepted rows and quarantined lines.
+    """Parse the feed table of ``source_dir`` into the call and quarantine tables."""
+    load_feed_rows(BillingTables(spark, source_dir).call_feed, calls_path, quarantine_path)
 
-    Both targets are keyed by (feed_file, line_no), so loading the same
-    files again, or a file delivered twice, adds nothing.
+
+def load_feed_rows(feed_rows: DataFrame, calls_path: str, quarantine_path: str) -> None:
+    """Parse feed rows and append new accepted rows and quarantined lines.
+
+    Both targets are keyed by (feed_file, line_no) and stored by the day the
+    file was received. Lines already loaded are looked up by file, not by
+    day, so a file delivered again on a later day adds nothing.
     """
-    accepted, rejected = feed.ingest(BillingTables(spark, source_dir).call_feed)
+    accepted, rejected = feed.ingest(feed_rows)
     keys = ["feed_file", "line_no"]
     append_new_keys(accepted.withColumn("received_date", F.to_date("received_at")),
-                    calls_path, keys, ["received_date"])
+                    calls_path, keys, ["received_date"], narrow_by=["feed_file"])
     append_new_keys(rejected.withColumn("received_date", F.to_date("received_at")),
-                    quarantine_path, keys, ["received_date"])
+                    quarantine_path, keys, ["received_date"], narrow_by=["feed_file"])
 
 
 def feed_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,19 +46,21 @@ def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
 
 
 def append_new_keys(df: DataFrame, path: str, keys: list[str],
-                    partition_by: list[str] | None = None) -> None:
+                    partition_by: list[str] | None = None,
+                    narrow_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
-    Rows repeated inside ``df`` are reduced to one per key first. Existing
-    keys are read only for partitions the new rows touch.
+    Rows repeated inside ``df`` are reduced to one per key first. With
+    ``narrow_by`` (a prefix of the key, such as the source file) only the
+    existing rows sharing those values with the new rows are read.
     """
     spark = df.sparkSession
     new = df.dropDuplicates(keys)
     existing = read_existing(spark, path)
     if existing is not None:
-        if partition_by:
-            touched = new.select(*partition_by).distinct()
-            existing = existing.join(touched, partition_by, "left_semi")
+        if narrow_by:
+            touched = new.select(*narrow_by).distinct()
+            existing = existing.join(touched, narrow_by, "left_semi")
         old_keys = existing.select(*keys)
         new = new.join(old_keys, _key_match(new, old_keys, keys), "left_anti")
     writer = new.write.mode("append")

@@ -63,3 +63,24 @@ def test_date_partitioned_call_log_prunes_and_bills_the_same(spark, sf01, scratc
     assert_same_rows(df, MONTHLY_INVOICES_SQL, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(call_date" in plan
+
+
+def test_feed_redelivered_on_a_later_day_loads_once(spark, scratch_dir):
+    from callmeter.plans.feed import load_feed_rows
+
+    # Made-up raw call file, delivered again four days later.
+    lines = ["date_api_call,commerce_id,ask_status,is_related",
+             "2024-07-01 10:00:00,m1,Successful,1", "2024-07-01 11:00:00,m2,Unsuccessful,", "bad line"]
+    first = dt.datetime(2024, 7, 2, 1, 0)
+    again = dt.datetime(2024, 7, 6, 1, 0)
+    def rows(at):
+        return spark.createDataFrame([("node-1/day1.csv", i + 1, at, text) for i, text in enumerate(lines)],
+                                     schemas.CALL_FEED)
+    calls = os.path.join(scratch_dir, "calls")
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    load_feed_rows(rows(first), calls, quarantine)
+    load_feed_rows(rows(again), calls, quarantine)
+    loaded = spark.read.parquet(calls).collect()
+    assert sorted(r.line_no for r in loaded) == [2, 3]
+    assert {r.received_at for r in loaded} == {first}
+    assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [4]
