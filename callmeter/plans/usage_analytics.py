@@ -17,6 +17,8 @@ from callmeter.functions.time import billing_month
 from callmeter.operators import metering
 from callmeter.operators.filters import filter_active, filter_period
 from callmeter.operators.metering import count_where, is_successful, is_unsuccessful
+from callmeter import schemas
+from callmeter.operators.pricing import assign_contract, attach_tier
 from callmeter.schemas import IDENTITY
 from callmeter.sources.tables import BillingTables
 
@@ -149,15 +151,24 @@ def usage_forecast(spark: SparkSession, source_dir: str, status: str = ACTIVE_ST
     slope = (days * F.col("sxy") - sx * F.col("history_successful")) / (days * sxx - sx * sx)
     intercept = (F.col("history_successful") - F.col("trend_per_day") * sx) / days
     future_x = horizon * days + horizon * (horizon - 1) / 2.0
-    return (fit.withColumn("trend_per_day", slope)
-            .withColumn("intercept", intercept)
-            .select(*IDENTITY,
-                    F.lit(history_end).alias("forecast_month"),
-                    "history_successful", "last_month_successful",
-                    (F.col("history_successful") / days).alias("avg_daily"),
-                    "trend_per_day",
-                    F.greatest(F.lit(0.0), horizon * F.col("intercept") + F.col("trend_per_day") * future_x)
-                    .alias("forecast_successful")))
+    forecast = (fit.withColumn("trend_per_day", slope)
+                .withColumn("intercept", intercept)
+                .select(*IDENTITY,
+                        F.lit(history_end).alias("forecast_month"),
+                        "history_successful", "last_month_successful",
+                        (F.col("history_successful") / days).alias("avg_daily"),
+                        "trend_per_day",
+                        F.greatest(F.lit(0.0), horizon * F.col("intercept") + F.col("trend_per_day") * future_x)
+                        .alias("forecast_successful")))
+    # The tier the forecast would reach, and the amount before discounts it implies.
+    units = forecast.withColumn("forecast_units", F.round("forecast_successful").cast("bigint"))
+    priced = attach_tier(assign_contract(units, t.contracts), t.price_tiers, count_col="forecast_units")
+    return priced.select(
+        *IDENTITY, "forecast_month", "history_successful", "last_month_successful", "avg_daily",
+        "trend_per_day", "forecast_successful", "plan_id",
+        F.col("tier_min").alias("forecast_tier_min"), F.col("unit_price").alias("forecast_unit_price"),
+        (F.col("forecast_units").cast("decimal(20,0)") * F.col("unit_price")).cast(schemas.GROSS)
+        .alias("forecast_gross_amount"))
 
 
 def _previous_month_start(day: dt.date) -> dt.date:

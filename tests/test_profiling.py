@@ -163,6 +163,11 @@ def test_usage_forecast_matches_polyfit(spark, sf01):
         want = max(0.0, float(sum(a + b * x for x in range(days, days + 30))))
         assert r.history_successful == int(y.sum())
         assert abs(r.forecast_successful - want) <= 1e-6 * max(1.0, want)
+        if r.forecast_unit_price is not None:
+            from decimal import ROUND_HALF_UP, Decimal
+            units = int(Decimal(repr(r.forecast_successful)).quantize(Decimal(1), ROUND_HALF_UP))
+            assert r.forecast_gross_amount == units * r.forecast_unit_price
+            assert r.forecast_tier_min <= units
 
 
 def test_merchant_validation_flags_repeats_and_nulls(spark):
