@@ -10,6 +10,14 @@ operators take and return DataFrames, and the jobs in :mod:`callmeter.plans`
 read a folder of tables and return the result of one billing question.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from callmeter.config import BillingPeriod, DEFAULT_PERIOD
 
+# Functions of this package that run in Python tasks (workbook encoding, file
+# writes) travel with the task by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["BillingPeriod", "DEFAULT_PERIOD"]
