@@ -10,7 +10,6 @@ sent: messages become rows of an outbox table and workbooks become files.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

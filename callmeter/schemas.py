@@ -85,3 +85,21 @@ INVOICES = T.StructType([
     T.StructField("total_amount", MONEY),
     T.StructField("pricing_status", T.StringType()),
 ])
+
+# Running monthly counts per merchant id kept by the monthly-usage stream.
+MONTHLY_COUNTS = T.StructType([
+    T.StructField("commerce_id", T.StringType()),
+    T.StructField("billing_month", T.DateType()),
+    T.StructField("successful_requests", T.LongType()),
+    T.StructField("unsuccessful_requests", T.LongType()),
+    T.StructField("other_requests", T.LongType()),
+])
+
+# Failed calls and reached discount per NIT and month kept by the discount watch.
+DISCOUNT_WATCH = T.StructType([
+    T.StructField("commerce_nit", T.LongType()),
+    T.StructField("billing_month", T.DateType()),
+    T.StructField("plan_id", T.StringType()),
+    T.StructField("unsuccessful_requests", T.LongType()),
+    T.StructField("discount_rate", RATE),
+])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callmeter.sinks.tables import replace_partitions
+from callmeter.sinks.tables import read_existing, replace_partitions
 
 
 def stream_table(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
@@ -42,15 +42,19 @@ def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
-def latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
+def latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The newest row of each key in the changelog (NULL key parts compare equal).
 
     A ``max_by`` aggregation keeps one candidate per key and task before the
     shuffle, so a key updated in many batches never gathers its versions in
-    one task.
+    one task. Before the first row is written the result is empty, with the
+    columns of ``schema``.
     """
+    columns = schema.fieldNames()
     values = [c for c in columns if c not in keys]
-    log = spark.read.parquet(path)
+    log = read_existing(spark, path)
+    if log is None:
+        return spark.createDataFrame([], schema)
     newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
     merged = log.groupBy(*keys).agg(newest)
     return merged.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*columns)

@@ -49,9 +49,7 @@ def _monthly_usage_writer(spark: SparkSession, calls_folder: str, output_dir: st
 
 def current_monthly_usage(spark: SparkSession, output_dir: str) -> DataFrame:
     """The monthly counts written so far by a monthly-usage stream."""
-    keys = ["commerce_id", "billing_month"]
-    return latest(spark, f"{output_dir}/changelog", keys,
-                  [*keys, "successful_requests", "unsuccessful_requests", "other_requests"])
+    return latest(spark, f"{output_dir}/changelog", ["commerce_id", "billing_month"], schemas.MONTHLY_COUNTS)
 
 
 def run_monthly_usage(spark: SparkSession, calls_folder: str, output_dir: str,
@@ -104,7 +102,7 @@ def start_invoice_estimate(spark: SparkSession, tables: BillingTables, calls_fol
 
 def current_invoice_estimate(spark: SparkSession, output_dir: str) -> DataFrame:
     """The invoice lines written so far by an invoice-estimate stream."""
-    return latest(spark, f"{output_dir}/changelog", ["billing_month", *IDENTITY], INVOICE_COLUMNS)
+    return latest(spark, f"{output_dir}/changelog", ["billing_month", *IDENTITY], schemas.INVOICES)
 
 
 def _invoice_estimate_writer(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
@@ -138,7 +136,7 @@ def watched_merchants(tables: BillingTables, status: str = ACTIVE_STATUS) -> Dat
             .join(plans, "commerce_nit").select("commerce_id", "commerce_nit", "plan_id"))
 
 
-WATCH_COLUMNS = ["commerce_nit", "billing_month", "plan_id", "unsuccessful_requests", "discount_rate"]
+WATCH_COLUMNS = schemas.DISCOUNT_WATCH.fieldNames()
 
 
 def run_discount_watch(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
@@ -160,7 +158,7 @@ def start_discount_watch(spark: SparkSession, tables: BillingTables, calls_folde
 
 def current_discount_watch(spark: SparkSession, output_dir: str) -> DataFrame:
     """The failed-call counts and discount rates written so far by a discount-watch stream."""
-    return latest(spark, f"{output_dir}/changelog", ["commerce_nit", "billing_month"], WATCH_COLUMNS)
+    return latest(spark, f"{output_dir}/changelog", ["commerce_nit", "billing_month"], schemas.DISCOUNT_WATCH)
 
 
 def _discount_watch_writer(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,

@@ -119,3 +119,18 @@ def test_continuous_streams_converge(spark, sf01, scratch_dir):
     assert_same_rows(usage.current_invoice_estimate(spark, outs["estimate"]), MONTHLY_INVOICES_SQL, sf01)
     assert_same_rows(usage.current_discount_watch(spark, outs["watch"]), usage.STREAMING_DISCOUNT_WATCH_SQL, sf01)
     assert_same_rows(ingest.ingested_calls(spark, outs["ingest"]), CALL_FEED_INGEST_SQL, sf01)
+
+
+def test_streams_before_any_input(spark, sf01, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    tables = BillingTables(spark, sf01)
+    counts = usage.run_monthly_usage(spark, landing, os.path.join(scratch_dir, "u"))
+    estimate = usage.run_invoice_estimate(spark, tables, landing, os.path.join(scratch_dir, "e"))
+    watch = usage.run_discount_watch(spark, tables, landing, os.path.join(scratch_dir, "w"))
+    calls = ingest.run_call_ingest(spark, landing, os.path.join(scratch_dir, "i"))
+    for df in (counts, estimate, watch, calls):
+        assert df.count() == 0
+    assert estimate.columns[:4] == ["billing_month", "commerce_name", "commerce_nit", "commerce_email"]
+    assert counts.columns == ["commerce_id", "billing_month", "successful_requests", "unsuccessful_requests",
+                              "other_requests"]
