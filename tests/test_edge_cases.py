@@ -153,3 +153,12 @@ def test_policies(spark):
     ledger = {r.commerce_name: r for r in invoice_lines(*args, policy=LEDGER_POLICY).collect()}
     assert ledger["Uno"].successful_requests == 2 and ledger["Uno"].commerce_nit == 100
     assert ledger["Uno"].commerce_email == "uno@x.example" and ledger["Tres"].total_amount is None
+
+
+def test_scale_shapes_of_ranking_and_outbox(spark, sf01):
+    from callmeter.plans.reports import top_merchants_by_revenue
+    from callmeter.plans.statements import statement_outbox
+    top = top_merchants_by_revenue(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert "WindowGroupLimit" in top
+    box = statement_outbox(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in box.split("Aggregate")[0]
