@@ -14,18 +14,35 @@ from collections.abc import Iterator
 from urllib.parse import urlparse
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _filesystem(folder: str):
-    """The filesystem and in-filesystem path of ``folder``, a plain path or a URI."""
+def qualified_folder(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme Spark would use for it.
+
+    A path without a scheme belongs to the cluster's default file system, which
+    only the session's Hadoop settings name, so it is completed before tasks
+    see it.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def open_filesystem(folder: str):
+    """The filesystem and in-filesystem path of ``folder``, a plain path or a URI.
+
+    Spark's names for S3 (``s3a``, ``s3n``) are understood.
+    """
     from pyarrow import fs
 
     scheme = urlparse(folder).scheme
     if scheme == "file":
         return fs.LocalFileSystem(), urlparse(folder).path
-    if scheme and len(scheme) > 1:
+    if scheme in ("s3a", "s3n"):
+        folder = "s3" + folder[len(scheme):]
+    if len(scheme) > 1:
         return fs.FileSystem.from_uri(folder)
     return fs.LocalFileSystem(), folder
 
@@ -37,9 +54,10 @@ def write_files(df: DataFrame, folder: str, name_col: str = "file_name",
     The returned DataFrame is lazy: the files are written when it is
     evaluated, for example by ``count()``. File names must be unique.
     """
+    folder = qualified_folder(df.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(folder)
+        filesystem, base = open_filesystem(folder)
         filesystem.create_dir(base, recursive=True)
         for pdf in batches:
             sizes = []
