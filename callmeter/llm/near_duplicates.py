@@ -10,8 +10,9 @@
    values first, and values that very many texts have are skipped.
 4. Under each pair, every class is first compared with the smallest id there.
    That joins large groups of near copies without listing all their pairs.
-   What is still apart after this is then compared in full, collisions being
-   counted inside the join on signatures packed into four integers.
+   What is still apart after this is then compared in full. Collisions are
+   counted inside the join, on signatures packed into a few integers, and
+   parities of the sets rule out pairs that differ in too many shingles.
 5. Candidates with enough collisions are confirmed on their full shingle sets,
    and the confirmed links are joined to components.
 """
@@ -37,6 +38,7 @@ _MISSED = 1e-5
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 63, size=(2, COORDINATES), dtype=np.uint64)
 _FACTORS, _OFFSETS = _SEEDS[0] | np.uint64(1), _SEEDS[1]
 _PACKED = COORDINATES // 8
+_PARITIES = 512
 
 
 def match_threshold(similarity: float) -> int:
@@ -76,11 +78,22 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)) | least
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """``_PARITIES`` bits, each telling whether an odd number of shingles fall to it.
+
+    A shingle that only one of two sets has changes one bit at most, so two sets
+    differ in at least as many shingles as bits.
+    """
+    falls = np.bincount((shingles >> np.uint64(8)).astype(np.int64) & (_PARITIES - 1), minlength=_PARITIES)
+    return np.packbits((falls & 1).astype(np.uint8)).view(np.int64)
+
+
 def _profile(size: int):
     kind = pa.struct([("n", pa.int64()), ("set_id", pa.binary()), ("keys", pa.list_(pa.int64())),
-                      ("packed", pa.list_(pa.int64()))])
+                      ("packed", pa.list_(pa.int64())),
+                      ("parities", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("struct<n:bigint,set_id:binary,keys:array<bigint>,packed:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,set_id:binary,keys:array<bigint>,packed:array<bigint>,parities:array<bigint>>")
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = []
@@ -89,7 +102,8 @@ def _profile(size: int):
                 keys = signature(shingles)
                 rows.append({
                     "n": len(shingles), "set_id": hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
-                    "keys": keys.astype(np.int64), "packed": keys.astype(np.uint8).view(np.int64)})
+                    "keys": keys.astype(np.int64), "packed": keys.astype(np.uint8).view(np.int64),
+                    "parities": parities(shingles)})
             yield pa.array(rows, type=kind)
 
     return profile.asNondeterministic()
@@ -164,8 +178,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         .select("doc_id", "p.*"), "near-duplicate-signatures")
     classes = saved(
         profiles.where(F.col("doc_id").isNotNull() & (F.col("n") > 0))
-        .groupBy("set_id").agg(F.min(F.struct("doc_id", "n", "keys", "packed")).alias("c"))
-        .select("set_id", F.col("c.doc_id").alias("id"), "c.n", "c.keys", "c.packed"), "near-duplicate-classes")
+        .groupBy("set_id").agg(F.min(F.struct("doc_id", "n", "keys", "packed", "parities")).alias("c"))
+        .select("set_id", F.col("c.doc_id").alias("id"), "c.n", "c.keys", "c.packed", "c.parities"), "near-duplicate-classes")
 
     counts = np.zeros(_BUCKETS, dtype=np.int64)
     for row in (classes.select(F.explode("keys").alias("key"))
@@ -179,20 +193,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
             .where(F.col("hub") < F.col("last")).select("key", "hub"))
     met = (postings.join(hubs, "key").where(F.col("hub") < F.col("id"))
            .select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
-    ends = classes.select("id", "n", "packed")
-    starred = (met.join(ends.toDF("a", "n_a", "packed_a"), "a").join(ends.toDF("b", "n_b", "packed_b"), "b")
+    ends = classes.select("id", "n", "packed", "parities")
+    starred = (met.join(ends.toDF("a", "n_a", "packed_a", "parities_a"), "a")
+               .join(ends.toDF("b", "n_b", "packed_b", "parities_b"), "b")
                .where(_may_match(percent, least)).select("a", "b"))
     links = saved(_confirmed(starred, documents, percent, shingle_words), "near-duplicate-links")
     groups = connected_components(links)
 
     # Classes that share a key but are still in different groups.
-    grouped = (classes.select("id", "n", "packed").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    grouped = (ends.join(groups.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     placed = postings.join(grouped.select("id", "component"), "id")
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where(F.col("low") < F.col("high")).select("key"))
     apart = saved(postings.join(mixed, "key").join(grouped, "id"), "near-duplicate-rest")
-    a, b = (apart.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "packed", "component")])
+    a, b = (apart.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "packed", "parities", "component")])
             for side in "ab")
     rest = (a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & _may_match(percent, least))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
@@ -210,9 +225,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
 
 def _may_match(percent: int, least: int) -> Column:
-    """Whether sizes and signatures allow a pair with columns n_a, n_b, packed_a and packed_b to be linked."""
+    """Whether a pair can be linked, by the sizes, parities and signatures in columns ending in _a and _b."""
     sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return sizes & (collisions(F.col("packed_a"), F.col("packed_b")) >= least)
+    apart = F.lit(0)
+    for k in range(_PARITIES // 64):
+        apart = apart + F.bit_count(F.col("parities_a")[k].bitwiseXOR(F.col("parities_b")[k]))
+    few_differ = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return sizes & few_differ & (collisions(F.col("packed_a"), F.col("packed_b")) >= least)
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
