@@ -16,16 +16,11 @@ from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callmeter.llm.common import SpaceChunkEncoder, int_lists
-
-#: The pre-tokens of the rank files: contractions, words, numbers, symbols and white space.
-PRETOKENS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
-             r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+from callmeter.llm.common import PRETOKENS, CachedEncoder, int_lists
 
 # Each byte is written as the character this far above it, clear of control
 # characters and white space.
@@ -90,15 +85,12 @@ class ByteBpe:
         self.vocabulary = vocabulary
         self.ranks = {token: rank for rank, token in enumerate(vocabulary)}
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.pattern = regex.compile(pattern)
-        self.encode = SpaceChunkEncoder(self._encode_chunks)
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        pretokens = [[p.encode() for p in self.pattern.findall(chunk)] for chunk in chunks]
-        known = {p: (self.ranks[p],) for ps in pretokens for p in ps if p in self.ranks}
-        new = list({p for ps in pretokens for p in ps if p not in known})
-        known.update(zip(new, self.processor.encode([as_characters(p) for p in new], num_threads=1)))
-        return [array("i", [i for p in ps for i in known[p]]).tobytes() for ps in pretokens]
+        self.encode = CachedEncoder(self._encode_pretokens, pattern)
+
+    def _encode_pretokens(self, pretokens: list[str]) -> list[bytes]:
+        raw = [p.encode() for p in pretokens]
+        merged = iter(self.processor.encode([as_characters(p) for p in raw if p not in self.ranks], num_threads=1))
+        return [array("i", (self.ranks[p],) if p in self.ranks else next(merged)).tobytes() for p in raw]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.vocabulary.__getitem__, ids))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from callmeter.session import scratch_location
@@ -34,45 +35,53 @@ def int_lists(lists: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=pa.int32()))
 
 
-class SpaceChunkEncoder:
-    """Encodes texts through a cache of their space-separated chunks.
+#: Pre-tokens of byte-level BPE: contractions, words, numbers, symbols and white space.
+PRETOKENS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
+             r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-    Byte-level BPE splits a text into pre-tokens, and no pre-token runs from a
-    visible character into a following space. A text can therefore be cut
-    before each single space and its chunks encoded on their own. Chunks repeat
-    far more often than texts, so most are found in the cache.
 
-    ``encode`` turns a list of new chunks into packed little-endian 32-bit ids.
-    The cache is emptied when it holds ``capacity`` chunks.
+class CachedEncoder:
+    """Encodes texts to packed little-endian 32-bit ids, each distinct pre-token once.
+
+    No pre-token runs from a visible character into a following space, so a text
+    can be cut before each single space and the pieces encoded on their own.
+    Pieces repeat far more often than texts: most are found in a cache, and only
+    new ones are split by ``pattern``. ``encode`` turns a list of new pre-tokens
+    into their ids. A cache is emptied when it holds ``capacity`` entries.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], pattern: str = PRETOKENS,
+                 capacity: int = 250_000):
         self.encode, self.capacity = encode, capacity
-        self.cache: dict[str, bytes] = {}
-
-    @staticmethod
-    def chunks(text: str) -> list[str]:
-        parts = text.split(" ")
-        if "  " not in text and text[:1] != " ":
-            return parts[:1] + [" " + p for p in parts[1:]]
-        # Runs of spaces stay in one chunk with the text on both sides.
-        out = [parts[0]]
-        for before, part in zip(parts, parts[1:]):
-            if part and before:
-                out.append(" " + part)
-            else:
-                out[-1] += " " + part
-        return out
+        self.split = regex.compile(pattern).findall
+        self.pieces: dict[str, bytes] = {}  # by the piece without its leading space
+        self.pretokens: dict[str, bytes] = {}
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        split, known = [self.split(p) for p in pieces], self.pretokens
+        if len(known) > self.capacity:
+            known.clear()
+        new = list({p for ps in split for p in ps if p not in known})
+        known.update(zip(new, self.encode(new)))
+        return [b"".join([known[p] for p in ps]) for ps in split]
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        chunks = self.chunks(text)
-        cache = self.cache
-        missing = [c for c in dict.fromkeys(chunks) if c not in cache]
+        first, *rest = text.split(" ")
+        if "" in rest:  # a run of spaces stays together with the text on both sides
+            joined = [first]
+            for before, part in zip([first, *rest], rest):
+                if part and before:
+                    joined.append(part)
+                else:
+                    joined[-1] += " " + part
+            first, *rest = joined
+        cache = self.pieces
+        missing = [p for p in set(rest) if p not in cache]
         if missing:
             if len(cache) + len(missing) > self.capacity:
                 cache.clear()
-                missing = list(dict.fromkeys(chunks))
-            cache.update(zip(missing, self.encode(missing)))
-        return b"".join(map(cache.__getitem__, chunks))
+                missing = list(set(rest))
+            cache.update(zip(missing, self._encode_pieces([" " + p for p in missing])))
+        return b"".join([*self._encode_pieces([first]), *map(cache.__getitem__, rest)])

@@ -16,6 +16,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callmeter.llm.common import SpaceChunkEncoder, int_lists, saved
+from callmeter.llm.common import CachedEncoder, int_lists, saved
 from callmeter.sinks.files import open_filesystem, qualified_folder
 
 MAGIC = b"HUFTOK01"
@@ -35,8 +36,15 @@ _BLOCKS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_bytes
                      ("checkpoints", pa.list_(pa.int64()))])
 
 
+def byte_characters() -> dict[int, int]:
+    """The character that byte-level vocabularies write for each byte: itself if visible, else one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {b: 256 + k for k, b in enumerate(hidden)}
+
+
 def tokenize(text: Column, tokenizer: str, end_id: int | None = None) -> Column:
-    """Ids of each whole text as ``array<int>`` by a byte-level tokenizer, given as its JSON text.
+    """Ids of each whole text as ``array<int>`` by a byte-level BPE tokenizer, given as its JSON text.
 
     Special tokens are neither added nor recognised inside texts. ``end_id`` is
     appended to every text; null and empty texts have no other id.
@@ -45,18 +53,15 @@ def tokenize(text: Column, tokenizer: str, end_id: int | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import os
-        from array import array
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
-        library = Tokenizer.from_str(tokenizer)
-        library.encode_special_tokens = True
-        encode = SpaceChunkEncoder(lambda chunks: [
-            array("i", e.ids).tobytes() for e in library.encode_batch(chunks, add_special_tokens=False)])
+        merge, characters = Tokenizer.from_str(tokenizer).model.tokenize, byte_characters()
+        encode = CachedEncoder(lambda pretokens: [
+            array("i", [t.id for t in merge(p.encode().decode("latin-1").translate(characters))]).tobytes()
+            for p in pretokens])
         for texts in batches:
-            yield int_lists([encode(t.as_py()) + end for t in texts])
+            parts = [int_lists([encode(t.as_py()) + end for t in texts[k:k + 1000]]) for k in range(0, len(texts), 1000)]
+            yield pa.concat_arrays(parts) if parts else int_lists([])
 
     return ids.asNondeterministic()(text)
 
@@ -180,25 +185,20 @@ def count_ids(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def _encoded(lengths: np.ndarray):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = HuffmanCode(lengths)
-        for batch in batches:
-            lists = batch.column(1)
-            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            ids, firsts = lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)])
-            for part in _slices(sizes):
-                size = sizes[part]
-                data, n_bytes, within = code.encode(ids[firsts[part.start]:firsts[part.stop]], size)
-                ends = np.cumsum(n_bytes)
-                starts = firsts[part.start:part.stop] - firsts[part.start]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[part], pa.array(size), pa.array(n_bytes),
-                    pa.array([within[s:s + n:CHECKPOINT] for s, n in zip(starts, size)], type=pa.list_(pa.int64())),
-                    pa.array([data[e - n:e] for e, n in zip(ends, n_bytes)], type=pa.binary()),
-                ], names=[*_BLOCKS.names, "data"])
-
-    return encode
+def _encoded(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[tuple[pa.RecordBatch, bytes]]:
+    """The documents (doc_id, ids) of ``batches`` as index rows and the bytes of their blocks."""
+    code = HuffmanCode(lengths)
+    for batch in batches:
+        lists = batch.column(1)
+        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        ids, firsts = lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)])
+        for part in _slices(sizes):
+            size = sizes[part]
+            data, n_bytes, within = code.encode(ids[firsts[part.start]:firsts[part.stop]], size)
+            starts = firsts[part.start:part.stop] - firsts[part.start]
+            marks = [within[s:s + n:CHECKPOINT] for s, n in zip(starts, size)]
+            yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(size), pa.array(n_bytes),
+                                              pa.array(marks, type=pa.list_(pa.int64()))], schema=_BLOCKS), data
 
 
 def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 8_000_000,
@@ -207,8 +207,8 @@ def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 8_0
 
     ``tokens`` is read more than once and should be a stored table. Returns one
     row per file: (position, path, n_documents, n_tokens), positions ascending
-    with the documents. Rows without a ``doc_id`` come first; of equal ids, the
-    one with the smaller block comes first. A document without ids has an empty
+    with the documents. Rows without a ``doc_id`` come first; rows with
+    equal ids follow their tokens. A document without ids has an empty
     block. An empty table gives no files.
     """
     folder = qualified_folder(tokens.sparkSession, folder)
@@ -221,17 +221,15 @@ def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 8_0
         position, index, out = TaskContext.get().partitionId(), [], None
         path = f"{base.rstrip('/')}/tokens-{position:06d}.bin"
         temporary = f"{path}.{uuid.uuid4().hex}.tmp"
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for rows, data in _encoded(batches, lengths):
             if out is None:
                 filesystem.create_dir(base, recursive=True)
                 out = filesystem.open_output_stream(temporary)
-            index.append(batch.select(_BLOCKS.names))
-            out.write(b"".join(batch.column("data").to_pylist()))
+            index.append(rows)
+            out.write(data)
         if out is None:
             return
-        table = pa.Table.from_batches(index).cast(_BLOCKS)
+        table = pa.Table.from_batches(index)
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, _BLOCKS) as stream:
             stream.write_table(table)
@@ -243,9 +241,8 @@ def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 8_0
                                            "n_tokens": sum(table["n_tokens"].to_pylist())}])
 
     files = max(1, -(-int(counts.sum()) // tokens_per_file))
-    blocks = tokens.select(F.col("doc_id").cast("bigint"), "ids").mapInArrow(
-        _encoded(lengths), "doc_id bigint, n_tokens bigint, n_bytes bigint, checkpoints array<bigint>, data binary")
-    return saved(blocks.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
+    return saved(tokens.select(F.col("doc_id").cast("bigint"), "ids").repartitionByRange(files, "doc_id")
+                 .sortWithinPartitions("doc_id", "ids")
                  .mapInArrow(write, "position bigint, path string, n_documents bigint, n_tokens bigint"), "token-files")
 
 
