@@ -24,10 +24,10 @@ MONTH_NAMES_ES = (
 
 # Statement texts: subject prefix, greeting, introduction, attachment note, closing.
 SUBJECT_PREFIX = "Resumen de Facturación - "
-GREETING = "Estimado(a),"
-INTRO = "A continuación, encontrará el resumen de las facturas correspondientes a los meses de {months}."
-ATTACHMENT_NOTE = "En el archivo adjunto encontrará más detalles."
-CLOSING = "Saludos cordiales,"
+GREETING = "Buen día:"
+INTRO = "Esta tabla muestra los valores facturados por sus consultas de {months}."
+ATTACHMENT_NOTE = "La hoja de cálculo adjunta incluye también el número de consultas de cada mes."
+CLOSING = "Gracias por usar el servicio."
 
 # Suffix of the workbook attached to each statement.
 WORKBOOK_SUFFIX = "_factura.xlsx"

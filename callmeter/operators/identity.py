@@ -1,15 +1,8 @@
-"""Connected components of merchant rows linked by shared keys.
+"""Merchant rows that belong to one business.
 
-Merchant rows are linked through keys they share (a tax id, a normalised
-email). Components are found by iterated minimum-label propagation over the
-row-key graph, with a pointer-jumping step that lets labels travel many hops
-per round. Each round is a few aggregations and joins on the edge table; the
-labels are checkpointed every round so lineage stays short and a lost
-executor recomputes one round at most.
-
-A key shared by a third of all rows is one group in a partial aggregation
-and one row on the build side of its join, so it never gathers its rows in
-one task.
+Rows are linked through keys they share: a tax id or a normalised email. Every
+row is linked to the smallest row of each of its keys, which joins the same rows
+as linking all pairs would, with one link per row and key.
 """
 
 from __future__ import annotations
@@ -17,35 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmeter.session import cut_lineage
+from callmeter.operators import components
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label of every node: the smallest node id in its component.
 
     ``edges`` has columns (node, key); ``nodes`` has column (node). Nodes
-    without edges are components of one. Raises if the labels have not
-    settled after ``max_rounds`` rounds.
+    without edges are components of one.
     """
-    edges = cut_lineage(edges.select("node", "key").dropDuplicates())
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "node")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
-        offered = (edges.join(key_label, "key")
-                   .groupBy("node").agg(F.min("key_label").alias("offered")))
-        stepped = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offered", "label")).alias("label")))
-        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent"))
-        jumped = (stepped.join(parents, "label", "left")
-                  .select("node", F.least("label", F.coalesce("parent", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "before"), "node")
-                   .where(F.col("label") != F.col("before")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    least = edges.groupBy("key").agg(F.min("node").alias("b"))
+    found = components.connected_components(edges.join(least, "key").select(F.col("node").alias("a"), "b"))
+    return (nodes.select("node").distinct().join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("label")))
 
 
 def merchant_identity_groups(merchants: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from callmeter import schemas
 from callmeter.config import VAT_RATE
 from callmeter.functions.money import dec, to_cents, vat_of, zero_of
-from callmeter.operators.joins import bounded_broadcast
 
 PRICED = "priced"
 NO_CONTRACT = "no_contract"
@@ -47,9 +46,9 @@ def attach_tier(df: DataFrame, price_tiers: DataFrame,
     Adds ``tier_min``, ``tier_max`` and ``unit_price``, all NULL when the
     plan is NULL, unknown, or the count falls in a gap.
     """
-    t = bounded_broadcast(price_tiers.select(
+    t = price_tiers.select(
         F.col("plan_id").alias("t_plan"), F.col("min_units").alias("tier_min"),
-        F.col("max_units").alias("tier_max"), "unit_price"))
+        F.col("max_units").alias("tier_max"), "unit_price")
     cond = (F.col("plan_id") == F.col("t_plan")) & in_range(
         F.col(count_col), F.col("tier_min"), F.col("tier_max"))
     return df.join(t, on=cond, how="left").drop("t_plan")
@@ -74,7 +73,7 @@ def flat_plans(price_tiers: DataFrame) -> DataFrame:
 
 def price_flat(usage_with_plan: DataFrame, price_tiers: DataFrame) -> DataFrame:
     """Rows on flat-rate plans only, priced at the plan's single unit price."""
-    flat = bounded_broadcast(flat_plans(price_tiers))
+    flat = flat_plans(price_tiers)
     return price_volume_tiers(usage_with_plan.join(flat, on="plan_id", how="left_semi"), price_tiers)
 
 
@@ -84,9 +83,9 @@ def attach_discount(df: DataFrame, discount_bands: DataFrame,
 
     0 when no band of the plan holds the count, NULL when the row has no plan.
     """
-    b = bounded_broadcast(discount_bands.select(
+    b = discount_bands.select(
         F.col("plan_id").alias("b_plan"), F.col("min_failures").alias("band_min"),
-        F.col("max_failures").alias("band_max"), F.col("rate").alias("band_rate")))
+        F.col("max_failures").alias("band_max"), F.col("rate").alias("band_rate"))
     cond = (F.col("plan_id") == F.col("b_plan")) & in_range(
         F.col(count_col), F.col("band_min"), F.col("band_max"))
     return (df.join(b, on=cond, how="left")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.config import ACTIVE_STATUS
+from callmeter.session import cut_lineage
 
 
 class BillingInputError(ValueError):
@@ -135,35 +136,14 @@ def billing_violations(merchants: DataFrame, contracts: DataFrame, price_tiers:
     return repeated_ids.unionByName(repeated_contracts).unionByName(tiers).unionByName(bands)
 
 
-_PASSED: set[tuple] = set()
-
-
-def _inputs_key(*frames: DataFrame) -> tuple | None:
-    """The session, plans and exact files behind ``frames``; None unless all read files.
-
-    A rewrite of a table gives new files and so a new key; frames built in
-    memory are never remembered.
-    """
-    files = [tuple(sorted(f.inputFiles())) for f in frames]
-    if not all(files):
-        return None
-    spark = frames[0].sparkSession
-    return (spark.sparkContext.applicationId, tuple(files), tuple(f.semanticHash() for f in frames))
-
-
 def assert_billable(merchants: DataFrame, contracts: DataFrame, price_tiers: DataFrame,
                     discount_bands: DataFrame, show: int = 10) -> None:
     """Raise :class:`BillingInputError` when merchants or tariff would bill wrongly.
 
-    A check that passed is remembered for the session while the tables are
-    read from the same files, so reports over one billing run validate once.
+    The tables are checked anew on every call. The message lists the first
+    ``show`` violations and says how many there are.
     """
-    key = _inputs_key(merchants, contracts, price_tiers, discount_bands)
-    if key is not None and key in _PASSED:
-        return
-    found = billing_violations(merchants, contracts, price_tiers, discount_bands).limit(show).collect()
-    if found:
-        listed = ", ".join(f"{r.check_name}({r.subject}: {r.n})" for r in found)
-        raise BillingInputError(f"billing inputs are invalid: {listed}")
-    if key is not None:
-        _PASSED.add(key)
+    found = cut_lineage(billing_violations(merchants, contracts, price_tiers, discount_bands))
+    listed = ", ".join(f"{r.check_name}({r.subject}: {r.n})" for r in found.limit(show).collect())
+    if listed:
+        raise BillingInputError(f"billing inputs are invalid ({found.count()} violations): {listed}")

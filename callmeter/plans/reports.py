@@ -17,7 +17,6 @@ from callmeter.functions.money import to_cents
 from callmeter.functions.time import billing_month
 from callmeter.operators import layouts, metering
 from callmeter.operators.filters import filter_active, filter_period
-from callmeter.operators.joins import bounded_broadcast
 from callmeter.operators.pricing import PRICED
 from callmeter.operators.validation import assert_billable
 from callmeter.plans.invoices import INVOICE_CTES, USAGE_CTES, invoices_of, price_lines
@@ -209,10 +208,10 @@ def tier_headroom(spark: SparkSession, source_dir: str,
     t = BillingTables(spark, source_dir)
     inv = (invoices_of(t, period, keep_tier=True).where(F.col("pricing_status") == PRICED))
     w = Window.partitionBy("plan_id").orderBy("min_units")
-    ladder = bounded_broadcast(t.price_tiers.select(
+    ladder = t.price_tiers.select(
         F.col("plan_id").alias("n_plan"), F.col("min_units").alias("n_from"),
         F.lead("min_units").over(w).alias("next_min_units"),
-        F.lead("unit_price").over(w).alias("next_unit_price")))
+        F.lead("unit_price").over(w).alias("next_unit_price"))
     joined = inv.join(ladder, (F.col("plan_id") == F.col("n_plan")) & (F.col("tier_min") == F.col("n_from")), "left")
     at_next = to_cents(F.col("next_min_units").cast("decimal(20,0)") * F.col("next_unit_price")
                        * (F.lit(1) - F.col("discount_rate")))

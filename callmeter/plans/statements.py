@@ -237,8 +237,8 @@ def export_statements(invoices: DataFrame, target: str, period: BillingPeriod =
     """Write statement lines under ``target/period=<period>/statement=<folder>``.
 
     Lines are clustered by statement and ordered by month inside each
-    folder. Only the folders written are replaced, so exporting the same
-    period again overwrites it. Returns the rows read back from the period.
+    folder. Exporting a period again replaces all of its folders. Returns the
+    rows read back from the period.
 
     Each statement is one small file, so the write is spread over enough
     tasks for about ``FOLDERS_PER_TASK`` folders each; an explicit task count
@@ -260,9 +260,11 @@ def export_statements(invoices: DataFrame, target: str, period: BillingPeriod =
     spark = invoices.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, -(-folders // FOLDERS_PER_TASK))
     clustered = lines.repartition(tasks, "statement").sortWithinPartitions("statement", "billing_month")
-    replace_partitions(clustered.drop("billing_month"), target, ["period", "statement"])
-    back = (spark.read.option("basePath", target).parquet(f"{target}/period={period.label()}"))
-    return back.select(*EXPORT_COLUMNS)
+    exported = clustered.drop("billing_month", "period")
+    path = f"{target}/period={period.label()}"
+    (exported.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("statement").parquet(path))
+    return spark.read.schema(exported.schema).parquet(path).select(*EXPORT_COLUMNS)
 
 
 def statement_export(spark: SparkSession, source_dir: str, target: str | None = None,

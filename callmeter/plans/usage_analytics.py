@@ -22,7 +22,13 @@ from callmeter.operators.pricing import assign_contract, attach_tier
 from callmeter.schemas import IDENTITY
 from callmeter.sources.tables import BillingTables
 
-HISTORY_START = dt.date(2024, 5, 1)
+HISTORY_MONTHS = 2
+
+
+def months_before(day: dt.date, months: int) -> dt.date:
+    """The first day of the month that lies ``months`` before that of ``day``."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return dt.date(year, month + 1, 1)
 
 
 def _period_calls(t: BillingTables, period: BillingPeriod) -> DataFrame:
@@ -81,20 +87,20 @@ def usage_distribution_quantiles(spark: SparkSession, source_dir: str, accuracy:
 
 def failure_spike_detection(spark: SparkSession, source_dir: str,
                             period: BillingPeriod = DEFAULT_PERIOD,
-                            history_start: dt.date = HISTORY_START,
+                            history_months: int = HISTORY_MONTHS,
                             z_threshold: float = 3.0, min_calls: int = 20) -> DataFrame:
     """Merchant-days whose failed-call share is far above the merchant's usual share.
 
     For each merchant id and day in the period, the baseline is the
-    merchant's failure share over all other days from ``history_start`` to
-    the end of the period (leave-one-out). The day's failures are compared
+    merchant's failure share over all other days from ``history_months``
+    before the period to its end (leave-one-out). The day's failures are compared
     with the binomial expectation: ``z = (u - n p) / sqrt(n p (1 - p))``
     with n the day's successful plus failed calls. A day is a spike when
     it has at least ``min_calls`` such calls and ``z >= z_threshold``.
     Every merchant-day of the period is returned with its flag.
     """
     t = BillingTables(spark, source_dir)
-    window = BillingPeriod(history_start, period.end)
+    window = BillingPeriod(months_before(period.start, history_months), period.end)
     daily = metering.status_counts(
         _period_calls(t, window).withColumn("call_date", F.to_date("date_api_call")),
         ["commerce_id", "call_date"])
@@ -119,17 +125,18 @@ def failure_spike_detection(spark: SparkSession, source_dir: str,
 
 
 def usage_forecast(spark: SparkSession, source_dir: str, status: str = ACTIVE_STATUS,
-                   history_start: dt.date = HISTORY_START,
+                   history_months: int = 4,
                    history_end: dt.date = DEFAULT_PERIOD.end) -> DataFrame:
     """Forecast each active identity's successful calls for the month after the history.
 
     A least-squares line is fitted to daily successful calls over every day
-    of [history_start, history_end), days without calls counting as zero,
+    in the ``history_months`` before ``history_end``, days without calls counting as zero,
     and summed over the days of the next month (never below zero). The sums
     of the fit need only the days with calls: the day-index sums over the
     full grid are closed-form, so no calendar of merchant-days is built.
     """
     t = BillingTables(spark, source_dir)
+    history_start = months_before(history_end, history_months)
     window = BillingPeriod(history_start, history_end)
     days = (history_end - history_start).days
     next_end = (history_end.replace(day=28) + dt.timedelta(days=4)).replace(day=1)

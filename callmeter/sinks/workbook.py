@@ -9,6 +9,7 @@ retried task writes an identical file.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -56,6 +57,10 @@ def column_letter(index: int) -> str:
     return letters
 
 
+# Control characters that XML doesn't allow.
+_FORBIDDEN = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+
+
 def _cell(ref: str, value) -> str:
     if value is None:
         return ""
@@ -63,7 +68,7 @@ def _cell(ref: str, value) -> str:
         value = int(value)
     if isinstance(value, (int, float)):
         return f'<c r="{ref}"><v>{value}</v></c>'
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(_FORBIDDEN.sub("", str(value)))}</t></is></c>'
 
 
 def sheet_xml(header: list[str], rows: list[list]) -> str:

@@ -21,15 +21,15 @@ from callmeter.sinks.tables import read_existing, replace_partitions
 
 def stream_table(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``.
+    """Stream the tables of ``folder`` whose names match ``pattern``.
 
-    Files are taken in arrival order; ``files_per_batch`` bounds a
+    A table may be one Parquet file or a folder of part files. Files are taken in arrival order; ``files_per_batch`` bounds a
     micro-batch so a backlog is worked off in steps.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):

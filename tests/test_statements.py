@@ -200,3 +200,11 @@ def test_statements_by_nit_and_name(spark, scratch_dir):
     assert len(decoded[(10, "A&B <Ltda>/Ñ")]) == 3
     assert statements.write_workbooks(books, scratch_dir) == 4
     assert len([n for n in os.listdir(scratch_dir) if n.endswith(".xlsx")]) == 4
+
+
+def test_export_replaces_the_whole_period(spark, sf001, odd_dir, scratch_dir):
+    from callmeter.plans.statements import statement_export
+
+    statement_export(spark, odd_dir, scratch_dir).count()
+    again = statement_export(spark, sf001, scratch_dir).count()
+    assert again == statement_export(spark, sf001, scratch_dir + "/alone").count()

@@ -134,3 +134,13 @@ def test_streams_before_any_input(spark, sf01, scratch_dir):
     assert estimate.columns[:4] == ["billing_month", "commerce_name", "commerce_nit", "commerce_email"]
     assert counts.columns == ["commerce_id", "billing_month", "successful_requests", "unsuccessful_requests",
                               "other_requests"]
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, scratch_dir):
+    source = os.path.join(scratch_dir, "tables")
+    for name in ("api_calls", "merchants", "contracts", "price_tiers", "discount_bands"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.repartition(3) if name == "api_calls" else table).write.parquet(f"{source}/{name}.parquet")
+    from_folder = usage.streaming_monthly_usage(spark, source).collect()
+    assert from_folder and sorted(from_folder, key=str) == sorted(
+        usage.streaming_monthly_usage(spark, sf001).collect(), key=str)
