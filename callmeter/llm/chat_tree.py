@@ -54,19 +54,23 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(_unescape_role(role), unescape(text)) for role, _, text in turns]
 
 
-@F.arrow_udf("array<binary>")
-def _paths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _paths(turns: Column) -> Column:
     """For each conversation, a digest per turn of everything up to that turn."""
-    for conversations in batches:
-        rows = []
-        for turns in conversations.to_pylist():
-            digest, path = b"", []
-            for turn in turns:
-                role, text = (turn["role"] or "").encode(), (turn["text"] or "").encode()
-                digest = hashlib.blake2b(digest + b"%d:" % len(role) + role + text, digest_size=16).digest()
-                path.append(digest)
-            rows.append(path)
-        yield pa.array(rows, type=pa.list_(pa.binary()))
+
+    @F.arrow_udf("array<binary>")
+    def paths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for conversations in batches:
+            rows = []
+            for said in conversations.to_pylist():
+                digest, path = b"", []
+                for turn in said:
+                    role, text = (turn["role"] or "").encode(), (turn["text"] or "").encode()
+                    digest = hashlib.blake2b(digest + b"%d:" % len(role) + role + text, digest_size=16).digest()
+                    path.append(digest)
+                rows.append(path)
+            yield pa.array(rows, type=pa.list_(pa.binary()))
+
+    return paths(turns)
 
 
 def _segments(vocabulary: list[bytes], trained_role: str):
@@ -112,7 +116,7 @@ def pack_conversations(turns: DataFrame, vocabulary: list[bytes],
     ``conv_id`` form one conversation. A conversation must fit into memory.
     """
     whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    conversations = saved(whole.select("conv_id", "turns", _paths("turns").alias("path"))
+    conversations = saved(whole.select("conv_id", "turns", _paths(F.col("turns")).alias("path"))
                           .withColumn("leaf", F.element_at("path", -1)), "conversations")
     ranked = saved(number_rows(conversations.select("leaf", "path").dropDuplicates(["leaf"]), [F.col("path")], "rank"),
                    "conversation-ranks")

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from callmeter.llm.common import saved
 
-#: What the rules look at; larger values are worse.
-MEASURES: dict[str, Column] = {
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "repeated_words": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "chars_per_word": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "capital_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
+#: What the rules look at, as SQL over the counts; larger values are worse.
+MEASURES = {
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
+    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "chars_per_word": "word_chars / greatest(n_words, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
 }
 
 #: Candidate cutoffs, as shares of the good documents that lie at or below them.
@@ -166,7 +166,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, stratum: str = "lang"
         measure_texts(documents.select("doc_id", "text", F.coalesce(F.col(stratum).cast("string"), F.lit(""))
                                        .alias("stratum")), "doc_id", "stratum")
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-        .withColumns(MEASURES), "text-measures")
+        .withColumns({name: F.expr(sql) for name, sql in MEASURES.items()}), "text-measures")
     good = measured.where(~F.col("base_failed")).join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
     cutoffs = select_cutoffs(good, risk, error)
     exceeded = F.lit(False)

@@ -71,8 +71,12 @@ class LinearModel:
 
 
 def train_model(rows: list[np.ndarray], earlier: np.ndarray, truth: np.ndarray, features: int = 1000,
-                steps: int = 120, penalty: float = 2e-4) -> LinearModel:
-    """Fit a model on the ``features`` that differ most between the classes."""
+                least_lift: float = 3.0, steps: int = 120, penalty: float = 2e-4) -> LinearModel:
+    """Fit a model on the ``features`` that differ most between the classes.
+
+    A feature counts if it is at least ``least_lift`` standard deviations more
+    or less frequent in one class than chance would have it.
+    """
     weights, extra = np.zeros(_BUCKETS), np.zeros(earlier.shape[1])
     share = truth.mean() if len(truth) else 0.0
     if share in (0.0, 1.0):
@@ -83,6 +87,7 @@ def train_model(rows: list[np.ndarray], earlier: np.ndarray, truth: np.ndarray,
     positive = np.bincount(flat, weights=truth[row], minlength=_BUCKETS)
     lift = np.abs(positive - share * seen) / np.sqrt(share * (1 - share) * seen + 1)
     chosen = np.argsort(-lift, kind="stable")[:features]
+    chosen = chosen[lift[chosen] >= least_lift]
     number = np.full(_BUCKETS, -1)
     number[chosen] = np.arange(len(chosen))
     column = number[flat]
