@@ -116,7 +116,11 @@ QUARANTINE = ["feed_file", "line_no", "received_at", "line", "reject_reason"]
 
 def ingest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted call rows and quarantined lines, once per (feed_file, line_no)."""
-    parsed = parse_lines(first_deliveries(feed))
+    return split_lines(parse_lines(first_deliveries(feed)))
+
+
+def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted call rows and the quarantined lines among parsed ones."""
     accepted = parsed.where(F.col("line_kind") == ACCEPTED).select(*INGESTED)
     rejected = parsed.where(F.col("line_kind") == REJECTED).select(*QUARANTINE)
     return accepted, rejected

@@ -22,46 +22,55 @@ from callmeter.operators.metering import count_where, identity_usage, is_success
 from callmeter.plans.invoices import invoice_ctes, price_lines
 from callmeter.operators.validation import assert_billable
 from callmeter.schemas import IDENTITY, INVOICE_COLUMNS
-from callmeter.sinks.tables import append_new_keys, upsert
+from callmeter.session import cut_lineage, output_location
+from callmeter.sinks.tables import append_new_keys, replace_months, upsert
 from callmeter.sources.tables import BillingTables
 
 CLOSE_LAG_DAYS = 2
 
 
-def call_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed call rows parsed from the feed, one per accepted (feed_file, line_no)."""
-    accepted, _ = feed.ingest(BillingTables(spark, source_dir).call_feed)
-    return accepted
+def call_feed_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the feed; returns its typed call rows, one per accepted (feed_file, line_no).
+
+    Accepted rows not loaded before are added to the table ``calls`` in
+    ``output_dir``, rejected lines with their reason to ``quarantine``. The
+    default is ``call_feed_ingest`` under the session's warehouse folder.
+    """
+    target = output_dir or output_location(spark, "call_feed_ingest", source_dir)
+    return load_feed(spark, source_dir, f"{target}/calls", f"{target}/quarantine")
 
 
-def load_feed(spark: SparkSession, source_dir: str, calls_path: str, quarantine_path: str) -> None:
+def load_feed(spark: SparkSession, source_dir: str, calls_path: str, quarantine_path: str) -> DataFrame:
     """Parse the feed table of ``source_dir`` into the call and quarantine tables."""
-    load_feed_rows(BillingTables(spark, source_dir).call_feed, calls_path, quarantine_path)
+    return load_feed_rows(BillingTables(spark, source_dir).call_feed, calls_path, quarantine_path)
 
 
-def load_feed_rows(feed_rows: DataFrame, calls_path: str, quarantine_path: str) -> None:
-    """Parse feed rows and append new accepted rows and quarantined lines.
+def load_feed_rows(feed_rows: DataFrame, calls_path: str, quarantine_path: str) -> DataFrame:
+    """Parse feed rows, append new accepted rows and quarantined lines, and return all accepted rows.
 
     Both targets are keyed by (feed_file, line_no) and stored by the day the
     file was received. Lines already loaded are looked up by file, not by
-    day, so a file delivered again on a later day adds nothing.
+    day, so a file delivered again on a later day adds nothing. The feed is
+    parsed once and stored for both tables.
     """
-    accepted, rejected = feed.ingest(feed_rows)
+    parsed = feed.parse_lines(feed.first_deliveries(feed_rows))
+    accepted, rejected = feed.split_lines(cut_lineage(parsed))
     keys = ["feed_file", "line_no"]
     append_new_keys(accepted.withColumn("received_date", F.to_date("received_at")),
                     calls_path, keys, ["received_date"], narrow_by=["feed_file"])
     append_new_keys(rejected.withColumn("received_date", F.to_date("received_at")),
                     quarantine_path, keys, ["received_date"], narrow_by=["feed_file"])
+    return accepted
 
 
 def feed_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per received file: deliveries, line classes, accepted call span, first arrival."""
-    raw = BillingTables(spark, source_dir).call_feed
-    deliveries = raw.groupBy("feed_file").agg(
-        count_where(F.col("line_no") == 1).alias("deliveries"),
-        F.min("received_at").alias("first_received"))
+    distinct = (BillingTables(spark, source_dir).call_feed.groupBy("feed_file", "line_no", "line")
+                .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies")))
     kind = F.col("line_kind")
-    lines = feed.parse_lines(feed.first_deliveries(raw)).groupBy("feed_file").agg(
+    lines = feed.parse_lines(distinct).groupBy("feed_file").agg(
+        F.sum(F.when(F.col("line_no") == 1, F.col("copies")).otherwise(0)).alias("deliveries"),
+        F.min("received_at").alias("first_received"),
         F.count(F.lit(1)).alias("line_count"),
         count_where(kind == feed.HEADER_LINE).alias("header_lines"),
         count_where(kind == feed.BLANK_LINE).alias("blank_lines"),
@@ -69,7 +78,7 @@ def feed_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         count_where(kind == feed.REJECTED).alias("rejected_lines"),
         F.min("date_api_call").alias("first_call"),
         F.max("date_api_call").alias("last_call"))
-    return lines.join(deliveries, "feed_file").select(
+    return lines.select(
         "feed_file", "deliveries", "line_count", "header_lines", "blank_lines",
         "accepted_lines", "rejected_lines", "first_call", "last_call", "first_received")
 
@@ -82,7 +91,7 @@ def month_close(call_time, close_lag_days: int = CLOSE_LAG_DAYS):
 def late_usage_adjustments(spark: SparkSession, source_dir: str,
                            close_lag_days: int = CLOSE_LAG_DAYS) -> DataFrame:
     """Calls received after their month closed, per merchant id and month."""
-    accepted = call_feed_ingest(spark, source_dir)
+    accepted, _ = feed.ingest(BillingTables(spark, source_dir).call_feed)
     late = accepted.where(F.col("received_at") >= month_close(F.col("date_api_call"), close_lag_days))
     return (late.groupBy("commerce_id", billing_month(F.col("date_api_call")).alias("billing_month"))
             .agg(count_where(is_successful()).alias("late_successful"),
@@ -93,17 +102,16 @@ def late_usage_adjustments(spark: SparkSession, source_dir: str,
 REBILL_KEY = ["billing_month", *IDENTITY]
 
 
-def rebill_changes(calls: DataFrame, t: BillingTables, period: BillingPeriod = DEFAULT_PERIOD,
+def rebilled_lines(calls: DataFrame, t: BillingTables, period: BillingPeriod = DEFAULT_PERIOD,
                    close_lag_days: int = CLOSE_LAG_DAYS) -> DataFrame:
-    """Invoice lines that change when late calls are billed.
+    """All invoice lines after late calls are billed, each with what it was before.
 
     ``calls`` are ingested feed rows with ``received_at``. Lines are priced
     twice: closed, from rows received before their month closed, and
     final, from all rows. Both come from one aggregation per (commerce_id,
     month) that counts all rows and on-time rows side by side, so the call
-    rows are read and parsed once. Final lines whose counts differ from the
-    closed line, or that have none, are returned with the closed values
-    beside them; ``change`` says 'added' or 'updated'.
+    rows are read and parsed once. ``change`` is 'added' for final lines
+    without a closed line, 'updated' where the counts differ, else NULL.
     """
     on_time = F.col("received_at") < month_close(F.col("date_api_call"), close_lag_days)
     per_id = (filter_period(calls, period).where(F.col("commerce_id").isNotNull())
@@ -134,20 +142,27 @@ def rebill_changes(calls: DataFrame, t: BillingTables, period: BillingPeriod = D
     absent = F.col("c_billing_month").isNull()
     differs = ((F.col("successful_requests") != F.col("closed_successful"))
                | (F.col("unsuccessful_requests") != F.col("closed_unsuccessful")))
-    return (joined.where(absent | differs)
-            .withColumn("change", F.when(absent, F.lit("added")).otherwise(F.lit("updated")))
+    return (joined.withColumn("change", F.when(absent, F.lit("added")).when(differs, F.lit("updated")))
             .select(*REBILL_KEY, "change", "closed_successful", "closed_unsuccessful",
                     "closed_total_amount", *[c for c in INVOICE_COLUMNS if c not in REBILL_KEY]))
 
 
-def invoice_rebill_merge(spark: SparkSession, source_dir: str,
+def invoice_rebill_merge(spark: SparkSession, source_dir: str, invoice_table: str | None = None,
                          period: BillingPeriod = DEFAULT_PERIOD,
                          close_lag_days: int = CLOSE_LAG_DAYS) -> DataFrame:
-    """Invoice lines a rebill with late-arriving calls adds or updates."""
+    """Bill the feed with its late calls; returns the invoice lines that this adds or updates.
+
+    ``invoice_table`` (by default ``invoice_rebill`` under the session's
+    warehouse folder) gets the period's complete lines, month by month, so a
+    stopped run can be repeated: unchanged lines are written with the same values.
+    """
     t = BillingTables(spark, source_dir)
     assert_billable(t.merchants, t.contracts, t.price_tiers, t.discount_bands)
     accepted, _ = feed.ingest(t.call_feed)
-    return rebill_changes(accepted, t, period, close_lag_days)
+    lines = cut_lineage(rebilled_lines(accepted, t, period, close_lag_days))
+    replace_months(lines.select(*INVOICE_COLUMNS),
+                   invoice_table or output_location(spark, "invoice_rebill", source_dir), list(period.months()))
+    return lines.where(F.col("change").isNotNull())
 
 
 def merge_rebill(changes: DataFrame, invoice_table: str) -> None:

@@ -3,10 +3,11 @@
 The invoice lines are computed once and materialised in the checkpoint
 folder, then feed three writes: the invoice table (partitioned by billing
 month, replacing only the period's months), one workbook file per statement,
-and the outbox table (partitioned by period). Every write replaces what an
-earlier attempt of the same period wrote, so a run stopped half-way and
-started again, or run twice, leaves the same outputs as one clean run. No
-mail is sent.
+and the outbox table (partitioned by period), which says where each message's
+workbook is. Both tables replace all that an earlier attempt of the same period
+wrote, so a run stopped half-way and started again, or run twice, leaves the
+same rows as one clean run. Workbooks of statements that no longer exist stay in
+their folder, but no message refers to them. No mail is sent.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from callmeter.config import DEFAULT_PERIOD, BillingPeriod
 from callmeter.operators.validation import assert_billable
 from callmeter.plans.invoices import invoices_of
-from callmeter.plans.statements import outbox, workbooks, write_outbox, write_workbooks
-from callmeter.schemas import INVOICE_COLUMNS
-from callmeter.session import cut_lineage, warehouse_location
-from callmeter.sinks.tables import replace_partitions
+from callmeter.plans.statements import (outbox, with_attachment_path, workbooks, write_outbox,
+                                        write_workbooks)
+from callmeter.schemas import INVOICE_COLUMNS, INVOICES
+from callmeter.session import cut_lineage, output_location
+from callmeter.sinks.tables import replace_months
 from callmeter.sources.tables import BillingTables
 
 
@@ -39,11 +41,11 @@ def close_period(spark: SparkSession, tables: BillingTables, output_dir: str,
     assert_billable(tables.merchants, tables.contracts, tables.price_tiers, tables.discount_bands)
     paths = output_paths(output_dir, period)
     invoices = cut_lineage(invoices_of(tables, period, validate=False))
-    replace_partitions(invoices, paths["invoices"], ["billing_month"])
+    months = list(period.months())
+    replace_months(invoices, paths["invoices"], months)
     write_workbooks(workbooks(invoices), paths["workbooks"])
-    write_outbox(outbox(invoices, period), paths["outbox"], period)
-    months = [m for m in period.months()]
-    return (spark.read.parquet(paths["invoices"])
+    write_outbox(with_attachment_path(outbox(invoices, period), paths["workbooks"]), paths["outbox"], period)
+    return (spark.read.schema(INVOICES).parquet(paths["invoices"])
             .where(F.col("billing_month").isin(months))
             .select(*INVOICE_COLUMNS))
 
@@ -55,5 +57,5 @@ def billing_period_run(spark: SparkSession, source_dir: str, output_dir: str | N
     Without ``output_dir`` the outputs go to ``billing_period`` under the
     session's warehouse folder.
     """
-    out = output_dir or warehouse_location(spark, "billing_period")
+    out = output_dir or output_location(spark, "billing_period", source_dir)
     return close_period(spark, BillingTables(spark, source_dir), out, period)

@@ -7,7 +7,7 @@ job and never joined row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmeter.config import ACTIVE_STATUS, DEFAULT_PERIOD, BillingPeriod
@@ -40,21 +40,25 @@ def _as_check_rows(row: DataFrame, names: list[str]) -> DataFrame:
 def call_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of missing, unknown, unrecognised and repeated call rows."""
     t = BillingTables(spark, source_dir)
-    simple = t.calls.agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_where(F.col("date_api_call").isNull()).alias("null_time"),
-        count_where(F.col("commerce_id").isNull()).alias("null_commerce_id"),
-        count_where(~(is_successful() | is_unsuccessful())).alias("other_status"),
-        count_where(F.col("is_related").isNull()).alias("null_is_related"))
-    per_id = (t.calls.where(F.col("commerce_id").isNotNull())
-              .groupBy("commerce_id").agg(F.count(F.lit(1)).alias("n")))
-    unknown = (per_id.join(t.merchants.select("commerce_id"), "commerce_id", "left_anti")
-               .agg(F.sum("n").cast("bigint").alias("unknown_commerce_id")))
-    repeated = (t.calls.groupBy(*CALL_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-                .agg(F.sum(F.col("c") - 1).cast("bigint").alias("repeated_rows")))
-    return (_as_check_rows(simple, ["rows", "null_time", "null_commerce_id", "other_status", "null_is_related"])
-            .unionByName(_as_check_rows(unknown, ["unknown_commerce_id"]))
-            .unionByName(_as_check_rows(repeated, ["repeated_rows"])))
+    copies = F.col("copies")
+
+    def rows_where(condition) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
+    per_id = (t.calls.groupBy(*CALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+              .groupBy("commerce_id").agg(
+                  F.sum(copies).alias("rows"),
+                  rows_where(F.col("date_api_call").isNull()).alias("null_time"),
+                  rows_where(~F.coalesce(is_successful() | is_unsuccessful(), F.lit(False))).alias("other_status"),
+                  rows_where(F.col("is_related").isNull()).alias("null_is_related"),
+                  F.sum(copies - 1).alias("repeated_rows")))
+    known = t.merchants.select("commerce_id").distinct().withColumn("known", F.lit(True))
+    missing = F.col("commerce_id").isNull()
+    totals = per_id.join(known, "commerce_id", "left").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "null_time", "other_status", "null_is_related", "repeated_rows")],
+        F.sum(F.when(missing, F.col("rows"))).alias("null_commerce_id"),
+        F.sum(F.when(~missing & F.col("known").isNull(), F.col("rows"))).alias("unknown_commerce_id"))
+    return _as_check_rows(totals, totals.columns)
 
 
 def repeated_call_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from callmeter.functions.text import cell, statement_file_name, without_separato
 from callmeter.functions.time import month_label
 from callmeter.operators.layouts import EMAIL, WORKBOOK
 from callmeter.plans.invoices import INVOICE_CTES, invoices_of
-from callmeter.session import cut_lineage, warehouse_location
+from callmeter.session import cut_lineage, output_location
 from callmeter.sinks.files import write_files
-from callmeter.sinks.tables import replace_partitions
+from callmeter.sinks.tables import replace_period
 from callmeter.sinks.workbook import workbook_bytes
 from callmeter.sources.tables import BillingTables
 
@@ -175,21 +175,40 @@ def statement_html(spark: SparkSession, source_dir: str,
     return html_tables(statement_lines(invoices_of(BillingTables(spark, source_dir), period)))
 
 
-def statement_outbox(spark: SparkSession, source_dir: str,
+def statement_outbox(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                      period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """One billing message per merchant-name statement, instead of sending mail."""
-    return outbox(invoices_of(BillingTables(spark, source_dir), period), period)
+    """Store one billing message per merchant-name statement, instead of sending mail.
 
+    The outbox table is ``output_dir``, by default ``statement_outbox`` under the
+    session's warehouse folder. Returns the period's stored messages.
+    """
+    target = output_dir or output_location(spark, "statement_outbox", source_dir)
+    return write_outbox(outbox(invoices_of(BillingTables(spark, source_dir), period), period), target, period)
+
+
+def write_outbox(messages: DataFrame, path: str, period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Store messages by period; a rerun replaces all messages of the period. Returns them."""
+    return replace_period(messages, path, period.label())
 
-def write_outbox(messages: DataFrame, path: str, period: BillingPeriod = DEFAULT_PERIOD) -> None:
-    """Store messages keyed by statement and period; a rerun replaces the period's rows."""
-    replace_partitions(messages.withColumn("period", F.lit(period.label())), path, ["period"])
 
+def with_attachment_path(messages: DataFrame, folder: str) -> DataFrame:
+    """Add ``attachment_path``: where :func:`write_workbooks` stores each message's workbook in ``folder``."""
+    names = stored_file_names(messages.select("commerce_name", F.col("attachment_name").alias("file_name")))
+    paths = names.select("commerce_name", F.concat(F.lit(f"{folder}/"), "stored_name").alias("attachment_path"))
+    return messages.join(paths, "commerce_name")
 
-def statement_workbooks(spark: SparkSession, source_dir: str,
+
+def statement_workbooks(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                         period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """One single-sheet workbook per merchant-name statement, as bytes."""
-    return workbooks(invoices_of(BillingTables(spark, source_dir), period))
+    """Write one single-sheet workbook file per merchant-name statement; returns names and bytes.
+
+    Files go to ``output_dir``, by default ``statement_workbooks`` under the
+    session's warehouse folder. The workbooks are built once.
+    """
+    target = output_dir or output_location(spark, "statement_workbooks", source_dir)
+    books = cut_lineage(workbooks(invoices_of(BillingTables(spark, source_dir), period)))
+    write_workbooks(books, f"{target}/period={period.label()}")
+    return books
 
 
 def stored_file_names(books: DataFrame, max_bytes: int = 255) -> DataFrame:
@@ -274,7 +293,7 @@ def statement_export(spark: SparkSession, source_dir: str, target: str | None =
     Without ``target`` the export goes to ``statement_export`` under the
     session's warehouse folder.
     """
-    target = target or warehouse_location(spark, "statement_export")
+    target = target or output_location(spark, "statement_export", source_dir)
     return export_statements(invoices_of(BillingTables(spark, source_dir), period), target, period)
 
 

@@ -18,7 +18,7 @@ from callmeter.functions.time import billing_month as month_of, month_label
 from callmeter.operators import enrich, feed, filters, metering, pricing
 from callmeter.operators.ordering import number_rows
 from callmeter.plans.invoices import INVOICE_CTES, USAGE_CTES, invoices_of
-from callmeter.schemas import IDENTITY
+from callmeter.schemas import CALLS, IDENTITY
 from callmeter.sources.tables import BillingTables
 
 USAGE_COLUMNS = [*IDENTITY, "billing_month", "successful_requests", "unsuccessful_requests"]
@@ -26,7 +26,7 @@ USAGE_COLUMNS = [*IDENTITY, "billing_month", "successful_requests", "unsuccessfu
 
 def scan_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """The call log under its declared four-column schema, every row as stored."""
-    return BillingTables(spark, source_dir).calls
+    return BillingTables(spark, source_dir).calls.select(*CALLS.names)
 
 
 def scan_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def filter_active(spark: SparkSession, source_dir: str, status: str = ACTIVE_STA
 def filter_period(spark: SparkSession, source_dir: str,
                   period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Calls made in the billing period, half-open."""
-    return filters.filter_period(BillingTables(spark, source_dir).calls, period)
+    return filters.filter_period(BillingTables(spark, source_dir).calls, period).select(*CALLS.names)
 
 
 def monthly_usage(spark: SparkSession, source_dir: str,

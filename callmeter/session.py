@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,3 +42,12 @@ def warehouse_location(spark: SparkSession, name: str) -> str:
     """A folder named ``name`` under the session's warehouse folder."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{base}/{name}"
+
+
+def output_location(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The default folder for what a job named ``name`` writes from the tables in ``source_dir``.
+
+    It stays the same in every run, and two source folders never share one.
+    """
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse_location(spark, name)}/source={source}"

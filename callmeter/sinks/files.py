@@ -25,9 +25,18 @@ def qualified_folder(spark: SparkSession, folder: str) -> str:
     only the session's Hadoop settings name, so it is completed before tasks
     see it.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    filesystem, path = _hadoop(spark, folder)
+    return filesystem.makeQualified(path).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, place = _hadoop(spark, path)
+    return filesystem.isDirectory(place)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def open_filesystem(folder: str):

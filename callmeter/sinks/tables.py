@@ -5,6 +5,8 @@ without duplicating rows:
 
 * :func:`replace_partitions` overwrites only the partitions present in the
   new rows (dynamic partition overwrite) and leaves the others untouched.
+* :func:`replace_months` and :func:`replace_period` overwrite whole months or a
+  whole period, also when there are no new rows for them.
 * :func:`append_new_keys` appends only rows whose key the table lacks.
 * :func:`upsert` replaces rows by key inside the touched partitions.
 
@@ -14,6 +16,7 @@ the target is overwritten, so a job never overwrites what it is reading.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -41,6 +44,24 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .parquet(path))
 
 
+def replace_months(df: DataFrame, path: str, months: list[dt.date]) -> None:
+    """Write the rows of each of ``months`` to its ``billing_month`` folder, replacing what it held.
+
+    A month without rows ends up empty; other months are untouched. ``df`` is
+    read once per month and should be a stored table.
+    """
+    for month in months:
+        rows = df.where(F.col("billing_month") == F.lit(month)).drop("billing_month")
+        rows.write.mode("overwrite").parquet(f"{path}/billing_month={month.isoformat()}")
+
+
+def replace_period(df: DataFrame, path: str, label: str) -> DataFrame:
+    """Write ``df`` as the ``period`` named ``label``, replacing what it held; returns the stored rows."""
+    folder = f"{path}/period={label}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
@@ -90,10 +111,6 @@ def upsert(df: DataFrame, path: str, keys: list[str], partition_by: list[str]) -
     replace_partitions(merged, path, partition_by)
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 def write_call_log(calls: DataFrame, path: str, files_per_date: int = 8) -> None:
     """Store a call log in ``call_date`` folders, replacing only the dates written.
 

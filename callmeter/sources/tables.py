@@ -7,12 +7,16 @@ another type fails at once instead of turning into NULLs later.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from callmeter import schemas
+from callmeter.sinks.files import is_folder, open_filesystem
 
 
 class SchemaMismatch(ValueError):
@@ -34,29 +38,53 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-_CHECKED: set[tuple] = set()
+#: Columns that a stored table may be divided by; filters use them to skip whole folders.
+FOLDER_COLUMNS = ["call_date"]
+
+
+def files_lacking_columns(spark: SparkSession, folder: str, declared: T.StructType) -> DataFrame:
+    """(path, missing) for each Parquet file under ``folder`` without all declared columns.
+
+    Tasks read the file footers; files that fit give no row.
+    """
+    names = declared.names
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column(0).to_pylist():
+                filesystem, inside = open_filesystem(path)
+                with filesystem.open_input_file(inside) as file:
+                    stored = set(pq.read_schema(file).names)
+                if missing := [n for n in names if n not in stored]:
+                    found.append({"path": path, "missing": ", ".join(missing)})
+            yield pa.RecordBatch.from_pylist(found, schema=pa.schema([("path", pa.string()), ("missing", pa.string())]))
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
+    return files.mapInArrow(check, "path string, missing string")
 
 
 def read_declared(spark: SparkSession, path: str, declared: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` under the declared schema, exactly the declared columns in order.
+    """Read ``path``: the declared columns in order, then the columns that its folders are named by.
 
-    The stored schema is checked against the declared one from the file
-    footers before the first read of a file set in a session; a later read of
-    the same files reuses that check. The returned DataFrame is lazy and
-    prunes the scan to the columns a query uses.
+    Fails if the table lacks a declared column or stores it as another type. A
+    table made of several files fails if any of them lacks a column, which
+    would otherwise read as NULL. The returned DataFrame is lazy and prunes the
+    scan to the columns a query uses.
     """
-    df = spark.read.schema(declared).format(fmt).load(path)
-    key = (spark.sparkContext.applicationId, path, tuple(sorted(df.inputFiles())))
-    if key not in _CHECKED:
-        check_schema(spark.read.format(fmt).load(path).schema, declared, path)
-        _CHECKED.add(key)
-    return df
+    df = spark.read.format(fmt).load(path)
+    check_schema(df.schema, declared, path)
+    if fmt == "parquet" and is_folder(spark, path):
+        lacking = files_lacking_columns(spark, path, declared).first()
+        if lacking:
+            raise SchemaMismatch(f"{lacking.path}: missing column {lacking.missing}")
+    return df.select(*declared.names, *[c for c in FOLDER_COLUMNS if c in df.columns])
 
 
 def scan_calls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The call log: date_api_call, commerce_id, ask_status, is_related, as stored."""
-    return read_declared(spark, path, schemas.CALLS, fmt)
+    return read_declared(spark, path, schemas.CALLS, fmt).select(*schemas.CALLS.names)
 
 
 def scan_merchants(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -157,8 +157,9 @@ def test_policies(spark):
 
 def test_scale_shapes_of_ranking_and_outbox(spark, sf01):
     from callmeter.plans.reports import top_merchants_by_revenue
-    from callmeter.plans.statements import statement_outbox
+    from callmeter.plans.invoices import monthly_invoices
+    from callmeter.plans.statements import outbox
     top = top_merchants_by_revenue(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in top
-    box = statement_outbox(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    box = outbox(monthly_invoices(spark, sf01))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in box.split("Aggregate")[0]

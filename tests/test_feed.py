@@ -76,3 +76,14 @@ def test_rebill_merge_is_idempotent(spark, sf01, scratch_dir):
     table_rows = {(r.billing_month, r.commerce_name, r.commerce_nit, r.commerce_email): r for r in second}
     for k, r in final.items():
         assert table_rows[k].successful_requests == r.successful_requests
+
+
+def test_jobs_store_what_they_return(spark, sf001, scratch_dir):
+    for _ in range(2):  # a second run changes nothing
+        calls = feed_jobs.call_feed_ingest(spark, sf001, scratch_dir)
+        assert spark.read.parquet(f"{scratch_dir}/calls").count() == calls.count() > 0
+        assert spark.read.parquet(f"{scratch_dir}/quarantine").where("reject_reason is null").isEmpty()
+        changes = feed_jobs.invoice_rebill_merge(spark, sf001, f"{scratch_dir}/invoices")
+        stored = spark.read.parquet(f"{scratch_dir}/invoices").select(*INVOICE_COLUMNS)
+        assert changes.select(*INVOICE_COLUMNS).subtract(stored).isEmpty()
+        assert stored.count() == stored.distinct().count() >= changes.count() > 0

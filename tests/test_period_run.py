@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from callmeter.plans.invoices import MONTHLY_INVOICES_SQL
-from callmeter.plans.period_run import billing_period_run, output_paths
+from callmeter.plans.period_run import billing_period_run, close_period, output_paths
 from callmeter.config import DEFAULT_PERIOD
+from callmeter.sources.tables import BillingTables
 from tests.oracle import assert_same_rows
 
 
@@ -48,3 +49,23 @@ def test_other_months_untouched(spark, sf01, scratch_dir):
     after = sorted(spark.read.parquet(output_paths(out, june)["invoices"])
                    .where("billing_month = DATE'2024-06-01'").collect(), key=repr)
     assert before == after and before
+
+
+def test_months_without_lines_are_emptied(spark, sf001, scratch_dir):
+    tables = BillingTables(spark, sf001)
+    full = close_period(spark, tables, scratch_dir).count()
+    # The log is corrected: all calls of August are withdrawn.
+    tables.calls = tables.calls.where("date_api_call < '2024-08-01'")
+    july = close_period(spark, tables, scratch_dir)
+    assert 0 < july.count() < full
+    assert [r.billing_month.month for r in july.select("billing_month").distinct().collect()] == [7]
+    tables.calls = tables.calls.where("false")
+    assert close_period(spark, tables, scratch_dir).count() == 0
+    assert spark.read.parquet(output_paths(scratch_dir, DEFAULT_PERIOD)["outbox"]).count() == 0
+
+
+def test_every_message_names_an_existing_workbook(spark, odd_dir, scratch_dir):
+    close_period(spark, BillingTables(spark, odd_dir), scratch_dir)
+    box = spark.read.parquet(output_paths(scratch_dir, DEFAULT_PERIOD)["outbox"]).collect()
+    assert box and all(os.path.isfile(r.attachment_path) for r in box)
+    assert len({r.attachment_path for r in box}) == len(box)

@@ -9,7 +9,8 @@ import pytest
 
 from callmeter import schemas
 from callmeter.plans.feed import CALL_FEED_INGEST_SQL, load_feed
-from callmeter.sources.tables import SchemaMismatch, read_declared
+from callmeter.sinks.tables import write_call_log
+from callmeter.sources.tables import SchemaMismatch, read_declared, scan_calls
 from tests.oracle import assert_same_rows
 
 
@@ -84,3 +85,18 @@ def test_feed_redelivered_on_a_later_day_loads_once(spark, scratch_dir):
     assert sorted(r.line_no for r in loaded) == [2, 3]
     assert {r.received_at for r in loaded} == {first}
     assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [4]
+
+
+def test_one_file_without_a_column_fails(spark, sf001, scratch_dir):
+    path = f"{scratch_dir}/api_calls.parquet"
+    calls = spark.read.parquet(f"{sf001}/api_calls.parquet")
+    calls.limit(500).write.parquet(path)
+    assert scan_calls(spark, path).count() == 500
+    calls.limit(10).drop("ask_status").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="ask_status"):
+        scan_calls(spark, path)
+
+
+def test_dated_call_log_has_the_declared_columns(spark, sf001, scratch_dir):
+    write_call_log(scan_calls(spark, f"{sf001}/api_calls.parquet"), f"{scratch_dir}/log")
+    assert scan_calls(spark, f"{scratch_dir}/log").columns == ["date_api_call", "commerce_id", "ask_status", "is_related"]

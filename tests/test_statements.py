@@ -208,3 +208,12 @@ def test_export_replaces_the_whole_period(spark, sf001, odd_dir, scratch_dir):
     statement_export(spark, odd_dir, scratch_dir).count()
     again = statement_export(spark, sf001, scratch_dir).count()
     assert again == statement_export(spark, sf001, scratch_dir + "/alone").count()
+
+
+def test_jobs_store_what_they_return(spark, sf001, scratch_dir):
+    for _ in range(2):  # a second run changes nothing
+        messages = statements.statement_outbox(spark, sf001, f"{scratch_dir}/outbox")
+        books = statements.statement_workbooks(spark, sf001, f"{scratch_dir}/books")
+        assert spark.read.parquet(f"{scratch_dir}/outbox").count() == messages.count() > 0
+        files = os.listdir(f"{scratch_dir}/books/period={DEFAULT_PERIOD.label()}")
+        assert len([f for f in files if f.endswith(".xlsx")]) == books.count()
