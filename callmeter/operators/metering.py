@@ -77,8 +77,12 @@ def identity_usage(per_id: DataFrame, merchants: DataFrame, status: str = ACTIVE
     ``per_id`` has one row per (commerce_id, billing_month) with
     ``successful_requests`` and ``unsuccessful_requests``.
     """
-    active = filter_active(merchants, status).select("commerce_id", *IDENTITY)
-    return (per_id.join(active, on="commerce_id", how="inner")
+    return pool_identities(per_id, filter_active(merchants, status))
+
+
+def pool_identities(per_id: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Pool per-id monthly counts into the identities of ``merchants``, whatever their status."""
+    return (per_id.join(merchants.select("commerce_id", *IDENTITY), on="commerce_id", how="inner")
             .groupBy(*IDENTITY, "billing_month")
             .agg(F.sum("successful_requests").cast("bigint").alias("successful_requests"),
                  F.sum("unsuccessful_requests").cast("bigint").alias("unsuccessful_requests")))

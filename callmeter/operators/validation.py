@@ -136,6 +136,13 @@ def billing_violations(merchants: DataFrame, contracts: DataFrame, price_tiers:
     return repeated_ids.unionByName(repeated_contracts).unionByName(tiers).unionByName(bands)
 
 
+def assert_no_overlap(price_tiers: DataFrame) -> None:
+    """Raise :class:`BillingInputError` when two tiers of a plan hold the same count."""
+    plans = [r.plan_id for r in first_overlaps(price_tiers, "plan_id", "min_units", "max_units").limit(10).collect()]
+    if plans:
+        raise BillingInputError(f"tiers overlap in plans {', '.join(map(str, plans))}")
+
+
 def assert_billable(merchants: DataFrame, contracts: DataFrame, price_tiers: DataFrame,
                     discount_bands: DataFrame, show: int = 10) -> None:
     """Raise :class:`BillingInputError` when merchants or tariff would bill wrongly.

@@ -125,7 +125,7 @@ def spreadsheet_path_invoices(spark: SparkSession, source_dir: str,
 # (monthly counts per active identity, ``s`` and ``u``); INVOICE_CTES adds
 # ``invoice`` with the invoice columns plus ``tier_min``, ``tier_max`` and
 # ``gross``.
-def usage_ctes(calls: str = "api_calls", suffix: str = "") -> str:
+def usage_ctes(calls: str = "api_calls", suffix: str = "", merchants: str = "merchants") -> str:
     """CTE ``usage<suffix>``: monthly counts per active identity from ``calls``."""
     return f"""
 usage{suffix} AS (
@@ -133,7 +133,7 @@ usage{suffix} AS (
          CAST(date_trunc('month', c.date_api_call) AS DATE) AS billing_month,
          count(*) FILTER (WHERE c.ask_status = 'Successful') AS s,
          count(*) FILTER (WHERE c.ask_status = 'Unsuccessful') AS u
-  FROM {calls} c JOIN merchants m ON c.commerce_id = m.commerce_id
+  FROM {calls} c JOIN {merchants} m ON c.commerce_id = m.commerce_id
   WHERE m.commerce_status = 'Active'
     AND c.date_api_call >= TIMESTAMP '2024-07-01 00:00:00'
     AND c.date_api_call < TIMESTAMP '2024-09-01 00:00:00'
@@ -141,16 +141,17 @@ usage{suffix} AS (
 )"""
 
 
-def invoice_ctes(calls: str = "api_calls", suffix: str = "") -> str:
+def invoice_ctes(calls: str = "api_calls", suffix: str = "", merchants: str = "merchants",
+                 tiers: str = "price_tiers") -> str:
     """CTEs ending in ``invoice<suffix>``: invoice lines priced from ``calls``."""
-    return usage_ctes(calls, suffix) + f""",
+    return usage_ctes(calls, suffix, merchants) + f""",
 planned{suffix} AS (
   SELECT u.*, k.plan_id,
-    (SELECT t.unit_price FROM price_tiers t WHERE t.plan_id = k.plan_id
+    (SELECT t.unit_price FROM {tiers} t WHERE t.plan_id = k.plan_id
        AND u.s >= t.min_units AND (t.max_units IS NULL OR u.s <= t.max_units)) AS unit_price,
-    (SELECT t.min_units FROM price_tiers t WHERE t.plan_id = k.plan_id
+    (SELECT t.min_units FROM {tiers} t WHERE t.plan_id = k.plan_id
        AND u.s >= t.min_units AND (t.max_units IS NULL OR u.s <= t.max_units)) AS tier_min,
-    (SELECT t.max_units FROM price_tiers t WHERE t.plan_id = k.plan_id
+    (SELECT t.max_units FROM {tiers} t WHERE t.plan_id = k.plan_id
        AND u.s >= t.min_units AND (t.max_units IS NULL OR u.s <= t.max_units)) AS tier_max,
     CASE WHEN k.plan_id IS NOT NULL THEN coalesce(
       (SELECT b.rate FROM discount_bands b WHERE b.plan_id = k.plan_id

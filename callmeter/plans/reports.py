@@ -7,7 +7,7 @@ window, so their cost is dominated by the shared invoice computation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,9 +17,9 @@ from callmeter.functions.money import to_cents
 from callmeter.functions.time import billing_month
 from callmeter.operators import layouts, metering
 from callmeter.operators.filters import filter_active, filter_period
-from callmeter.operators.pricing import PRICED
+from callmeter.operators.pricing import PRICED, price_usage
 from callmeter.operators.validation import assert_billable
-from callmeter.plans.invoices import INVOICE_CTES, USAGE_CTES, invoices_of, price_lines
+from callmeter.plans.invoices import INVOICE_CTES, USAGE_CTES, invoices_of
 from callmeter.schemas import IDENTITY
 from callmeter.sources.tables import BillingTables
 
@@ -166,24 +166,26 @@ def billing_control_totals(spark: SparkSession, source_dir: str,
               .agg(F.count(F.lit(1)).alias("n"),
                    metering.count_where(metering.is_successful()).alias("successful_requests"),
                    metering.count_where(metering.is_unsuccessful()).alias("unsuccessful_requests")))
-    read = per_id.groupBy("billing_month").agg(F.sum("n").cast("bigint").alias("calls_in_period"))
-    active_ids = filter_active(t.merchants).select("commerce_id")
-    of_active = (per_id.join(active_ids, on="commerce_id", how="left_semi")
-                 .groupBy("billing_month").agg(F.sum("n").cast("bigint").alias("calls_of_active")))
-    usage = metering.identity_usage(per_id.where(F.col("commerce_id").isNotNull()), t.merchants)
-    lines = price_lines(usage, t.contracts, t.price_tiers, t.discount_bands)
-    billed = lines.groupBy("billing_month").agg(
-        F.sum("successful_requests").cast("bigint").alias("successful_requests"),
-        F.sum("unsuccessful_requests").cast("bigint").alias("unsuccessful_requests"),
-        F.count(F.lit(1)).alias("invoice_lines"),
-        F.count_if(F.col("pricing_status") == PRICED).cast("bigint").alias("priced_lines"),
-        F.sum("commission_amount").cast(schemas.MONEY_SUM).alias("commission_amount"),
-        F.sum("vat_amount").cast(schemas.MONEY_SUM).alias("vat_amount"),
-        F.sum("total_amount").cast(schemas.MONEY_SUM).alias("total_amount"))
+    counts = ["n", "successful_requests", "unsuccessful_requests"]
+    active = filter_active(t.merchants).select("commerce_id", *IDENTITY, F.lit(True).alias("billed"))
+    # Calls of unknown and inactive merchants pool into one row per month without an identity.
+    usage = (per_id.join(active, "commerce_id", "left").groupBy("billing_month", "billed", *IDENTITY)
+             .agg(*[F.sum(c).cast("bigint").alias(c) for c in counts]))
+    priced = price_usage(usage, t.contracts, t.price_tiers, t.discount_bands)
+
+    def of_billed(column: str) -> Column:
+        return F.sum(F.when(F.col("billed"), F.col(column)))
+
+    totals = priced.groupBy("billing_month").agg(
+        F.sum("n").alias("calls_in_period"), of_billed("n").alias("calls_of_active"),
+        of_billed("successful_requests").alias("successful_requests"),
+        of_billed("unsuccessful_requests").alias("unsuccessful_requests"),
+        F.count_if("billed").alias("invoice_lines"),
+        F.count_if(F.col("billed") & (F.col("pricing_status") == PRICED)).alias("priced_lines"),
+        *[of_billed(c).cast(schemas.MONEY_SUM).alias(c) for c in ("commission_amount", "vat_amount", "total_amount")])
     months = spark.createDataFrame([(m,) for m in period.months()], "billing_month date")
     zero = F.lit(0).cast("bigint")
-    return (months.join(read, "billing_month", "left").join(of_active, "billing_month", "left")
-            .join(billed, "billing_month", "left")
+    return (months.join(totals, "billing_month", "left")
             .select("billing_month",
                     F.coalesce("calls_in_period", zero).alias("calls_in_period"),
                     F.coalesce("calls_of_active", zero).alias("calls_of_active"),

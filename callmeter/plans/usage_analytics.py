@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callmeter.config import ACTIVE_STATUS, DEFAULT_PERIOD, BillingPeriod
@@ -105,8 +105,8 @@ def failure_spike_detection(spark: SparkSession, source_dir: str,
         _period_calls(t, window).withColumn("call_date", F.to_date("date_api_call")),
         ["commerce_id", "call_date"])
     daily = daily.withColumn("n", F.col("successful_requests") + F.col("unsuccessful_requests"))
-    totals = daily.groupBy("commerce_id").agg(F.sum("n").alias("n_all"),
-                                              F.sum("unsuccessful_requests").alias("u_all"))
+    merchant = Window.partitionBy("commerce_id")
+    daily = daily.withColumns({"n_all": F.sum("n").over(merchant), "u_all": F.sum("unsuccessful_requests").over(merchant)})
     n_other = F.col("n_all") - F.col("n")
     u_other = F.col("u_all") - F.col("unsuccessful_requests")
     # Baseline share of the other days, kept off 0 and 1 by half a call.
@@ -114,7 +114,7 @@ def failure_spike_detection(spark: SparkSession, source_dir: str,
     z = (F.col("unsuccessful_requests") - F.col("n") * F.col("baseline_share")) / F.sqrt(
         F.col("n") * F.col("baseline_share") * (1 - F.col("baseline_share")))
     in_days = (F.col("call_date") >= F.lit(period.start)) & (F.col("call_date") < F.lit(period.end))
-    return (daily.where(in_days).join(totals, "commerce_id")
+    return (daily.where(in_days)
             .withColumn("baseline_share", p)
             .withColumn("failure_share", F.when(F.col("n") > 0, F.col("unsuccessful_requests") / F.col("n")))
             .withColumn("z_score", F.when(F.col("n") > 0, z))

@@ -51,6 +51,21 @@ CALL_FEED = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+STATUS_HISTORY = T.StructType([
+    T.StructField("commerce_id", T.StringType()),
+    T.StructField("commerce_status", T.StringType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()),
+])
+
+MAIL_ATTEMPTS = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("commerce_name", T.StringType()),
+    T.StructField("period_start", T.DateType()),
+    T.StructField("attempted_at", T.TimestampNTZType()),
+    T.StructField("outcome", T.StringType()),
+])
+
 # Parsed feed rows: one per accepted (feed_file, line_no).
 INGESTED_CALLS = T.StructType([
     T.StructField("feed_file", T.StringType()),

@@ -111,14 +111,14 @@ def upsert(df: DataFrame, path: str, keys: list[str], partition_by: list[str]) -
     replace_partitions(merged, path, partition_by)
 
 
-def write_call_log(calls: DataFrame, path: str, files_per_date: int = 8) -> None:
-    """Store a call log in ``call_date`` folders, replacing only the dates written.
+def write_call_log(calls: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Store a call log in ``call_date`` folders, replacing the dates written or, on request, all.
 
     Period filters then prune whole folders. Calls without a time go to the
-    NULL folder. Each date is spread over at most ``files_per_date`` tasks by
-    a hash of the row, so a date holding a large share of the calls is still
-    written in parallel and no date ends up as thousands of tiny files.
+    NULL folder. Adaptive execution sizes the writing tasks by their data: a
+    date with very many calls is split over several, and small dates share one.
     """
-    dated = calls.withColumn("call_date", F.to_date("date_api_call"))
-    spread = F.pmod(F.hash(*calls.columns), F.lit(files_per_date))
-    replace_partitions(dated.repartition(F.col("call_date"), spread), path, ["call_date"])
+    dated = calls.withColumn("call_date", F.to_date("date_api_call")).hint("rebalance", F.col("call_date"))
+    (dated.write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+     .partitionBy("call_date").parquet(path))

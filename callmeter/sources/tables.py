@@ -129,3 +129,15 @@ class BillingTables:
     @cached_property
     def call_feed(self) -> DataFrame:
         return self.read("call_feed", schemas.CALL_FEED)
+
+    @cached_property
+    def proposed_tiers(self) -> DataFrame:
+        return self.read("proposed_tiers", schemas.PRICE_TIERS)
+
+    @cached_property
+    def merchant_status_history(self) -> DataFrame:
+        return self.read("merchant_status_history", schemas.STATUS_HISTORY)
+
+    @cached_property
+    def mail_attempts(self) -> DataFrame:
+        return self.read("mail_attempts", schemas.MAIL_ATTEMPTS)

@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("api_calls", "merchants", "contracts", "price_tiers", "discount_bands", "call_feed")
+TABLES = ("api_calls", "merchants", "contracts", "price_tiers", "discount_bands", "call_feed",
+          "proposed_tiers", "merchant_status_history", "mail_attempts")
 
 
 def duck_rows(sql: str, folder: str) -> list[tuple]:
