@@ -48,6 +48,7 @@ class CachedEncoder:
     Pieces repeat far more often than texts: most are found in a cache, and only
     new ones are split by ``pattern``. ``encode`` turns a list of new pre-tokens
     into their ids. A cache is emptied when it holds ``capacity`` entries.
+    ``pattern`` must take a space and the letters after it as one pre-token.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], pattern: str = PRETOKENS,
@@ -58,7 +59,9 @@ class CachedEncoder:
         self.pretokens: dict[str, bytes] = {}
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        split, known = [self.split(p) for p in pieces], self.pretokens
+        # A space and plain letters are one pre-token, so most pieces need no pattern.
+        split = [(p,) if p[1:].isalpha() and p[0] == " " and p.isascii() else self.split(p) for p in pieces]
+        known = self.pretokens
         if len(known) > self.capacity:
             known.clear()
         new = list({p for ps in split for p in ps if p not in known})
