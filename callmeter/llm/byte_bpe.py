@@ -119,9 +119,7 @@ def decode_ids(ids: Column, vocabulary: list[bytes]) -> Column:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            ids = lists.flatten().to_numpy().tolist()
-            ends = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).cumsum().tolist()
-            yield pa.array([b"".join(map(vocabulary.__getitem__, ids[start:end]))
-                            for start, end in zip([0, *ends], ends)], type=pa.binary())
+            yield pa.array([b"".join(map(vocabulary.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else b""
+                            for x in lists], type=pa.binary())
 
     return decode(ids)
