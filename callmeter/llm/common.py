@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -39,12 +40,16 @@ def int_lists(lists: list[bytes]) -> pa.Array:
 PRETOKENS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
              r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: Splits at spaces that don't follow other white space.
+_CUTS = re.compile(r" (?<!\s )").split
+
 
 class CachedEncoder:
     """Encodes texts to packed little-endian 32-bit ids, each distinct pre-token once.
 
     No pre-token runs from a visible character into a following space, so a text
-    can be cut before each single space and the pieces encoded on their own.
+    can be cut before each space that follows one and the pieces encoded on their
+    own. A run of white space is never cut: it can be one token.
     Pieces repeat far more often than texts: most are found in a cache, and only
     new ones are split by ``pattern``. ``encode`` turns a list of new pre-tokens
     into their ids. A cache is emptied when it holds ``capacity`` entries.
@@ -71,15 +76,7 @@ class CachedEncoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        first, *rest = text.split(" ")
-        if "" in rest:  # a run of spaces stays together with the text on both sides
-            joined = [first]
-            for before, part in zip([first, *rest], rest):
-                if part and before:
-                    joined.append(part)
-                else:
-                    joined[-1] += " " + part
-            first, *rest = joined
+        first, *rest = _CUTS(text)
         cache = self.pieces
         missing = [p for p in set(rest) if p not in cache]
         if missing:

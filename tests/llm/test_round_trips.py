@@ -50,6 +50,17 @@ def test_token_files(spark):
     assert token_files.write_token_files(tokens.limit(0), folder + "-empty").count() == 0
 
 
+def test_runs_of_mixed_white_space_are_tokenized_whole(spark):
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    texts = ["Name: \u00a0 \u00a0 Smith", "\u00a0 \u00a0 \u00a0 x", " a  b \n \n c\t d\u2003 e ",
+             "end \u00a0 \u00a0 ", "a\x1c b \x1f c\x85 d"]
+    library = Tokenizer.from_str(definition)
+    tokens = documents(spark, texts).select("doc_id", token_files.tokenize(F.col("text"), definition).alias("ids"))
+    for row in tokens.collect():
+        assert row.ids == library.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([0, *[2 ** min(k, 40) for k in range(60)]])
     lengths = token_files.code_lengths(counts, 9)
