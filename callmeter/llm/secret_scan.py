@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import compress, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ KINDS = ("assign", "access", "hex", "novel")
 
 _SENSITIVE = re.compile(r"(?ai)passw|secret|token|api_?key|credential|private|auth|bearer|signature")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+_JOINT = re.compile(r"""["'\\]*(?:[\r\n]+[\x20\t]*)?["'\\]*""")  # between the lines of one string
 _IDENTIFIER = re.compile(r"(?a)[A-Za-z_]{4,}")
 _REACH = 60  # characters between a sensitive word and a candidate
 _AROUND = 200  # characters of surrounding text on either side
@@ -42,15 +44,26 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str) -> Iterator[tuple[int, str, str]]:
-    """(start, value, surrounding text) of mixed strings shortly after a sensitive word."""
-    seen = -1
-    for word in _SENSITIVE.finditer(text):
-        for m in _CANDIDATE.finditer(text, max(word.end(), seen), min(len(text), word.end() + _REACH + 4096)):
-            if m.start() > word.end() + _REACH:
-                break
-            seen = m.end()
-            around = text[max(0, m.start() - _AROUND):m.start()] + " " + text[m.end():m.end() + _AROUND]
-            yield m.start(), m[0], around.replace(m[0], " ")
+    """(start, value, surrounding text) of mixed strings near a sensitive word, on either side of it.
+
+    A string that only line breaks or quotes part from one near such a word
+    belongs to it, so that a key of many lines is found to its end.
+    """
+    words = [m.span() for m in _SENSITIVE.finditer(text)]
+    found = list(_CANDIDATE.finditer(text)) if words else []
+    near, word = [], 0
+    for m in found:
+        while word < len(words) and words[word][1] < m.start() - _REACH:
+            word += 1
+        near.append(word < len(words) and words[word][0] <= m.end() + _REACH)
+    joined = [_JOINT.fullmatch(text, a.end(), b.start()) is not None for a, b in pairwise(found)]
+    for k, together in enumerate(joined):
+        near[k + 1] |= near[k] and together
+    for k in reversed(range(len(joined))):
+        near[k] |= near[k + 1] and joined[k]
+    for m in compress(found, near):
+        around = text[max(0, m.start() - _AROUND):m.start()] + " " + text[m.end():m.end() + _AROUND]
+        yield m.start(), m[0], around.replace(m[0], " ")
 
 
 def _scan():
