@@ -4,11 +4,12 @@ Known shapes are found by pattern. Besides them, every long string of letters
 and digits near a word such as "password" is compressed with zstandard, primed
 with the text around it and with the identifiers that stand near such words in
 many documents. Names and placeholders are then nearly free; a string that still
-costs about as many bytes as it has characters is reported.
+costs about as much as a random one over the same alphabet is reported.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import compress, pairwise
@@ -29,6 +30,9 @@ _SENSITIVE = re.compile(r"(?ai)passw|secret|token|api_?key|credential|private|au
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 _JOINT = re.compile(r"""["'\\]*(?:[\r\n]+[\x20\t]*)?["'\\]*""")  # between the lines of one string
 _IDENTIFIER = re.compile(r"(?a)[A-Za-z_]{4,}")
+#: Digits and letters, with those of hexadecimal numbers apart.
+_ALPHABETS = [frozenset(x) for x in ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")]
+_ALPHANUMERIC = frozenset().union(*_ALPHABETS)
 _REACH = 60  # characters between a sensitive word and a candidate
 _AROUND = 200  # characters of surrounding text on either side
 
@@ -66,6 +70,12 @@ def candidates(text: str) -> Iterator[tuple[int, str, str]]:
         yield m.start(), m[0], around.replace(m[0], " ")
 
 
+def random_cost(value: str) -> float:
+    """Bytes that a random string of the same length and kinds of characters needs."""
+    kinds = sum(len(kind) for kind in _ALPHABETS if not kind.isdisjoint(value))
+    return len(value) * math.log2(kinds + len(set(value) - _ALPHANUMERIC)) / 8
+
+
 def _scan():
     @F.arrow_udf("struct<spans:array<struct<kind:string,start:bigint,end:bigint>>,"
                  "near:array<struct<start:bigint,value:string,around:string>>>")
@@ -104,7 +114,7 @@ def _judge(dictionary: str, least_share: float):
 
         for contexts in batches:
             yield pa.array([[{"kind": "novel", "start": c["start"], "end": c["start"] + len(c["value"])}
-                             for c in row or () if cost(c["value"], c["around"]) >= least_share * len(c["value"])]
+                             for c in row or () if cost(c["value"], c["around"]) >= least_share * random_cost(c["value"])]
                             for row in contexts.to_pylist()], type=_SPANS)
 
     return judge.asNondeterministic()
@@ -116,7 +126,7 @@ def find_secrets(documents: DataFrame, least_share: float = 0.8, min_documents:
 
     Positions are code points, ``end`` exclusive, in order of start and then of
     ``KINDS``. Kinds may overlap. A ``novel`` string costs at least
-    ``least_share`` bytes per character. The dictionary holds the
+    ``least_share`` of what a random one would. The dictionary holds the
     ``identifiers`` words found near sensitive words in most documents, each in
     ``min_documents`` at least. Null and empty texts have no spans.
     """
