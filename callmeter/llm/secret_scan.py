@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress, pairwise
 
 import pyarrow as pa
@@ -29,10 +29,13 @@ KINDS = ("assign", "access", "hex", "novel")
 _SENSITIVE = re.compile(r"(?ai)passw|secret|token|api_?key|credential|private|auth|bearer|signature")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 _JOINT = re.compile(r"""["'\\]*(?:[\r\n]+[\x20\t]*)?["'\\]*""")  # between the lines of one string
-_IDENTIFIER = re.compile(r"(?a)[A-Za-z_]{4,}")
+_IDENTIFIER = re.compile(r"[A-Za-z_]{4,}")
+_WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
 #: Digits and letters, with those of hexadecimal numbers apart.
 _ALPHABETS = [frozenset(x) for x in ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")]
 _ALPHANUMERIC = frozenset().union(*_ALPHABETS)
+_ALPHANUMERIC_ONLY = re.compile(r"[^A-Za-z0-9]+").sub
+_SHORTEST = 8  # letters and digits that a secret has besides known names
 _REACH = 60  # characters between a sensitive word and a candidate
 _AROUND = 200  # characters of surrounding text on either side
 
@@ -91,55 +94,75 @@ def _scan():
     return scan.asNondeterministic()
 
 
-def _identifiers():
+def names(text: str) -> set[str]:
+    """Identifiers in ``text`` and the words they are made of, of 4 letters or more."""
+    return {*_IDENTIFIER.findall(text), *_WORD.findall(text)}
+
+
+def unnamed(value: str, known: Iterable[str]) -> str:
+    """``value`` without the ``known`` names in it."""
+    for name in sorted(known, key=len, reverse=True):
+        value = value.replace(name, " ")
+    return value
+
+
+def _names(field: str):
     @F.arrow_udf("array<string>")
-    def identifiers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for contexts in batches:
-            yield pa.array([sorted({w for c in row or () for w in _IDENTIFIER.findall(c["around"])})
-                            for row in contexts.to_pylist()], type=pa.list_(pa.string()))
+            yield pa.array([sorted(set().union(*[names(c[field]) for c in row or ()])) for row in contexts.to_pylist()],
+                           type=pa.list_(pa.string()))
 
-    return identifiers
+    return found
 
 
-def _judge(dictionary: str, least_share: float):
+def _judge(least_share: float):
     @F.arrow_udf("array<struct<kind:string,start:bigint,end:bigint>>")
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         import zstandard
 
-        def cost(value: str, around: str) -> int:
-            primed = zstandard.ZstdCompressionDict((dictionary + around).encode(),
+        def cost(value: str, around: str, known: list[str]) -> int:
+            # Zstandard finds what stands last in a dictionary most cheaply.
+            inside = " ".join([w for w in known if w in value])
+            primed = zstandard.ZstdCompressionDict(f"{around} {inside} ".encode(),
                                                    dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             packer = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False)
             return len(packer.compress(value.encode())) - len(packer.compress(b""))
 
-        for contexts in batches:
+        def is_novel(c: dict, known: list[str]) -> bool:
+            if len(_ALPHANUMERIC_ONLY("", unnamed(c["value"], known))) < _SHORTEST:
+                return False
+            return cost(c["value"], c["around"], known) >= least_share * random_cost(c["value"])
+
+        for contexts, known in batches:
             yield pa.array([[{"kind": "novel", "start": c["start"], "end": c["start"] + len(c["value"])}
-                             for c in row or () if cost(c["value"], c["around"]) >= least_share * random_cost(c["value"])]
-                            for row in contexts.to_pylist()], type=_SPANS)
+                             for c in row if is_novel(c, words or [])]
+                            for row, words in zip(contexts.to_pylist(), known.to_pylist())], type=_SPANS)
 
     return judge.asNondeterministic()
 
 
-def find_secrets(documents: DataFrame, least_share: float = 0.8, min_documents: int = 5,
-                 identifiers: int = 2000) -> DataFrame:
+def find_secrets(documents: DataFrame, least_share: float = 0.8, min_documents: int = 5) -> DataFrame:
     """(doc_id, spans) for each row of ``documents`` (doc_id, text); spans are (kind, start, end).
 
     Positions are code points, ``end`` exclusive, in order of start and then of
     ``KINDS``. Kinds may overlap. A ``novel`` string costs at least
-    ``least_share`` of what a random one would. The dictionary holds the
-    ``identifiers`` words found near sensitive words in most documents, each in
-    ``min_documents`` at least. Null and empty texts have no spans.
+    ``least_share`` of what a random one would. Names found near sensitive words
+    in ``min_documents`` documents or more are known. Null and empty texts have
+    no spans.
     """
-    scanned = saved(documents.select("doc_id", _scan()("text").alias("s")).select("doc_id", "s.*"), "secret-scan")
-    words = (scanned.where(F.size("near") > 0).select(F.explode(_identifiers()("near")).alias("word"))
-             .groupBy("word").count().where(F.col("count") >= min_documents)
-             .orderBy(F.desc("count"), "word").limit(identifiers).collect())
-    # Zstandard finds what stands last in a dictionary most cheaply.
-    dictionary = " ".join(row["word"] for row in reversed(words)) + " "
-    spans = F.concat("spans", F.when(F.size("near") > 0, _judge(dictionary, least_share)("near"))
-                     .otherwise(F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")))
+    scanned = saved(documents.select("doc_id", F.monotonically_increasing_id().alias("row"), _scan()("text").alias("s"))
+                    .select("doc_id", "row", "s.*"), "secret-scan")
+    near = scanned.where(F.size("near") > 0)
+    known = (near.select(F.explode(_names("around")("near")).alias("name"))
+             .groupBy("name").count().where(F.col("count") >= min_documents).select("name"))
+    inside = (near.select("row", F.explode(_names("value")("near")).alias("name")).join(known, "name")
+              .groupBy("row").agg(F.sort_array(F.collect_list("name")).alias("known")))
+    judged = near.join(inside, "row", "left").select("doc_id", F.concat("spans", _judge(least_share)("near", "known"))
+                                                     .alias("spans"))
+    found = scanned.where(F.size("near") == 0).select("doc_id", "spans").union(judged)
     rank = F.create_map(*[x for k, kind in enumerate(KINDS) for x in (F.lit(kind), F.lit(k))])
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), rank[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    return scanned.select("doc_id", F.transform(ordered, lambda s: F.struct(
+    return found.select("doc_id", F.transform(ordered, lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
