@@ -1,17 +1,19 @@
 """Secrets in texts: known shapes, and strings that are new to their surroundings.
 
-Known shapes are found by pattern. Besides them, every long string of letters
-and digits near a word such as "password" is compressed with zstandard, primed
+Known shapes are found by pattern. Besides them, every string of letters or
+digits near a word such as "password" is compressed with zstandard, primed
 with the text around it and with the identifiers that stand near such words in
 many documents. Names and placeholders are then nearly free; a string that still
-costs about as much as a random one over the same alphabet is reported.
+costs about as much as a random one over the same alphabet is reported. Rare words
+are told from keys by their pairs of letters, which are those of the texts around.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from itertools import compress, pairwise
 
 import pyarrow as pa
@@ -27,15 +29,18 @@ HEXADECIMAL = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "novel")
 
 _SENSITIVE = re.compile(r"(?ai)passw|secret|token|api_?key|credential|private|auth|bearer|signature")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}={0,2}")
 _JOINT = re.compile(r"""["'\\]*(?:[\r\n]+[\x20\t]*)?["'\\]*""")  # between the lines of one string
 _IDENTIFIER = re.compile(r"[A-Za-z_]{4,}")
+_LETTERS = re.compile(r"[A-Za-z]{4,}")
 _WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
 #: Digits and letters, with those of hexadecimal numbers apart.
 _ALPHABETS = [frozenset(x) for x in ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")]
 _ALPHANUMERIC = frozenset().union(*_ALPHABETS)
-_ALPHANUMERIC_ONLY = re.compile(r"[^A-Za-z0-9]+").sub
+_SYMBOLS = re.compile(r"[^A-Za-z0-9]+")
 _SHORTEST = 8  # letters and digits that a secret has besides known names
+#: Dates, repeated characters and counted digits, as in placeholders.
+_PLAIN = re.compile(r"(?:19|20)[0-9]{2}[-/_]?[01][0-9][-/_]?[0-3][0-9]|(.)\1{3,}|0?12345?6?7?8?9?0?")
 _REACH = 60  # characters between a sensitive word and a candidate
 _AROUND = 200  # characters of surrounding text on either side
 
@@ -51,7 +56,7 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str) -> Iterator[tuple[int, str, str]]:
-    """(start, value, surrounding text) of mixed strings near a sensitive word, on either side of it.
+    """(start, value, surrounding text) of strings near a sensitive word, on either side of it.
 
     A string that only line breaks or quotes part from one near such a word
     belongs to it, so that a key of many lines is found to its end.
@@ -86,8 +91,11 @@ def _scan():
         for texts in batches:
             spans, near = [], []
             for text in texts.to_pylist():
-                spans.append([{"kind": k, "start": a, "end": b} for k, a, b in known_spans(text or "")])
-                near.append([{"start": a, "value": v, "around": c} for a, v, c in candidates(text or "")])
+                known = known_spans(text or "")
+                spans.append([{"kind": k, "start": a, "end": b} for k, a, b in known])
+                # A short string inside a known shape is reported as that alone.
+                near.append([{"start": a, "value": v, "around": c} for a, v, c in candidates(text or "") if len(v) >= 16
+                             or not any(start <= a and a + len(v) <= end for _, start, end in known)])
             yield pa.StructArray.from_arrays([pa.array(spans, type=_SPANS), pa.array(near, type=_CONTEXTS)],
                                              names=["spans", "near"])
 
@@ -99,11 +107,43 @@ def names(text: str) -> set[str]:
     return {*_IDENTIFIER.findall(text), *_WORD.findall(text)}
 
 
-def unnamed(value: str, known: Iterable[str]) -> str:
-    """``value`` without the ``known`` names in it."""
+def count_letter_pairs(near: DataFrame) -> dict[str, int]:
+    """How often each letter follows another, or begins a word, in the texts around candidates."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = Counter()
+        for batch in batches:
+            for row in batch.column(0).to_pylist():
+                for word in _WORD.findall(" ".join([c["around"] for c in row])):
+                    pairs.update(map("".join, pairwise(" " + word.lower())))
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.keys(), pa.string()), pa.array(pairs.values(), pa.int64())],
+                                         ["pair", "n"])
+
+    rows = near.select("near").mapInArrow(counted, "pair string, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return {row["pair"]: row["n"] for row in rows.collect()}  # 27 x 26 at most
+
+
+def word_test(pairs: dict[str, int]) -> Callable[[list[str]], bool]:
+    """Whether strings of letters are likelier to be words, by their ``pairs``, than to be random."""
+    firsts = Counter()
+    for pair, n in pairs.items():
+        firsts[pair[0]] += n
+
+    def are_words(strings: list[str]) -> bool:
+        return sum(math.log(26 * (pairs.get(a + b, 0) + 1) / (firsts[a] + 26))
+                   for x in strings for a, b in pairwise(" " + x.lower())) > 0
+
+    return are_words
+
+
+def unnamed(value: str, known: Iterable[str], are_words: Callable[[list[str]], bool]) -> str:
+    """The letters and digits of ``value`` outside ``known`` names, words and placeholders."""
     for name in sorted(known, key=len, reverse=True):
         value = value.replace(name, " ")
-    return value
+    value = _PLAIN.sub(" ", _SENSITIVE.sub(" ", value))
+    if are_words(_LETTERS.findall(value)):
+        value = _LETTERS.sub(" ", value)
+    return _SYMBOLS.sub("", value)
 
 
 def _names(field: str):
@@ -116,11 +156,13 @@ def _names(field: str):
     return found
 
 
-def _judge(least_share: float):
+def _judge(least_share: float, pairs: dict[str, int]):
     @F.arrow_udf("array<struct<kind:string,start:bigint,end:bigint>>")
     def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         import zstandard
 
+        are_words = word_test(pairs)
+
         def cost(value: str, around: str, known: list[str]) -> int:
             # Zstandard finds what stands last in a dictionary most cheaply.
             inside = " ".join([w for w in known if w in value])
@@ -130,7 +172,7 @@ def _judge(least_share: float):
             return len(packer.compress(value.encode())) - len(packer.compress(b""))
 
         def is_novel(c: dict, known: list[str]) -> bool:
-            if len(_ALPHANUMERIC_ONLY("", unnamed(c["value"], known))) < _SHORTEST:
+            if len(unnamed(c["value"], known, are_words)) < _SHORTEST:
                 return False
             return cost(c["value"], c["around"], known) >= least_share * random_cost(c["value"])
 
@@ -158,8 +200,8 @@ def find_secrets(documents: DataFrame, least_share: float = 0.8, min_documents:
              .groupBy("name").count().where(F.col("count") >= min_documents).select("name"))
     inside = (near.select("row", F.explode(_names("value")("near")).alias("name")).join(known, "name")
               .groupBy("row").agg(F.sort_array(F.collect_list("name")).alias("known")))
-    judged = near.join(inside, "row", "left").select("doc_id", F.concat("spans", _judge(least_share)("near", "known"))
-                                                     .alias("spans"))
+    novel = _judge(least_share, count_letter_pairs(near))("near", "known")
+    judged = near.join(inside, "row", "left").select("doc_id", F.concat("spans", novel).alias("spans"))
     found = scanned.where(F.size("near") == 0).select("doc_id", "spans").union(judged)
     rank = F.create_map(*[x for k, kind in enumerate(KINDS) for x in (F.lit(kind), F.lit(k))])
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(
