@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.llm.common import saved
@@ -119,6 +119,47 @@ def binomial_tail(k: Column, n: Column, risk: float) -> Column:
     return F.exp(F.aggregate(steps, start, add, lambda acc: acc["total"]))
 
 
+def running_counts(rows: DataFrame) -> DataFrame:
+    """(stratum, measure, value, n, upto, part) for each distinct value of the measures in ``rows``.
+
+    ``n`` rows of the stratum have a value, ``upto`` of them one at or below
+    ``value``. Values are summed by ranges (``part``), so that a large stratum
+    is spread over many tasks.
+    """
+    values = (rows.unpivot("stratum", list(MEASURES), "measure", "value").where("value is not null")
+              .groupBy("stratum", "measure", "value").count())
+    ranged = saved(values.repartitionByRange("stratum", "measure", "value")
+                   .withColumn("part", F.spark_partition_id()), "measure-values")
+    group = Window.partitionBy("stratum", "measure")
+    parts = (ranged.groupBy("stratum", "measure", "part").agg(F.sum("count").alias("rows"))
+             .select("stratum", "measure", "part", F.sum("rows").over(group).alias("n"),
+                     (F.sum("rows").over(group.orderBy("part")) - F.col("rows")).alias("before")))
+    within = Window.partitionBy("stratum", "measure", "part").orderBy("value")
+    return (ranged.withColumn("within", F.sum("count").over(within)).join(parts, ["stratum", "measure", "part"])
+            .select("stratum", "measure", "value", "n", (F.col("before") + F.col("within")).alias("upto"), "part"))
+
+
+def propose_cutoffs(rows: DataFrame) -> DataFrame:
+    """Per stratum, the exact percentiles ``CANDIDATES`` of each measure as an array ``<measure>_at``."""
+
+    def at(share: float) -> Column:
+        place = F.lit(share) * (F.col("n") - 1)
+        low, high = (F.min(F.when(F.col("upto") > side(place), F.col("value"))) for side in (F.floor, F.ceil))
+        return F.struct(low.alias("low"), high.alias("high"))
+
+    def between(x: Column, share: float) -> Column:
+        place = F.lit(share) * (F.col("n") - 1)
+        return F.when(x["low"] == x["high"], x["low"]).otherwise(
+            (F.ceil(place) - place) * x["low"] + (place - F.floor(place)) * x["high"])
+
+    found = running_counts(rows).groupBy("stratum", "measure", "n").agg(
+        *[at(share).alias(f"at_{i}") for i, share in enumerate(CANDIDATES)])
+    cutoffs = found.select("stratum", "measure", F.array(
+        *[between(F.col(f"at_{i}"), share) for i, share in enumerate(CANDIDATES)]).alias("at"))
+    return cutoffs.groupBy("stratum").agg(
+        *[F.first(F.when(F.col("measure") == m, F.col("at")), ignorenulls=True).alias(f"{m}_at") for m in MEASURES])
+
+
 def select_cutoffs(good: DataFrame, risk: float = 0.05, error: float = 0.05) -> DataFrame:
     """One row per ``stratum`` of ``good`` with a cutoff per measure; null where none is safe.
 
@@ -129,8 +170,7 @@ def select_cutoffs(good: DataFrame, risk: float = 0.05, error: float = 0.05) ->
     """
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     share = risk / len(MEASURES)
-    proposals = good.where(half == 0).groupBy("stratum").agg(
-        *[F.percentile(m, F.array(*map(F.lit, CANDIDATES))).alias(f"{m}_at") for m in MEASURES])
+    proposals = propose_cutoffs(good.where(half == 0))
     held = good.where(half == 1).join(proposals, "stratum")
     rejected = saved(held.groupBy("stratum").agg(F.count("*").alias("n"), *[
         F.sum((F.col(m) > F.col(f"{m}_at")[i]).cast("bigint")).alias(f"{m}_{i}")
