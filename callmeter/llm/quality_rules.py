@@ -171,7 +171,7 @@ def select_cutoffs(good: DataFrame, risk: float = 0.05, error: float = 0.05) ->
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     share = risk / len(MEASURES)
     proposals = propose_cutoffs(good.where(half == 0))
-    held = good.where(half == 1).join(proposals, "stratum")
+    held = good.where(half == 1).join(F.broadcast(proposals), "stratum")  # one row per stratum
     rejected = saved(held.groupBy("stratum").agg(F.count("*").alias("n"), *[
         F.sum((F.col(m) > F.col(f"{m}_at")[i]).cast("bigint")).alias(f"{m}_{i}")
         for m in MEASURES for i in range(len(CANDIDATES))], *[F.first(f"{m}_at").alias(f"{m}_at") for m in MEASURES]),
