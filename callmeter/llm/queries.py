@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmeter.llm import (byte_bpe, chat_tree, decontamination, line_dedup, near_duplicates, quality_rules,
-                           secret_scan, token_files, toxicity, warc)
+from callmeter.llm import (alignment, byte_bpe, chat_tree, decontamination, html_text, line_dedup, manifest,
+                           near_duplicates, quality_rules, secret_scan, token_files, toxicity, warc)
 from callmeter.llm.common import read_table, saved
 from callmeter.session import scratch_location
 
@@ -126,3 +126,32 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(archives).select(
         warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.page_of("refers_to").alias("refers_to"))
+
+
+def verified_documents(documents: DataFrame) -> DataFrame:
+    """Each document's place in the dataset manifest, and whether the copy in ``received`` is intact."""
+    found = manifest.dataset_manifest(documents)
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        manifest.fold(F.col("received_leaf"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def document_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers cut each document into common groups, and how common its links are in the corpus."""
+    with open(_tokenizer_path(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    with open(_tokenizer_path(tokenizer_dir, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = read_table(spark, folder, "documents").select(
+        "doc_id", alignment.align_texts(F.col("text"), tokenizer, model).alias("aligned")).select("doc_id", "aligned.*")
+    stored = saved(aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("bigint").alias("n_links"), "links",
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")), "aligned-documents")
+    return alignment.score_links(stored, alignment.linked_ids(stored))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return (read_table(spark, folder, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("bigint")))
