@@ -91,16 +91,18 @@ def build_levels(leaves: DataFrame, arity: int = 2) -> list[DataFrame]:
     return levels
 
 
-def prove(levels: list[DataFrame], tops: DataFrame, arity: int = 2) -> DataFrame:
+def prove(levels: list[DataFrame], arity: int = 2, tops: DataFrame | None = None) -> DataFrame:
     """(tree, number, subroot, path) for every leaf, passing paths down from the subtree roots.
 
-    ``tops`` has a row (tree, path) per tree, the path from its root on. Each
-    step of a path is the node's slot in its run and the digests of the others.
+    ``tops`` has a row (tree, path) per tree if its root is a leaf of another tree:
+    the path from there on. Each step of a path is the node's slot in its run and
+    the digests of the others.
     """
     above = None
     for depth, level in reversed(list(enumerate(levels))):
-        found = level.where("size = 1").join(tops, "tree").select(
-            "tree", "number", F.col("digest").alias("subroot"), "path")
+        ends = level.where("size = 1")
+        ends = ends.join(tops, "tree") if tops else ends.withColumn("path", F.expr(f"CAST(array() AS {_EACH_STEP})"))
+        found = ends.select("tree", "number", F.col("digest").alias("subroot"), "path")
         if above is not None:
             parents = above.withColumnRenamed("number", "_parent")
             step = F.array(F.struct((F.col("number") % arity).cast("int").alias("slot"), "siblings"))
@@ -152,8 +154,7 @@ def dataset_manifest(documents: DataFrame, arity: int = 2) -> DataFrame:
         return leaves.selectExpr("doc_id", "digest leaf", "digest subroot", "digest root", f"cast(null as {_EACH_STEP}) path",
                                  "received_leaf")
     root = top[-1].first()["digest"]
-    origin = documents.sparkSession.range(1).selectExpr("'' AS tree", f"CAST(array() AS {_EACH_STEP}) AS path")
-    tops = saved(prove(top, origin, arity).join(ordered.select("number", "of"), "number")
+    tops = saved(prove(top, arity).join(ordered.select("number", "of"), "number")
                  .select(F.col("of").alias("tree"), "path"), "manifest-tops")
-    return leaves.join(prove(levels, tops, arity), ["tree", "number"]).select(
+    return leaves.join(prove(levels, arity, tops), ["tree", "number"]).select(
         "doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(root).alias("root"), "path", "received_leaf")
