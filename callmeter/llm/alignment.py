@@ -30,7 +30,8 @@ from callmeter.llm.token_files import byte_characters
 _SPACE = "▁"  # how sentencepiece writes a space
 _CUTS = re.compile(r" (?<!\s )").split
 _ID_BITS = 32  # a link is one number: the first id above these bits, the second below
-_TEXTS = 500  # texts aligned before their results are handed on
+_TEXTS = 200  # texts aligned before their results are handed on
+_ROWS = 1000  # rows whose links are counted or scored at a time
 
 
 class Alignment(NamedTuple):
@@ -46,13 +47,14 @@ class Alignment(NamedTuple):
 class Aligner:
     """Aligns a byte-level BPE tokenizer (its JSON text) with a sentencepiece model (its bytes)."""
 
-    def __init__(self, tokenizer: str, model: bytes, capacity: int = 100_000):
+    def __init__(self, tokenizer: str, model: bytes, capacity: int = 200_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
         first = Tokenizer.from_str(tokenizer)
         self.characters = byte_characters()
         as_byte = {chr(c): b for b, c in self.characters.items()}
+        self.space = chr(self.characters[ord(" ")])
         special = {t["id"] for t in json.loads(tokenizer).get("added_tokens", [])}
         self.merge = first.model.tokenize
         self.a_bytes = {k: bytes(map(as_byte.__getitem__, t)) for t, k in first.get_vocab().items() if k not in special}
@@ -70,7 +72,9 @@ class Aligner:
         self.known: dict[str, Alignment | None] = {}  # by the piece without its leading space
 
     def _first_ids(self, piece: str) -> list[int]:
-        pretokens = (piece,) if piece.isascii() and piece[1:].isalpha() else self.split(piece)
+        if piece.isascii() and piece[1:].isalpha():
+            return [t.id for t in self.merge(self.space + piece[1:])]
+        pretokens = self.split(piece)
         return [t.id for p in pretokens for t in self.merge(p.encode().decode("latin-1").translate(self.characters))]
 
     def _align(self, pieces: list[str], b_lists: list[list[int]]) -> Iterator[Alignment | None]:
@@ -112,22 +116,27 @@ class Aligner:
                             links[e:e_next].tobytes())
             a, b, g, e = a_next, b_next, g_next, e_next
 
-    def __call__(self, text: str | None) -> Alignment:
-        """The alignment of a whole text; empty for null and empty texts and for texts that a tokenizer changes."""
-        if not text:
-            return Alignment()
-        # The space before the text is the first piece's own.
-        first, *rest = _CUTS(" " + text)
-        pieces = [first[1:], *rest] if first else rest
-        new = [p for p in set(pieces) if p not in self.known]
+    def __call__(self, texts: list[str | None]) -> list[Alignment]:
+        """The alignment of each whole text; empty for null and empty texts and for texts that a tokenizer changes."""
+        split = [self._pieces(t) if t else [] for t in texts]
+        met = set(chain.from_iterable(split))
+        new = [p for p in met if p not in self.known]
         if len(self.known) + len(new) > self.capacity:
             self.known.clear()
-            new = list(set(pieces))
-        encoded = self.second.encode(new, num_threads=1)
-        encoded = [ids if piece else [self.lone_space] for piece, ids in zip(new, encoded)]
+            new = list(met)
+        encoded = [ids if piece else [self.lone_space] for piece, ids in zip(new, self.second.encode(new, num_threads=1))]
         self.known.update(zip(new, self._align([" " + p for p in new], encoded)))
-        parts = [self.known[p] for p in pieces]
-        if None in parts:
+        return [self._joined([self.known[p] for p in pieces]) for pieces in split]
+
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
+        """The pieces of a space and ``text``, each without its leading space."""
+        first, *rest = _CUTS(" " + text)
+        return [first[1:], *rest] if first else rest
+
+    @staticmethod
+    def _joined(parts: list[Alignment | None]) -> Alignment:
+        if not parts or None in parts:
             return Alignment()
         n_a, n_b, n_groups, groups, links = zip(*parts)
         return Alignment(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links))
@@ -139,24 +148,26 @@ def align_texts(text: Column, tokenizer: str, model: bytes) -> Column:
     ``tokenizer`` is the JSON text of a byte-level BPE tokenizer, ``model`` a
     sentencepiece model; both read a space and the text, without special tokens.
     ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups; ``groups`` lists them
-    as ``a1,a2|b1;a3|b2``; ``links`` holds a number for each pair of overlapping
-    tokens (see :func:`linked_ids`). Null and empty texts, and texts whose bytes a
-    tokenizer changes, have no tokens.
+    as ``a1,a2|b1;a3|b2``. ``links`` holds a number for each pair of ids whose tokens
+    overlap (see :func:`linked_ids`), ``times`` how many such tokens there are. Null
+    and empty texts, and texts whose bytes a tokenizer changes, have no tokens.
     """
     fields = [("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups", pa.string())]
 
-    @F.arrow_udf("struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups:string,links:array<bigint>>")
+    @F.arrow_udf("struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups:string,links:array<bigint>,times:array<int>>")
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of = Aligner(tokenizer, model)
         for texts in batches:
             # A few texts at a time, so that a batch is never held as Python objects.
             for start in range(0, len(texts), _TEXTS) or [0]:
-                found = [of(t.as_py()) for t in texts[start:start + _TEXTS]]
+                found = of(texts[start:start + _TEXTS].to_pylist())
                 columns = [pa.array([getattr(f, name) for f in found], type=kind) for name, kind in fields]
-                ends = np.cumsum([0, *(len(f.links) // 8 for f in found)], dtype=np.int32)
-                links = np.frombuffer(b"".join([f.links for f in found]), dtype="<i8")
-                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(links)))
-                yield pa.StructArray.from_arrays(columns, names=[*(name for name, _ in fields), "links"])
+                counted = [np.unique(np.frombuffer(f.links, dtype="<i8"), return_counts=True) for f in found]
+                ends = pa.array(np.cumsum([0, *(len(links) for links, _ in counted)], dtype=np.int32))
+                columns += [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, kind), *(c[k] for c in counted)],
+                                                                                   dtype=kind, casting="unsafe")))
+                            for k, kind in enumerate((np.int64, np.int32))]
+                yield pa.StructArray.from_arrays(columns, names=[*(name for name, _ in fields), "links", "times"])
 
     return align.asNondeterministic()(text)
 
@@ -171,10 +182,13 @@ def linked_ids(aligned: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links, n = np.unique(batch.column(0).flatten().to_numpy(zero_copy_only=False), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(links, type=pa.int64()), pa.array(n, type=pa.int64())], ["link", "n"])
+            for start in range(0, len(batch), _ROWS):
+                links, times = (batch.column(k)[start:start + _ROWS].flatten().to_numpy() for k in (0, 1))
+                known, at = np.unique(links, return_inverse=True)
+                n = np.bincount(at, weights=times, minlength=len(known)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(n)], ["link", "n"])
 
-    counts = saved(aligned.select("links").mapInArrow(counted, "link bigint, n bigint").groupBy("link").agg(
+    counts = saved(aligned.select("links", "times").mapInArrow(counted, "link bigint, n bigint").groupBy("link").agg(
         F.sum("n").alias("n")).select(
         "link", F.shiftright("link", _ID_BITS).cast("int").alias("a_id"),
         F.col("link").bitwiseAND(F.lit((1 << _ID_BITS) - 1)).cast("int").alias("b_id"), "n"), "linked-ids")
@@ -183,34 +197,38 @@ def linked_ids(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(aligned: DataFrame, counts: DataFrame, most_pairs: int = 4_000_000) -> DataFrame:
-    """Add ``n_best`` and ``count_sum`` to ``aligned``, and drop its ``links``.
+    """Replace ``links`` and ``times`` of ``aligned`` by ``n_links``, ``n_best`` and ``count_sum``.
 
-    ``n_best`` counts a row's links that ``counts`` marks as best, ``count_sum`` adds
-    up their counts. Up to ``most_pairs`` pairs are sent to every task as a sorted
-    table (17 bytes each); more are joined. ``aligned`` should be a stored table.
+    ``n_links`` counts a row's links, ``n_best`` those that ``counts`` marks as best;
+    ``count_sum`` adds up the counts of all. Up to ``most_pairs`` pairs are sent to
+    every task as a sorted table (17 bytes each); more are joined. ``aligned`` should
+    be a stored table.
     """
     if counts.count() > most_pairs:
         return _joined_scores(aligned, counts)
     table = counts.select("link", "n", "is_best").toArrow().sort_by("link")
     known, n, is_best = (table[c].to_numpy() for c in ("link", "n", "is_best"))
 
-    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            at = np.searchsorted(known, lists.flatten().to_numpy(zero_copy_only=False))
-            ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-            sums = [np.diff(np.concatenate([[0], np.cumsum(v[at], dtype=np.int64)])[ends]) for v in (is_best, n)]
-            yield pa.StructArray.from_arrays([pa.array(s, type=pa.int64()) for s in sums], names=["n_best", "count_sum"])
+    @F.arrow_udf("struct<n_links:bigint,n_best:bigint,count_sum:bigint>")
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for links, times in batches:
+            for start in range(0, len(links), _ROWS) or [0]:
+                part, many = links[start:start + _ROWS], times[start:start + _ROWS].flatten().to_numpy().astype(np.int64)
+                at = np.searchsorted(known, part.flatten().to_numpy())
+                ends = np.concatenate([[0], np.cumsum(part.value_lengths().to_numpy())])
+                sums = [np.diff(np.concatenate([[0], np.cumsum(v)])[ends]) for v in (many, many * is_best[at], many * n[at])]
+                yield pa.StructArray.from_arrays([pa.array(s) for s in sums], names=["n_links", "n_best", "count_sum"])
 
-    others = [c for c in aligned.columns if c != "links"]
-    return aligned.select(*others, score("links").alias("_score")).select(*others, "_score.*")
+    others = [c for c in aligned.columns if c not in ("links", "times")]
+    return aligned.select(*others, score("links", "times").alias("_score")).select(*others, "_score.*")
 
 
 def _joined_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """As :func:`score_links`, by a join: rows are numbered, and their links counted before it."""
+    """As :func:`score_links`, by a join of numbered rows."""
     rows = saved(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned-rows")
-    links = rows.select("_row", F.explode("links").alias("link")).groupBy("_row", "link").agg(F.count("*").alias("times"))
+    links = rows.select("_row", F.explode(F.arrays_zip("links", "times")).alias("_link")).select("_row", "_link.*").withColumnRenamed("links", "link")
     sums = links.join(counts, "link").groupBy("_row").agg(
-        F.sum(F.when(F.col("is_best"), F.col("times")).otherwise(0)).alias("n_best"),
+        F.sum("times").alias("n_links"), F.sum(F.when(F.col("is_best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("n")).alias("count_sum"))
-    return rows.drop("links").join(sums, "_row", "left").drop("_row").fillna(0, ["n_best", "count_sum"])
+    return (rows.drop("links", "times").join(sums, "_row", "left").drop("_row")
+            .fillna(0, ["n_links", "n_best", "count_sum"]))

@@ -146,7 +146,7 @@ def document_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | No
     aligned = read_table(spark, folder, "documents").select(
         "doc_id", alignment.align_texts(F.col("text"), tokenizer, model).alias("aligned")).select("doc_id", "aligned.*")
     stored = saved(aligned.select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("bigint").alias("n_links"), "links",
+        "doc_id", "n_a", "n_b", "n_groups", "links", "times",
         F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")), "aligned-documents")
     return alignment.score_links(stored, alignment.linked_ids(stored))
 

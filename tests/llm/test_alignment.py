@@ -73,7 +73,7 @@ def test_alignment(spark, tokenizers):
     for row in aligned.collect():
         groups, links, n_a, n_b = want[row.doc_id]
         assert (row.groups, row.n_a, row.n_b) == (groups, n_a, n_b), TEXTS[row.doc_id]
-        assert sorted((x >> 32, x & 0xFFFFFFFF) for x in row.links) == sorted(links)
+        assert {(x >> 32, x & 0xFFFFFFFF): n for x, n in zip(row.links, row.times)} == Counter(links)
         assert row.n_groups == (groups.count(";") + 1 if groups else 0)
     counts = alignment.linked_ids(aligned)
     total = Counter(pair for _, links, *_ in want for pair in links)
@@ -83,8 +83,8 @@ def test_alignment(spark, tokenizers):
     assert {(r.a_id, r.b_id): (r.n, r.is_best) for r in counts.collect()} == {
         p: (n, n == most[p[1]]) for p, n in total.items()}
     for way in (4_000_000, 0):
-        scores = {r.doc_id: (r.n_best, r.count_sum) for r in alignment.score_links(aligned, counts, way).collect()}
-        assert scores == {k: (sum(total[p] == most[p[1]] for p in links), sum(total[p] for p in links))
+        scores = {r.doc_id: (r.n_links, r.n_best, r.count_sum) for r in alignment.score_links(aligned, counts, way).collect()}
+        assert scores == {k: (len(links), sum(total[p] == most[p[1]] for p in links), sum(total[p] for p in links))
                           for k, (_, links, *_) in enumerate(want)}
 
 
