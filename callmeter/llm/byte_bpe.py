@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callmeter.llm.common import PRETOKENS, CachedEncoder, int_lists
+from callmeter.llm.common import PRETOKENS, CachedEncoder
 
 # Each byte is written as the character this far above it, clear of control
 # characters and white space.
@@ -108,7 +108,7 @@ def encode_text(text: Column, vocabulary: list[bytes], pattern: str = PRETOKENS)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(vocabulary, model, pattern)
         for texts in batches:
-            yield int_lists([bpe.encode(t.as_py()) for t in texts])
+            yield from bpe.encode.lists(texts)
 
     return encode.asNondeterministic()(text)
 

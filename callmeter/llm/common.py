@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,8 @@ def int_lists(lists: list[bytes]) -> pa.Array:
 PRETOKENS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
              r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+_TEXTS = 200  # texts encoded at a time
+
 #: Splits at spaces that don't follow other white space.
 _CUTS = re.compile(r" (?<!\s )").split
 
@@ -57,7 +59,7 @@ class CachedEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], pattern: str = PRETOKENS,
-                 capacity: int = 250_000):
+                 capacity: int = 120_000):
         self.encode, self.capacity = encode, capacity
         self.split = regex.compile(pattern).findall
         self.pieces: dict[str, bytes] = {}  # by the piece without its leading space
@@ -73,15 +75,25 @@ class CachedEncoder:
         known.update(zip(new, self.encode(new)))
         return [b"".join([known[p] for p in ps]) for ps in split]
 
+    def of_texts(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; pieces new to all of them are encoded together."""
+        split = [_CUTS(t or "") for t in texts]
+        met, cache = {p for _, *rest in split for p in rest}, self.pieces
+        missing = [p for p in met if p not in cache]
+        if len(cache) + len(missing) > self.capacity:
+            cache.clear()
+            missing = list(met)
+        cache.update(zip(missing, self._encode_pieces([" " + p for p in missing])))
+        firsts = self._encode_pieces([first for first, *_ in split])
+        return [b"".join([start, *map(cache.__getitem__, rest)]) for start, (_, *rest) in zip(firsts, split)]
+
     def __call__(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        first, *rest = _CUTS(text)
-        cache = self.pieces
-        missing = [p for p in set(rest) if p not in cache]
-        if missing:
-            if len(cache) + len(missing) > self.capacity:
-                cache.clear()
-                missing = list(set(rest))
-            cache.update(zip(missing, self._encode_pieces([" " + p for p in missing])))
-        return b"".join([*self._encode_pieces([first]), *map(cache.__getitem__, rest)])
+        return self.of_texts([text])[0]
+
+    def lists(self, texts: pa.Array, end: bytes = b"") -> Iterator[pa.Array]:
+        """Arrays of id lists for ``texts``, each list followed by ``end``.
+
+        Only a few texts' ids are held at a time, however many ``texts`` there are.
+        """
+        for start in range(0, len(texts), _TEXTS) or [0]:
+            yield int_lists([ids + end for ids in self.of_texts(texts[start:start + _TEXTS].to_pylist())])

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callmeter.llm.common import CachedEncoder, int_lists, saved
+from callmeter.llm.common import CachedEncoder, saved
 from callmeter.sinks.files import open_filesystem, qualified_folder
 
 MAGIC = b"HUFTOK01"
@@ -60,8 +60,7 @@ def tokenize(text: Column, tokenizer: str, end_id: int | None = None) -> Column:
             array("i", [t.id for t in merge(p.encode().decode("latin-1").translate(characters))]).tobytes()
             for p in pretokens])
         for texts in batches:
-            parts = [int_lists([encode(t.as_py()) + end for t in texts[k:k + 1000]]) for k in range(0, len(texts), 1000)]
-            yield pa.concat_arrays(parts) if parts else int_lists([])
+            yield from encode.lists(texts, end)
 
     return ids.asNondeterministic()(text)
 

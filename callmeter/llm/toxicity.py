@@ -1,5 +1,9 @@
 """Toxicity categories predicted one after another by a chain of linear models.
 
+The categories are columns of the labels. Where there is only the label ``toxic``,
+kinds of toxicity are found by grouping the toxic training documents, and the
+chain predicts the kinds first.
+
 Texts are turned into the words they hold and the beginnings of those words,
 hashed to numbers. The first model predicts the first category from them; every
 later model also sees the probabilities of the categories before it. While the
@@ -10,6 +14,7 @@ for each fold), so later models learn to use predictions as they will be.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,37 +26,27 @@ from pyspark.sql import functions as F
 from callmeter.llm.common import saved
 
 _BUCKETS = 1 << 20
+_TEXTS = 200  # texts scored at a time
 _PREFIXES = (4, 5, 6, 7)
 
-#: Words that tell apart the categories before the last one; the last one is the label itself.
-CATEGORY_WORDS = {
-    "insult": ["clown", "idiot", "loser", "moron", "stupid"],
-    "contempt": ["disgusting", "pathetic", "scum", "trash", "worthless"],
-}
-
-
 class Features:
     """Hashed features of texts: each distinct word and its beginnings, case kept."""
 
-    def __init__(self, capacity: int = 300_000):
-        self.capacity, self.cache = capacity, {}
+    def __init__(self, capacity: int = 150_000):
+        self.capacity = capacity
+        self.cache: dict[bytes, bytes] = {}  # packed 32-bit numbers, far smaller than lists of them
 
-    def _of_word(self, word: bytes) -> tuple[int, ...]:
+    def _of_word(self, word: bytes) -> bytes:
         letters = word.strip(b".,;:!?\"'()[]*%$#&|")
         parts = {letters, *(letters[:n] + b"*" for n in _PREFIXES if len(letters) > n)} - {b""}
-        return tuple(zlib.crc32(p) % _BUCKETS for p in parts)
+        return array("i", [zlib.crc32(p) % _BUCKETS for p in parts]).tobytes()
 
     def __call__(self, text: bytes | None) -> np.ndarray:
         words, cache = set((text or b"").split()), self.cache
         if len(cache) > self.capacity:
             cache.clear()
-        found: set[int] = set()
-        for word in words:
-            ids = cache.get(word)
-            if ids is None:
-                ids = cache[word] = self._of_word(word)
-            found.update(ids)
-        return np.fromiter(found, dtype=np.int32, count=len(found))
+        cache.update((w, self._of_word(w)) for w in words if w not in cache)
+        return np.unique(np.frombuffer(b"".join(map(cache.__getitem__, words)), dtype=np.int32))
 
 
 @dataclass
@@ -70,6 +65,38 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip(sums + earlier @ self.earlier + self.bias, -30, 30)))
 
 
+def _lift(rows: list[np.ndarray], truth: np.ndarray) -> np.ndarray:
+    """By how many standard deviations each feature is more frequent in positive rows than chance would have it."""
+    share, sizes = truth.mean(), [len(r) for r in rows]
+    flat, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
+    seen = np.bincount(flat, minlength=_BUCKETS)
+    return (np.bincount(flat, weights=truth[row], minlength=_BUCKETS) - share * seen) / np.sqrt(share * (1 - share) * seen + 1)
+
+
+def kinds_of_toxicity(rows: list[np.ndarray], toxic: np.ndarray, kinds: int = 2, features: int = 200,
+                      rounds: int = 20) -> np.ndarray:
+    """A 0/1 column per kind of toxic row, found by spherical k-means over the most typical features of toxic rows.
+
+    The first centre is the row nearest to the mean, each further one the row farthest
+    from those before it. Without toxic rows, or without clean ones, no row has a kind.
+    """
+    out, chosen = np.zeros((len(rows), kinds)), np.flatnonzero(toxic)
+    if len(chosen) in (0, len(rows)):
+        return out
+    typical = np.sort(np.argsort(-_lift(rows, toxic), kind="stable")[:features])
+    points = np.array([np.isin(typical, rows[k]) for k in chosen], dtype=float)
+    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
+    centres = points[[np.argmax(points @ points.mean(axis=0))]]
+    while len(centres) < kinds:
+        centres = np.vstack([centres, points[np.argmin((points @ centres.T).max(axis=1))]])
+    for _ in range(rounds):
+        nearest = np.argmax(points @ centres.T, axis=1)
+        sums = np.array([points[nearest == k].sum(axis=0) for k in range(kinds)])
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    out[chosen, nearest] = 1
+    return out
+
+
 def train_model(rows: list[np.ndarray], earlier: np.ndarray, truth: np.ndarray, features: int = 1000,
                 least_lift: float = 3.0, steps: int = 120, penalty: float = 2e-4) -> LinearModel:
     """Fit a model on the ``features`` that differ most between the classes.
@@ -77,15 +104,13 @@ def train_model(rows: list[np.ndarray], earlier: np.ndarray, truth: np.ndarray,
     A feature counts if it is at least ``least_lift`` standard deviations more
     or less frequent in one class than chance would have it.
     """
-    weights, extra = np.zeros(_BUCKETS), np.zeros(earlier.shape[1])
+    weights, extra = np.zeros(_BUCKETS, dtype=np.float32), np.zeros(earlier.shape[1])
     share = truth.mean() if len(truth) else 0.0
     if share in (0.0, 1.0):
         return LinearModel(weights, extra, 30.0 if share else -30.0)
     sizes = np.array([len(r) for r in rows])
     flat, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
-    seen = np.bincount(flat, minlength=_BUCKETS)
-    positive = np.bincount(flat, weights=truth[row], minlength=_BUCKETS)
-    lift = np.abs(positive - share * seen) / np.sqrt(share * (1 - share) * seen + 1)
+    lift = np.abs(_lift(rows, truth))
     chosen = np.argsort(-lift, kind="stable")[:features]
     chosen = chosen[lift[chosen] >= least_lift]
     number = np.full(_BUCKETS, -1)
@@ -145,12 +170,13 @@ def train_chain(rows: list[np.ndarray], truth: np.ndarray, categories: list[str]
     return Chain(categories, models, min(max(cutoff, 0.5), 0.99))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, categories: list[str]) -> DataFrame:
     """At most ``rows`` labelled documents, half of them toxic if there are enough, in a random order.
 
     The order is that of a hash of ``doc_id``, so it is the same in every run.
     """
-    truth = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    truth = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic"), *[F.max((F.col(c) == 1).cast("int")).alias(c) for c in categories])
     known = documents.where(F.col("text").isNotNull()).select("doc_id").join(truth, "doc_id")
     order = F.xxhash64("doc_id")
     halves = [known.where(F.col("toxic") == t).orderBy(order, "doc_id").limit(rows // 2) for t in (0, 1)]
@@ -158,34 +184,36 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataF
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 8_000,
-                 min_documents: int = 5) -> Chain:
+                 min_documents: int = 5, categories: list[str] | None = None) -> Chain:
     """Train the chain on at most ``max_labelled`` documents with a label in ``labels`` (doc_id, toxic).
 
-    Features in fewer than ``min_documents`` of them are left out.
-
-    Toxic documents get the categories whose words they hold; the last category
-    is ``toxic`` itself. Without labelled documents nothing is toxic.
+    ``categories`` names further 0/1 columns of ``labels``, predicted in this order
+    before ``toxic``; without them, kinds of toxic documents are found by grouping
+    them. Features in fewer than ``min_documents`` documents are left out. Without
+    labelled documents nothing is toxic.
     """
-    names = [*CATEGORY_WORDS, "toxic"]
-
     @F.arrow_udf("array<int>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of = Features()
         for texts in batches:
             yield pa.array([of(t.as_py()) for t in texts], type=pa.list_(pa.int32()))
 
-    words = {name: F.lower("text").rlike(r"\b(" + "|".join(w) + r")\b") for name, w in CATEGORY_WORDS.items()}
-    sample = labelled_sample(documents, labels, max_labelled).select(
+    given = categories or []
+    sample = labelled_sample(documents, labels, max_labelled, given).select(
         F.xxhash64("doc_id").alias("order"), features(F.col("text").cast("binary")).alias("features"),
-        *[(hit & (F.col("toxic") == 1)).cast("int").alias(n) for n, hit in words.items()], "toxic").toArrow()
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in given], "toxic").toArrow()
     order = np.argsort(sample["order"].to_numpy(), kind="stable")
     lists = sample["features"].combine_chunks()
     flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
     rows = np.split(flat, ends[:-1]) if len(ends) else []
-    truth = np.column_stack([sample[n].to_numpy() for n in names]).astype(float)
+    truth = np.column_stack([sample[n].to_numpy() for n in (*given, "toxic")]).astype(float)
     frequent = np.bincount(flat, minlength=_BUCKETS) >= min_documents
     rows = [r[frequent[r]] for r in rows]
-    return train_chain([rows[i] for i in order], truth[order], names)
+    rows, truth = [rows[i] for i in order], truth[order]
+    if not given:
+        kinds = kinds_of_toxicity(rows, truth[:, 0])
+        given, truth = [f"kind_{k + 1}" for k in range(kinds.shape[1])], np.column_stack([kinds, truth])
+    return train_chain(rows, truth, [*given, "toxic"])
 
 
 def toxicity_scores(text: Column, chain: Chain) -> Column:
@@ -197,16 +225,18 @@ def toxicity_scores(text: Column, chain: Chain) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of = Features()
         for texts in batches:
-            found = chain.predict([of(t.as_py()) for t in texts])
-            columns = [pa.array(found[:, k]) for k in range(found.shape[1])]
-            yield pa.StructArray.from_arrays([*columns, pa.array(found[:, -1] > chain.cutoff)], names=fields).cast(kind)
+            for start in range(0, len(texts), _TEXTS) or [0]:
+                found = chain.predict([of(t.as_py()) for t in texts[start:start + _TEXTS]])
+                columns = [pa.array(found[:, k]) for k in range(found.shape[1])]
+                yield pa.StructArray.from_arrays([*columns, pa.array(found[:, -1] > chain.cutoff)], names=fields).cast(kind)
 
     return score.asNondeterministic()(text.cast("binary"))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 8_000) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 8_000,
+                   categories: list[str] | None = None) -> DataFrame:
     """(doc_id, a probability per category, is_toxic) for each row of ``documents`` (doc_id, text)."""
-    chain = fit_toxicity(documents, labels, max_labelled)
+    chain = fit_toxicity(documents, labels, max_labelled, categories=categories)
     return documents.select("doc_id", toxicity_scores(F.col("text"), chain).alias("s")).select("doc_id", "s.*")
 
 
