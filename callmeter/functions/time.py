@@ -27,6 +27,13 @@ def billing_month(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "MM")
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds since 1970 of a wall-clock time, free of any time zone."""
+    minutes = (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 1440
+               + F.hour(ts) * 60 + F.minute(ts))
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def month_label(month: Column) -> Column:
     """A month date as 'YYYY-MM' text."""
     return F.date_format(month, "yyyy-MM")
