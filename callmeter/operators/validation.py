@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.config import ACTIVE_STATUS
-from callmeter.session import cut_lineage
 
 
 class BillingInputError(ValueError):
@@ -147,10 +146,12 @@ def assert_billable(merchants: DataFrame, contracts: DataFrame, price_tiers: Dat
                     discount_bands: DataFrame, show: int = 10) -> None:
     """Raise :class:`BillingInputError` when merchants or tariff would bill wrongly.
 
-    The tables are checked anew on every call. The message lists the first
-    ``show`` violations and says how many there are.
+    The tables are checked anew on every call, in one job that ends with the first
+    few violations; they are counted only when there are any. The message lists the
+    first ``show`` and says how many there are.
     """
-    found = cut_lineage(billing_violations(merchants, contracts, price_tiers, discount_bands))
-    listed = ", ".join(f"{r.check_name}({r.subject}: {r.n})" for r in found.limit(show).collect())
-    if listed:
-        raise BillingInputError(f"billing inputs are invalid ({found.count()} violations): {listed}")
+    violations = billing_violations(merchants, contracts, price_tiers, discount_bands)
+    found = violations.limit(show).collect()
+    if found:
+        listed = ", ".join(f"{r.check_name}({r.subject}: {r.n})" for r in found)
+        raise BillingInputError(f"billing inputs are invalid ({violations.count()} violations): {listed}")

@@ -23,7 +23,7 @@ from callmeter.plans.invoices import invoice_ctes, price_lines
 from callmeter.operators.validation import assert_billable
 from callmeter.schemas import IDENTITY, INVOICE_COLUMNS
 from callmeter.session import cut_lineage, output_location
-from callmeter.sinks.tables import append_new_keys, replace_months, upsert
+from callmeter.sinks.tables import append_new_keys, upsert
 from callmeter.sources.tables import BillingTables
 
 CLOSE_LAG_DAYS = 2
@@ -152,17 +152,16 @@ def invoice_rebill_merge(spark: SparkSession, source_dir: str, invoice_table: st
                          close_lag_days: int = CLOSE_LAG_DAYS) -> DataFrame:
     """Bill the feed with its late calls; returns the invoice lines that this adds or updates.
 
-    ``invoice_table`` (by default ``invoice_rebill`` under the session's
-    warehouse folder) gets the period's complete lines, month by month, so a
-    stopped run can be repeated: unchanged lines are written with the same values.
+    These lines are merged by key into ``invoice_table`` (by default
+    ``invoice_rebill`` under the session's warehouse folder), as a closed period left
+    it; all its other lines stay as they are. A stopped run can be repeated.
     """
     t = BillingTables(spark, source_dir)
     assert_billable(t.merchants, t.contracts, t.price_tiers, t.discount_bands)
     accepted, _ = feed.ingest(t.call_feed)
-    lines = cut_lineage(rebilled_lines(accepted, t, period, close_lag_days))
-    replace_months(lines.select(*INVOICE_COLUMNS),
-                   invoice_table or output_location(spark, "invoice_rebill", source_dir), list(period.months()))
-    return lines.where(F.col("change").isNotNull())
+    changes = cut_lineage(rebilled_lines(accepted, t, period, close_lag_days).where(F.col("change").isNotNull()))
+    merge_rebill(changes, invoice_table or output_location(spark, "invoice_rebill", source_dir))
+    return changes
 
 
 def merge_rebill(changes: DataFrame, invoice_table: str) -> None:

@@ -91,24 +91,29 @@ def append_new_keys(df: DataFrame, path: str, keys: list[str],
 
 
 def upsert(df: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
-    """Replace rows of the table at ``path`` by key with the rows of ``df``.
+    """Replace rows of the table at ``path`` by key with the rows of ``df``, and add those with new keys.
 
     Only partitions holding a new row are rewritten: their old rows without
     a new counterpart are kept, the rest are replaced. Rerunning with the
-    same rows leaves the same table.
+    same rows leaves the same table. The merged partitions are stored under
+    ``_merged`` in the table's folder first; if a run stops while it replaces them,
+    the next one finishes that before it reads the table.
     """
-    spark = df.sparkSession
-    columns = df.columns
+    spark, columns, pending = df.sparkSession, df.columns, f"{path}/_merged"
+    unfinished = read_existing(spark, pending)
+    if unfinished is not None and not unfinished.isEmpty():
+        replace_partitions(unfinished, path, partition_by)
     existing = read_existing(spark, path)
     if existing is not None:
         touched = df.select(*partition_by).distinct()
         old = existing.join(touched, partition_by, "left_semi").select(*columns)
         new_keys = df.select(*keys)
         kept = old.join(new_keys, _key_match(old, new_keys, keys), "left_anti")
-        merged = cut_lineage(kept.unionByName(df))
-    else:
-        merged = df
+        df = kept.unionByName(df)
+    df.write.mode("overwrite").parquet(pending)
+    merged = spark.read.schema(df.schema).parquet(pending)
     replace_partitions(merged, path, partition_by)
+    spark.createDataFrame([], merged.schema).write.mode("overwrite").parquet(pending)
 
 
 def write_call_log(calls: DataFrame, path: str, replace_all: bool = False) -> None:

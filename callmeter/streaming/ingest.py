@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callmeter import schemas
 from callmeter.operators import feed
-from callmeter.session import scratch_location
+from callmeter.session import output_location
 from callmeter.sinks.tables import read_existing, replace_partitions
 from callmeter.streaming.changelog import run_until_caught_up, start_continuous, stream_table
 
@@ -84,5 +84,4 @@ def ingested_calls(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def streaming_call_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed call rows from the arriving feed, each accepted line exactly once."""
-    out = output_dir or scratch_location(spark, "streaming-call-ingest")
-    return run_call_ingest(spark, source_dir, out)
+    return run_call_ingest(spark, source_dir, output_dir or output_location(spark, "streaming_call_ingest", source_dir))

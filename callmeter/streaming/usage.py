@@ -1,12 +1,13 @@
 """Streaming usage: monthly counts, invoice estimates and discount watch.
 
-Calls stream in; merchants and the tariff are static tables. Counts are
-kept in Spark's state store per key (merchant id and month, identity and
-month, or NIT and month), so state grows with the number of keys, not with
-calls. There is no watermark: a call arriving weeks late still counts in
-its own month. Each micro-batch's changed rows are priced and appended to a
-changelog, whose latest row per key is the current answer; progress and
-state live in the checkpoint, so a restart resumes without counting twice.
+Calls stream in and are counted per merchant id and month in Spark's state
+store, so state grows with the number of keys, not with calls, and the busiest
+merchant sends a few partial counts per batch. There is no watermark: a call
+arriving weeks late still counts in its own month. Each micro-batch appends its
+changed counts to a changelog, whose latest row per key is the current answer;
+progress and state live in the checkpoint, so a restart resumes without counting
+twice. Merchants and the tariff are joined when an answer is read: it follows
+them as they are then, and no raw call is ever joined.
 """
 
 from __future__ import annotations
@@ -18,12 +19,11 @@ from callmeter import schemas
 from callmeter.config import ACTIVE_STATUS, DEFAULT_PERIOD, BillingPeriod
 from callmeter.functions.time import billing_month
 from callmeter.operators.filters import filter_active, filter_period
-from callmeter.operators.metering import count_where, is_successful, is_unsuccessful
-from callmeter.operators.pricing import (add_vat, assign_contract, attach_discount, discount_on_failures,
-                                        price_volume_tiers, pricing_status)
+from callmeter.operators.metering import count_where, identity_usage, is_successful, is_unsuccessful
+from callmeter.operators.pricing import attach_discount
 from callmeter.operators.validation import assert_billable
-from callmeter.schemas import IDENTITY, INVOICE_COLUMNS
-from callmeter.session import scratch_location
+from callmeter.plans.invoices import price_lines
+from callmeter.session import output_location
 from callmeter.sources.tables import BillingTables
 from callmeter.streaming.changelog import (changelog_writer, latest, run_until_caught_up, start_continuous,
                                           stream_table)
@@ -40,11 +40,11 @@ def monthly_counts_stream(calls: DataFrame) -> DataFrame:
                  count_where(~(is_successful() | is_unsuccessful())).alias("other_requests")))
 
 
-def _monthly_usage_writer(spark: SparkSession, calls_folder: str, output_dir: str,
-                          pattern: str, files_per_batch: int | None):
+def _counts_writer(spark: SparkSession, calls_folder: str, output_dir: str, pattern: str,
+                   files_per_batch: int | None, period: BillingPeriod | None):
     calls = stream_table(spark, calls_folder, pattern, schemas.CALLS, files_per_batch)
-    log = f"{output_dir}/changelog"
-    return monthly_counts_stream(calls).writeStream.outputMode("update").foreachBatch(changelog_writer(log))
+    counts = monthly_counts_stream(filter_period(calls, period) if period else calls)
+    return counts.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{output_dir}/changelog"))
 
 
 def current_monthly_usage(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -52,79 +52,50 @@ def current_monthly_usage(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest(spark, f"{output_dir}/changelog", ["commerce_id", "billing_month"], schemas.MONTHLY_COUNTS)
 
 
-def run_monthly_usage(spark: SparkSession, calls_folder: str, output_dir: str,
-                      pattern: str = CALLS_PATTERN, files_per_batch: int | None = None) -> DataFrame:
-    """Process all calls that have arrived and return the current monthly counts."""
-    run_until_caught_up(_monthly_usage_writer(spark, calls_folder, output_dir, pattern, files_per_batch),
+def run_monthly_usage(spark: SparkSession, calls_folder: str, output_dir: str, pattern: str = CALLS_PATTERN,
+                      files_per_batch: int | None = None, period: BillingPeriod | None = None) -> DataFrame:
+    """Process all calls that have arrived and return the current monthly counts, of ``period`` if given."""
+    run_until_caught_up(_counts_writer(spark, calls_folder, output_dir, pattern, files_per_batch, period),
                         f"{output_dir}/checkpoint")
     return current_monthly_usage(spark, output_dir)
 
 
 def start_monthly_usage(spark: SparkSession, calls_folder: str, output_dir: str, every: str = "1 minute",
-                        pattern: str = CALLS_PATTERN, files_per_batch: int | None = None):
-    """Keep monthly counts current as call files arrive; returns the running query."""
-    return start_continuous(_monthly_usage_writer(spark, calls_folder, output_dir, pattern, files_per_batch),
+                        pattern: str = CALLS_PATTERN, files_per_batch: int | None = None,
+                        period: BillingPeriod | None = None):
+    """Keep monthly counts current as call files arrive; returns the running query.
+
+    With a ``period``, invoice estimates and the discount watch can be read from the
+    same ``output_dir``.
+    """
+    return start_continuous(_counts_writer(spark, calls_folder, output_dir, pattern, files_per_batch, period),
                             f"{output_dir}/checkpoint", every)
 
 
 def streaming_monthly_usage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly counts per merchant id, maintained as the call log streams in."""
-    out = output_dir or scratch_location(spark, "streaming-monthly-usage")
-    return run_monthly_usage(spark, source_dir, out)
+    return run_monthly_usage(spark, source_dir, output_dir or output_location(spark, "streaming_monthly_usage", source_dir))
 
 
-def identity_counts_stream(calls: DataFrame, merchants: DataFrame, period: BillingPeriod,
-                           status: str = ACTIVE_STATUS) -> DataFrame:
-    """Running monthly counts per active identity: a stream-static join, then state."""
-    active = filter_active(merchants, status).select("commerce_id", *IDENTITY)
-    return (filter_period(calls, period).join(active, "commerce_id")
-            .groupBy(*IDENTITY, billing_month(F.col("date_api_call")).alias("billing_month"))
-            .agg(count_where(is_successful()).alias("successful_requests"),
-                 count_where(is_unsuccessful()).alias("unsuccessful_requests")))
+def current_invoice_estimate(spark: SparkSession, tables: BillingTables, output_dir: str) -> DataFrame:
+    """Invoice lines of the calls counted so far by a monthly-usage stream over a billing period."""
+    usage = identity_usage(current_monthly_usage(spark, output_dir), tables.merchants)
+    return price_lines(usage, tables.contracts, tables.price_tiers, tables.discount_bands)
 
 
 def run_invoice_estimate(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
                          period: BillingPeriod = DEFAULT_PERIOD, pattern: str = CALLS_PATTERN,
                          files_per_batch: int | None = None) -> DataFrame:
     """Process all arrived calls and return the running invoice estimate."""
-    run_until_caught_up(_invoice_estimate_writer(spark, tables, calls_folder, output_dir, period, pattern,
-                                                 files_per_batch), f"{output_dir}/checkpoint")
-    return current_invoice_estimate(spark, output_dir)
-
-
-def start_invoice_estimate(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
-                           every: str = "1 minute", period: BillingPeriod = DEFAULT_PERIOD,
-                           pattern: str = CALLS_PATTERN, files_per_batch: int | None = None):
-    """Keep the invoice estimate current as call files arrive; returns the running query."""
-    return start_continuous(_invoice_estimate_writer(spark, tables, calls_folder, output_dir, period, pattern,
-                                                     files_per_batch), f"{output_dir}/checkpoint", every)
-
-
-def current_invoice_estimate(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The invoice lines written so far by an invoice-estimate stream."""
-    return latest(spark, f"{output_dir}/changelog", ["billing_month", *IDENTITY], schemas.INVOICES)
-
-
-def _invoice_estimate_writer(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
-                             period: BillingPeriod, pattern: str, files_per_batch: int | None):
     assert_billable(tables.merchants, tables.contracts, tables.price_tiers, tables.discount_bands)
-    calls = stream_table(spark, calls_folder, pattern, schemas.CALLS, files_per_batch)
-
-    def price(batch: DataFrame) -> DataFrame:
-        priced = discount_on_failures(
-            price_volume_tiers(assign_contract(batch, tables.contracts), tables.price_tiers),
-            tables.discount_bands)
-        return add_vat(priced).withColumn("pricing_status", pricing_status()).select(*INVOICE_COLUMNS)
-
-    log = f"{output_dir}/changelog"
-    return (identity_counts_stream(calls, tables.merchants, period)
-            .writeStream.outputMode("update").foreachBatch(changelog_writer(log, price)))
+    run_monthly_usage(spark, calls_folder, output_dir, pattern, files_per_batch, period)
+    return current_invoice_estimate(spark, tables, output_dir)
 
 
 def streaming_invoice_estimate(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                                period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Invoice lines kept current while calls stream in; they converge on the month's invoice."""
-    out = output_dir or scratch_location(spark, "streaming-invoice-estimate")
+    out = output_dir or f"{output_location(spark, 'streaming_invoice_estimate', source_dir)}/{period.label()}"
     return run_invoice_estimate(spark, BillingTables(spark, source_dir), source_dir, out, period)
 
 
@@ -136,49 +107,26 @@ def watched_merchants(tables: BillingTables, status: str = ACTIVE_STATUS) -> Dat
             .join(plans, "commerce_nit").select("commerce_id", "commerce_nit", "plan_id"))
 
 
-WATCH_COLUMNS = schemas.DISCOUNT_WATCH.fieldNames()
+def current_discount_watch(spark: SparkSession, tables: BillingTables, output_dir: str) -> DataFrame:
+    """Failed calls and the discount reached, per NIT and month, by the calls counted so far."""
+    failed = (current_monthly_usage(spark, output_dir).join(watched_merchants(tables), "commerce_id")
+              .groupBy("commerce_nit", "plan_id", "billing_month")
+              .agg(F.sum("unsuccessful_requests").cast("bigint").alias("unsuccessful_requests")))
+    return attach_discount(failed, tables.discount_bands).select(*schemas.DISCOUNT_WATCH.fieldNames())
 
 
 def run_discount_watch(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
                        period: BillingPeriod = DEFAULT_PERIOD, pattern: str = CALLS_PATTERN,
                        files_per_batch: int | None = None) -> DataFrame:
     """Process all arrived calls and return failed calls and reached discount per NIT and month."""
-    run_until_caught_up(_discount_watch_writer(spark, tables, calls_folder, output_dir, period, pattern,
-                                               files_per_batch), f"{output_dir}/checkpoint")
-    return current_discount_watch(spark, output_dir)
-
-
-def start_discount_watch(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
-                         every: str = "1 minute", period: BillingPeriod = DEFAULT_PERIOD,
-                         pattern: str = CALLS_PATTERN, files_per_batch: int | None = None):
-    """Keep failed calls and reached discounts current as call files arrive; returns the query."""
-    return start_continuous(_discount_watch_writer(spark, tables, calls_folder, output_dir, period, pattern,
-                                                   files_per_batch), f"{output_dir}/checkpoint", every)
-
-
-def current_discount_watch(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The failed-call counts and discount rates written so far by a discount-watch stream."""
-    return latest(spark, f"{output_dir}/changelog", ["commerce_nit", "billing_month"], schemas.DISCOUNT_WATCH)
-
-
-def _discount_watch_writer(spark: SparkSession, tables: BillingTables, calls_folder: str, output_dir: str,
-                           period: BillingPeriod, pattern: str, files_per_batch: int | None):
-    calls = stream_table(spark, calls_folder, pattern, schemas.CALLS, files_per_batch)
-    counts = (filter_period(calls, period).join(watched_merchants(tables), "commerce_id")
-              .groupBy("commerce_nit", "plan_id", billing_month(F.col("date_api_call")).alias("billing_month"))
-              .agg(count_where(is_unsuccessful()).alias("unsuccessful_requests")))
-
-    def rate(batch: DataFrame) -> DataFrame:
-        return attach_discount(batch, tables.discount_bands).select(*WATCH_COLUMNS)
-
-    log = f"{output_dir}/changelog"
-    return counts.writeStream.outputMode("update").foreachBatch(changelog_writer(log, rate))
+    run_monthly_usage(spark, calls_folder, output_dir, pattern, files_per_batch, period)
+    return current_discount_watch(spark, tables, output_dir)
 
 
 def streaming_discount_watch(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                              period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Failed calls this month per contracted NIT and the failure discount reached so far."""
-    out = output_dir or scratch_location(spark, "streaming-discount-watch")
+    out = output_dir or f"{output_location(spark, 'streaming_discount_watch', source_dir)}/{period.label()}"
     return run_discount_watch(spark, BillingTables(spark, source_dir), source_dir, out, period)
 
 

@@ -11,6 +11,7 @@ from callmeter.functions.time import parse_call_time
 from callmeter.plans import feed as feed_jobs
 from callmeter.plans.invoices import monthly_invoices
 from callmeter.schemas import INVOICE_COLUMNS
+from callmeter.sinks import tables
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -87,3 +88,28 @@ def test_jobs_store_what_they_return(spark, sf001, scratch_dir):
         stored = spark.read.parquet(f"{scratch_dir}/invoices").select(*INVOICE_COLUMNS)
         assert changes.select(*INVOICE_COLUMNS).subtract(stored).isEmpty()
         assert stored.count() == stored.distinct().count() >= changes.count() > 0
+
+
+def test_rebill_keeps_all_other_lines(spark, sf001, scratch_dir, monkeypatch):
+    table = f"{scratch_dir}/invoices"
+    closed = monthly_invoices(spark, sf001).collect()
+    spark.createDataFrame(closed, monthly_invoices(spark, sf001).schema).write.partitionBy("billing_month").parquet(table)
+
+    def stored():
+        return {tuple(r[k] for k in feed_jobs.REBILL_KEY): r
+                for r in spark.read.parquet(table).select(*INVOICE_COLUMNS).collect()}
+
+    def stop(*args):
+        raise InterruptedError
+
+    before = stored()
+    # The first run stops after it has stored the merged lines, while it replaces them.
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "replace_partitions", stop)
+        with pytest.raises(InterruptedError):
+            feed_jobs.invoice_rebill_merge(spark, sf001, table)
+    changes = {tuple(r[k] for k in feed_jobs.REBILL_KEY): r
+               for r in feed_jobs.invoice_rebill_merge(spark, sf001, table).select(*INVOICE_COLUMNS).collect()}
+    assert changes and stored() == before | changes
+    feed_jobs.invoice_rebill_merge(spark, sf001, table)
+    assert stored() == before | changes

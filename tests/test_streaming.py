@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from callmeter.config import DEFAULT_PERIOD
 from callmeter.plans.feed import CALL_FEED_INGEST_SQL
 from callmeter.plans.invoices import MONTHLY_INVOICES_SQL
 from callmeter.sources.tables import BillingTables
@@ -102,11 +103,10 @@ def test_invoice_estimate_survives_restart(spark, sf01, scratch_dir):
 
 def test_continuous_streams_converge(spark, sf01, scratch_dir):
     tables = BillingTables(spark, sf01)
-    outs = {name: os.path.join(scratch_dir, name) for name in ("usage", "estimate", "watch", "ingest")}
+    outs = {name: os.path.join(scratch_dir, name) for name in ("usage", "billed", "ingest")}
     queries = [
         usage.start_monthly_usage(spark, sf01, outs["usage"], every="1 second"),
-        usage.start_invoice_estimate(spark, tables, sf01, outs["estimate"], every="1 second"),
-        usage.start_discount_watch(spark, tables, sf01, outs["watch"], every="1 second"),
+        usage.start_monthly_usage(spark, sf01, outs["billed"], every="1 second", period=DEFAULT_PERIOD),
         ingest.start_call_ingest(spark, sf01, outs["ingest"], every="1 second"),
     ]
     try:
@@ -116,8 +116,8 @@ def test_continuous_streams_converge(spark, sf01, scratch_dir):
         for q in queries:
             q.stop()
     assert_same_rows(usage.current_monthly_usage(spark, outs["usage"]), usage.STREAMING_MONTHLY_USAGE_SQL, sf01)
-    assert_same_rows(usage.current_invoice_estimate(spark, outs["estimate"]), MONTHLY_INVOICES_SQL, sf01)
-    assert_same_rows(usage.current_discount_watch(spark, outs["watch"]), usage.STREAMING_DISCOUNT_WATCH_SQL, sf01)
+    assert_same_rows(usage.current_invoice_estimate(spark, tables, outs["billed"]), MONTHLY_INVOICES_SQL, sf01)
+    assert_same_rows(usage.current_discount_watch(spark, tables, outs["billed"]), usage.STREAMING_DISCOUNT_WATCH_SQL, sf01)
     assert_same_rows(ingest.ingested_calls(spark, outs["ingest"]), CALL_FEED_INGEST_SQL, sf01)
 
 
@@ -144,3 +144,22 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, scratch_dir):
     from_folder = usage.streaming_monthly_usage(spark, source).collect()
     assert from_folder and sorted(from_folder, key=str) == sorted(
         usage.streaming_monthly_usage(spark, sf001).collect(), key=str)
+
+
+def test_second_call_reads_only_new_files(spark, sf01, scratch_dir):
+    source = os.path.join(scratch_dir, "source")
+    os.makedirs(source)
+    for name in ("merchants", "contracts", "price_tiers", "discount_bands"):
+        os.link(os.path.join(sf01, f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
+    staging = os.path.join(scratch_dir, "staging")
+    os.makedirs(staging)
+    jobs = [usage.streaming_monthly_usage, usage.streaming_invoice_estimate, usage.streaming_discount_watch]
+    for part in _split(os.path.join(sf01, "api_calls.parquet"), staging, "api_calls", 2):
+        landed = os.path.join(source, os.path.basename(part))
+        os.link(part, landed)
+        found = [job(spark, source) for job in jobs]
+        # Calls that were counted are not read again: an emptied file changes nothing.
+        os.unlink(landed)
+        pq.write_table(pq.read_table(part).slice(0, 0), landed)
+    for df, sql in zip(found, [usage.STREAMING_MONTHLY_USAGE_SQL, MONTHLY_INVOICES_SQL, usage.STREAMING_DISCOUNT_WATCH_SQL]):
+        assert_same_rows(df, sql, sf01)
