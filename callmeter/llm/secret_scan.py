@@ -1,7 +1,7 @@
 """Secrets in texts: known shapes, and strings that are new to their surroundings.
 
-Known shapes are found by pattern. Besides them, every string of letters or
-digits near a word such as "password" is compressed with zstandard, primed
+Known shapes are found by pattern. Besides them, every key, dotted token or
+password near a word such as "password" is compressed with zstandard, primed
 with the text around it and with the identifiers that stand near such words in
 many documents. Names and placeholders are then nearly free; a string that still
 costs about as much as a random one over the same alphabet is reported. Rare words
@@ -29,7 +29,14 @@ HEXADECIMAL = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "novel")
 
 _SENSITIVE = re.compile(r"(?ai)passw|secret|token|api_?key|credential|private|auth|bearer|signature")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}={0,2}")
+#: Keys, and tokens of several keys joined by dots.
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}(?:\.[A-Za-z0-9+/_-]{8,})*={0,2}")
+_VISIBLE = re.compile(r"[!#-&(-\[\]-_a-~]{8,}")  # up to white space, a quote or a backslash
+_FIELD = re.compile(r"[A-Za-z_][A-Za-z0-9_-]*[:=]+")
+_PUNCTUATION = re.compile(r"[!#$%&*?@^|~]")
+#: What addresses, lists, assignments and expressions hold, unlike passwords.
+_STRUCTURE = re.compile(r"://|[A-Za-z_]{2}[=:]|[,;]|&&|\|\||[=!<>+*-]=|->|::")
+_BRACKETS = ("()", "[]", "{}", "<>")
 _JOINT = re.compile(r"""["'\\]*(?:[\r\n]+[\x20\t]*)?["'\\]*""")  # between the lines of one string
 _IDENTIFIER = re.compile(r"[A-Za-z_]{4,}")
 _LETTERS = re.compile(r"[A-Za-z]{4,}")
@@ -55,6 +62,24 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
 
 
+def _is_password(value: str) -> bool:
+    """Whether punctuation in ``value`` belongs to it and doesn't part it into names, as in code or addresses."""
+    return (_PUNCTUATION.search(value) is not None and _STRUCTURE.search(value) is None
+            and any(c.isdigit() for c in value) and not any(a in value and b in value for a, b in _BRACKETS))
+
+
+def strings(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of everything in ``text`` that may be a key, token or password."""
+    for run in _VISIBLE.finditer(text):
+        field = _FIELD.match(text, *run.span())
+        start = field.end() if field else run.start()
+        password = text[start:run.end()].rstrip(".,;:)]}>")
+        if len(password) >= _SHORTEST and _is_password(password):
+            yield start, start + len(password)
+        else:
+            yield from (m.span() for m in _KEY.finditer(text, *run.span()))
+
+
 def candidates(text: str) -> Iterator[tuple[int, str, str]]:
     """(start, value, surrounding text) of strings near a sensitive word, on either side of it.
 
@@ -62,20 +87,21 @@ def candidates(text: str) -> Iterator[tuple[int, str, str]]:
     belongs to it, so that a key of many lines is found to its end.
     """
     words = [m.span() for m in _SENSITIVE.finditer(text)]
-    found = list(_CANDIDATE.finditer(text)) if words else []
+    found = list(strings(text)) if words else []
     near, word = [], 0
-    for m in found:
-        while word < len(words) and words[word][1] < m.start() - _REACH:
+    for start, end in found:
+        while word < len(words) and words[word][1] < start - _REACH:
             word += 1
-        near.append(word < len(words) and words[word][0] <= m.end() + _REACH)
-    joined = [_JOINT.fullmatch(text, a.end(), b.start()) is not None for a, b in pairwise(found)]
+        near.append(word < len(words) and words[word][0] <= end + _REACH)
+    joined = [_JOINT.fullmatch(text, a[1], b[0]) is not None for a, b in pairwise(found)]
     for k, together in enumerate(joined):
         near[k + 1] |= near[k] and together
     for k in reversed(range(len(joined))):
         near[k] |= near[k + 1] and joined[k]
-    for m in compress(found, near):
-        around = text[max(0, m.start() - _AROUND):m.start()] + " " + text[m.end():m.end() + _AROUND]
-        yield m.start(), m[0], around.replace(m[0], " ")
+    for start, end in compress(found, near):
+        value = text[start:end]
+        around = text[max(0, start - _AROUND):start] + " " + text[end:end + _AROUND]
+        yield start, value, around.replace(value, " ")
 
 
 def random_cost(value: str) -> float:
