@@ -113,6 +113,25 @@ def encode_text(text: Column, vocabulary: list[bytes], pattern: str = PRETOKENS)
     return encode.asNondeterministic()(text)
 
 
+def encode_and_decode(text: Column, vocabulary: list[bytes], pattern: str = PRETOKENS) -> Column:
+    """Each whole text's ids and the bytes they decode to, as ``struct<ids: array<int>, decoded: binary>``.
+
+    One Python worker does both, a few texts at a time, so that a task needs no
+    second worker and no second copy of the ids. Null and empty texts give empty values.
+    """
+    model = build_model(vocabulary)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = ByteBpe(vocabulary, model, pattern)
+        for texts in batches:
+            for ids in bpe.encode.lists(texts):
+                decoded = pa.array([bpe.decode(x.values.to_numpy().tolist()) for x in ids], type=pa.binary())
+                yield pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
+
+    return convert.asNondeterministic()(text)
+
+
 def decode_ids(ids: Column, vocabulary: list[bytes]) -> Column:
     """The UTF-8 bytes that each list of ids stands for; empty for null and empty lists."""
 

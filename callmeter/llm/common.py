@@ -59,7 +59,7 @@ class CachedEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], pattern: str = PRETOKENS,
-                 capacity: int = 120_000):
+                 capacity: int = 60_000):
         self.encode, self.capacity = encode, capacity
         self.split = regex.compile(pattern).findall
         self.pieces: dict[str, bytes] = {}  # by the piece without its leading space

@@ -62,8 +62,8 @@ def document_encoding(spark: SparkSession, folder: str, tokenizer_dir: str | Non
     """Digests of each document's token ids and of the bytes they decode to."""
     vocabulary = multilingual_vocabulary(tokenizer_dir)
     encoded = read_table(spark, folder, "documents").select(
-        "doc_id", byte_bpe.encode_text(F.col("text"), vocabulary).alias("ids"))
-    return (encoded.withColumn("decoded", byte_bpe.decode_ids(F.col("ids"), vocabulary))
+        "doc_id", byte_bpe.encode_and_decode(F.col("text"), vocabulary).alias("encoded"))
+    return (encoded.select("doc_id", "encoded.*")
             .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                     F.sha2(_joined(F.col("ids")), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))

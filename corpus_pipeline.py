@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmeter.llm.byte_bpe import decode_ids, encode_text
+from callmeter.llm.byte_bpe import encode_and_decode
 from callmeter.llm.common import read_table, saved
 from callmeter.llm.decontamination import drop_contaminated
 from callmeter.llm.line_dedup import without_shared_lines
@@ -42,8 +42,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document; fails if they don't decode to its text."""
     vocabulary = multilingual_vocabulary()
-    encoded = docs.select("doc_id", "text", encode_text(F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode_ids(F.col("ids"), vocabulary))
+    encoded = docs.select("doc_id", "text", encode_and_decode(F.col("text"), vocabulary).alias("encoded"))
+    decoded = encoded.select("doc_id", "text", "encoded.*")
     intact = F.assert_true(F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary"),
                            "a text was changed by encoding")
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), F.when(intact.isNull(), F.col("ids")).alias("ids"))

@@ -28,6 +28,9 @@ def test_byte_bpe_equals_the_rank_library(spark, vocabulary):
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PRETOKENS, special_tokens={},
                                 mergeable_ranks={t: k for k, t in enumerate(vocabulary)})
     encoded = documents(spark, ODD_TEXTS).select("doc_id", byte_bpe.encode_text(F.col("text"), vocabulary).alias("ids"))
+    both = documents(spark, ODD_TEXTS).select("doc_id", byte_bpe.encode_and_decode(F.col("text"), vocabulary).alias("e"))
+    assert {r.doc_id: (r.ids, r.decoded.decode()) for r in both.select("doc_id", "e.*").collect()} == {
+        r.doc_id: (r.ids, ODD_TEXTS[r.doc_id] or "") for r in encoded.collect()}
     for row in encoded.withColumn("raw", byte_bpe.decode_ids(F.col("ids"), vocabulary)).collect():
         text = ODD_TEXTS[row.doc_id] or ""
         assert row.ids == library.encode_ordinary(text) and bytes(row.raw) == text.encode()
