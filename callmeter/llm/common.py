@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from callmeter.session import scratch_location
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` in ``folder``.
+
+    Texts are long: unless the session says otherwise, Python workers get them in
+    batches of 1,000 rows, since Spark and the worker each hold whole batches.
+    """
+    if spark.conf.get(_BATCH_ROWS, None) is None:
+        spark.conf.set(_BATCH_ROWS, 1000)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
