@@ -66,6 +66,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     the largest ``page_id`` holds the payload and the others are revisits that
     refer to it. Pages without an id are always stored in full, and so are all
     rows that repeat the largest id. A new archive is begun after ``file_bytes``.
+    Every attempt of a task names its archives anew, so attempts never overwrite each
+    other's records: only archives in the returned table count.
     """
     folder = qualified_folder(pages.sparkSession, folder)
     stamp = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -80,9 +82,10 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_filesystem(folder)
         out, number, records, size, temporary = None, 0, 0, 0, ""
+        attempt = uuid.uuid4().hex[:12]
 
         def finish() -> pa.RecordBatch:
-            path = f"{base.rstrip('/')}/pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
+            path = f"{base.rstrip('/')}/pages-{TaskContext.get().partitionId():06d}-{number:04d}-{attempt}.warc.gz"
             out.close()
             filesystem.move(temporary, path)
             return pa.RecordBatch.from_pylist([{"path": path, "records": records}])
@@ -158,15 +161,25 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _sha1_hex(label: str) -> str:
+    """The hexadecimal digest in a label, which archives write in base 32 or hexadecimal."""
+    value = label.partition(":")[2]
+    try:
+        return (bytes.fromhex(value) if len(value) == 40 else base64.b32decode(value, casefold=True)).hex()
+    except ValueError:
+        raise ArchiveError(f"{label} is no SHA-1 digest") from None
+
+
 def _digest_matches(label: str | None, data: bytes) -> bool:
-    return not label or not label.lower().startswith("sha1:") or label == sha1_label(data)
+    return not label or not label.lower().startswith("sha1:") or _sha1_hex(label) == hashlib.sha1(data).hexdigest()
 
 
 def read_records(stream) -> Iterator[dict]:
     """The records of one archive, in order. Raises :class:`ArchiveError` where it is damaged.
 
     The payload is the block without its HTTP header. A revisit has none of its
-    own, so its size and digest are those that its headers give for the original.
+    own, so its size and digest are those that its headers give for the original
+    (no digest if that isn't SHA-1).
     """
     rest = stream.read(_CHUNK)
     while rest:
@@ -175,6 +188,8 @@ def read_records(stream) -> Iterator[dict]:
         if not header.startswith(b"WARC/"):
             raise ArchiveError("a record doesn't begin with its version")
         fields = _fields(header)
+        if not fields.get("content-length", "").isdecimal():
+            raise ArchiveError(f"record {fields.get('warc-record-id')} doesn't say how long it is")
         block = member.take(int(fields["content-length"]))
         rest = member.close() or stream.read(_CHUNK)
         kind, label = fields.get("warc-type"), fields.get("warc-payload-digest")
@@ -185,7 +200,9 @@ def read_records(stream) -> Iterator[dict]:
         if not _digest_matches(fields.get("warc-block-digest"), block) or not (
                 revisit or _digest_matches(label, payload)):
             raise ArchiveError(f"record {fields.get('warc-record-id')} doesn't match its digest")
-        digest = base64.b32decode(label.partition(":")[2]).hex() if revisit and label else hashlib.sha1(payload).hexdigest()
+        digest = hashlib.sha1(payload).hexdigest()
+        if revisit:
+            digest = _sha1_hex(label) if (label or "").lower().startswith("sha1:") else None
         yield {"record_id": fields.get("warc-record-id"), "record_type": kind,
                "target_uri": fields.get("warc-target-uri"), "date": fields.get("warc-date"),
                "refers_to": fields.get("warc-refers-to"),

@@ -1,5 +1,6 @@
 """Operators that write and read: what comes back is what went in."""
 
+import gzip
 import hashlib
 import io
 import os
@@ -90,7 +91,11 @@ def test_damaged_archives_are_reported():
     payload = b"text"
     record = warc.make_record(1, "u", payload, warc.sha1_label(payload), 4, None, "2024-01-01T00:00:00Z")
     assert [r["payload"] for r in warc.read_records(io.BytesIO(record * 2))] == [payload] * 2
+    in_hex = warc.make_record(1, "u", payload, "sha1:" + hashlib.sha1(payload).hexdigest(), 4, None, "2024-01-01T00:00:00Z")
+    assert [r["payload"] for r in warc.read_records(io.BytesIO(in_hex))] == [payload]
     # Archives damaged on purpose.
+    with pytest.raises(warc.ArchiveError):
+        list(warc.read_records(io.BytesIO(gzip.compress(b"WARC/1.1\r\nWARC-Type: response\r\n\r\n"))))
     with pytest.raises(warc.ArchiveError):
         list(warc.read_records(io.BytesIO(record[:-20])))
     wrong = warc.make_record(1, "u", b"other", warc.sha1_label(payload), 5, None, "2024-01-01T00:00:00Z")
