@@ -21,7 +21,7 @@ from callmeter.functions.time import month_label
 from callmeter.operators.layouts import EMAIL, WORKBOOK
 from callmeter.plans.invoices import INVOICE_CTES, invoices_of
 from callmeter.session import cut_lineage, output_location
-from callmeter.sinks.files import write_files
+from callmeter.sinks.files import read_groups, write_files, write_groups
 from callmeter.sinks.tables import replace_period
 from callmeter.sinks.workbook import workbook_bytes
 from callmeter.sources.tables import BillingTables
@@ -235,7 +235,8 @@ def write_workbooks(books: DataFrame, folder: str) -> int:
     return write_files(stored_file_names(books), folder, name_col="stored_name").count()
 
 
-FOLDERS_PER_TASK = 64
+FOLDERS_PER_TASK = 1000
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 EXPORT_COLUMNS = ["FECHA_MES", "NOMBRE", "NIT", "successful_requests", "unsuccessful_requests",
                   "VALOR_COMISION", "VALOR_IVA", "VALOR_TOTAL"]
@@ -261,11 +262,12 @@ def export_statements(invoices: DataFrame, target: str, period: BillingPeriod =
 
     Each statement is one small file, so the write is spread over enough
     tasks for about ``FOLDERS_PER_TASK`` folders each; an explicit task count
-    keeps adaptive execution from merging the small partitions into one.
+    keeps adaptive execution from merging the small partitions into one. Tasks
+    write and read the files themselves: a table writer's and a folder listing's
+    cost per folder is many times that of a statement's few rows.
     """
     lines = statement_lines(invoices).select(
         statement_folder(F.col("commerce_nit"), F.col("commerce_name")).alias("statement"),
-        F.lit(period.label()).alias("period"),
         "billing_month",
         month_label(F.col("billing_month")).alias("FECHA_MES"),
         F.col("commerce_name").alias("NOMBRE"),
@@ -279,11 +281,14 @@ def export_statements(invoices: DataFrame, target: str, period: BillingPeriod =
     spark = invoices.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, -(-folders // FOLDERS_PER_TASK))
     clustered = lines.repartition(tasks, "statement").sortWithinPartitions("statement", "billing_month")
-    exported = clustered.drop("billing_month", "period")
+    exported = clustered.drop("billing_month")
     path = f"{target}/period={period.label()}"
-    (exported.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("statement").parquet(path))
-    return spark.read.schema(exported.schema).parquet(path).select(*EXPORT_COLUMNS)
+    # Writing no rows removes what the period held before and, once all files are there, marks it as complete.
+    nothing = exported.limit(0).write.option("partitionOverwriteMode", "static").partitionBy("statement")
+    nothing.mode("overwrite").option(_MARK_COMPLETE, "false").parquet(path)
+    files = cut_lineage(write_groups(exported, path, "statement"))
+    nothing.mode("append").option(_MARK_COMPLETE, "true").parquet(path)
+    return read_groups(files, path, exported.select(*EXPORT_COLUMNS).schema)
 
 
 def statement_export(spark: SparkSession, source_dir: str, target: str | None = None,

@@ -1,6 +1,6 @@
-"""Writing one binary file per row from the executors.
+"""Writing one binary file per row, or one Parquet file per group, from the executors.
 
-Each task writes its rows' files straight to the target folder through
+Each task writes its files straight to the target folder through
 pyarrow's filesystem layer (local, HDFS or object stores, by URI). A file is
 first written under a temporary name and then moved into place, so readers
 never see half a file and a retried task simply replaces it with identical
@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import urlparse
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def qualified_folder(spark: SparkSession, folder: str) -> str:
@@ -81,3 +85,65 @@ def write_files(df: DataFrame, folder: str, name_col: str = "file_name",
 
     return df.select(F.col(name_col), F.col(content_col)).mapInPandas(
         write, "file_name string, bytes long")
+
+
+_FILES = 500  # small files read before their rows are handed on
+
+
+def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Consecutive rows with the same ``key``, without it; a run ends with its batch."""
+    for batch in batches:
+        rows, start = batch.drop_columns([key]), 0
+        for value, same in groupby(batch.column(key).to_pylist()):
+            size = sum(1 for _ in same)
+            yield value, rows.slice(start, size)
+            start += size
+
+
+def write_groups(df: DataFrame, folder: str, key: str) -> DataFrame:
+    """Write the rows of each ``key`` to ``folder/<key>=<value>/rows.parquet``; returns each file's ``path``.
+
+    Rows with the same ``key`` must follow each other in one partition of ``df``;
+    they keep their order. Values must be fit for folder names. The returned
+    DataFrame is lazy, as that of :func:`write_files`.
+    """
+    folder = qualified_folder(df.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_filesystem(folder)
+        paths = []
+        for value, runs in groupby(_runs(batches, key), lambda run: run[0]):
+            group = f"{base.rstrip('/')}/{key}={value}"
+            filesystem.create_dir(group, recursive=True)
+            temp = f"{group}/.{uuid.uuid4().hex}.tmp"
+            _, rows = next(runs)
+            with filesystem.open_output_stream(temp) as out, pq.ParquetWriter(out, rows.schema) as writer:
+                writer.write_batch(rows)
+                for _, rows in runs:
+                    writer.write_batch(rows)
+            paths.append(f"{group}/rows.parquet")
+            filesystem.move(temp, paths[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(paths, type=pa.string())], ["path"])
+
+    return df.mapInArrow(write, "path string")
+
+
+def read_groups(files: DataFrame, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of the ``files`` that :func:`write_groups` wrote under ``folder``, read by their paths.
+
+    No folder is listed, which takes longer than reading where each holds a few rows.
+    """
+    folder = qualified_folder(files.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, _ = open_filesystem(folder)
+        for batch in batches:
+            paths = batch.column(0).to_pylist()
+            for start in range(0, len(paths), _FILES):
+                tables = []
+                for path in paths[start:start + _FILES]:
+                    with filesystem.open_input_file(path) as file:
+                        tables.append(pq.read_table(file, columns=schema.names))
+                yield from pa.concat_tables(tables).combine_chunks().to_batches(max_chunksize=10_000)
+
+    return files.select("path").mapInArrow(read, schema)

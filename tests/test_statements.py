@@ -210,6 +210,23 @@ def test_export_replaces_the_whole_period(spark, sf001, odd_dir, scratch_dir):
     assert again == statement_export(spark, sf001, scratch_dir + "/alone").count()
 
 
+def test_export_costs_no_task_per_folder(spark, sf01, scratch_dir):
+    context = spark.sparkContext
+    context.setJobGroup("export", "one export")
+    rows = statements.statement_export(spark, sf01, scratch_dir).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("export") for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    period = f"{scratch_dir}/period={DEFAULT_PERIOD.label()}"
+    folders = [f for f in os.listdir(period) if f.startswith("statement=")]
+    assert 0 < max(tasks) <= 8 < len(folders)
+    # The files are an ordinary table, and complete.
+    assert "_SUCCESS" in os.listdir(period)
+    stored = spark.read.parquet(period).select(*statements.EXPORT_COLUMNS).collect()
+    assert sorted(stored, key=repr) == sorted(rows, key=repr)
+
+
 def test_jobs_store_what_they_return(spark, sf001, scratch_dir):
     for _ in range(2):  # a second run changes nothing
         messages = statements.statement_outbox(spark, sf001, f"{scratch_dir}/outbox")
