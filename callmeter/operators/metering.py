@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from callmeter.config import ACTIVE_STATUS, DEFAULT_PERIOD, SUCCESSFUL, UNSUCCESSFUL, BillingPeriod
 from callmeter.functions.time import billing_month
 from callmeter.operators.filters import filter_active, filter_period
-from callmeter.schemas import IDENTITY
+from callmeter.schemas import CALLS, IDENTITY
+
+CALLS_PER_TASK = 500_000
 
 
 def is_successful(status: Column | None = None) -> Column:
@@ -46,6 +48,25 @@ def status_counts(df: DataFrame, keys: list[str], other: bool = False) -> DataFr
     return df.groupBy(*keys).agg(*aggs)
 
 
+def tasks_for(calls: DataFrame) -> int:
+    """How many tasks ``calls`` need where each call is a group of its own.
+
+    The number follows the log, so that one task holds about ``CALLS_PER_TASK``
+    groups at any size of it.
+    """
+    return max(calls.sparkSession.sparkContext.defaultParallelism, -(-calls.count() // CALLS_PER_TASK))
+
+
+def count_copies(calls: DataFrame) -> DataFrame:
+    """Distinct call rows, NULLs equal, with their number of ``copies``.
+
+    Nearly all rows differ, so counting before the shuffle would hold a whole
+    file split in memory and save nothing: rows are dealt to tasks first.
+    """
+    return (calls.repartition(tasks_for(calls), *CALLS.names)
+            .groupBy(*CALLS.names).agg(F.count("*").alias("copies")))
+
+
 def calls_by_id_month(calls: DataFrame, period: BillingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Pre-aggregated call counts per (commerce_id, billing_month) in the period.
 

@@ -63,8 +63,7 @@ def repeated_call_overcharge(spark: SparkSession, source_dir: str,
     """
     t = BillingTables(spark, source_dir)
     assert_billable(t.merchants, t.contracts, t.price_tiers, t.discount_bands)
-    once = (filter_period(t.calls, period).where(F.col("commerce_id").isNotNull())
-            .groupBy(*schemas.CALLS.names).agg(F.count("*").alias("copies")))
+    once = metering.count_copies(filter_period(t.calls, period).where(F.col("commerce_id").isNotNull()))
     statuses = {"successful": metering.is_successful(), "unsuccessful": metering.is_unsuccessful()}
     per_id = once.groupBy("commerce_id", billing_month(F.col("date_api_call")).alias("billing_month")).agg(
         *[F.sum(F.when(is_status, F.col("copies")).otherwise(0)).alias(f"{name}_requests")

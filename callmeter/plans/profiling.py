@@ -14,11 +14,9 @@ from callmeter.config import ACTIVE_STATUS, DEFAULT_PERIOD, BillingPeriod
 from callmeter.functions.time import billing_month
 from callmeter.operators import identity, validation
 from callmeter.operators.filters import filter_period
-from callmeter.operators.metering import count_where, is_successful, is_unsuccessful
+from callmeter.operators.metering import count_copies, count_where, is_successful, is_unsuccessful
 from callmeter.sources.tables import BillingTables
 
-CALL_COLUMNS = ["date_api_call", "commerce_id", "ask_status", "is_related"]
-
 
 def _value_counts(df: DataFrame, fields: list[str]) -> DataFrame:
     texts = df.select(*[F.col(c).cast("string").alias(c) for c in fields])
@@ -45,13 +43,12 @@ def call_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     def rows_where(condition) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
-    per_id = (t.calls.groupBy(*CALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-              .groupBy("commerce_id").agg(
-                  F.sum(copies).alias("rows"),
-                  rows_where(F.col("date_api_call").isNull()).alias("null_time"),
-                  rows_where(~F.coalesce(is_successful() | is_unsuccessful(), F.lit(False))).alias("other_status"),
-                  rows_where(F.col("is_related").isNull()).alias("null_is_related"),
-                  F.sum(copies - 1).alias("repeated_rows")))
+    per_id = count_copies(t.calls).groupBy("commerce_id").agg(
+        F.sum(copies).alias("rows"),
+        rows_where(F.col("date_api_call").isNull()).alias("null_time"),
+        rows_where(~F.coalesce(is_successful() | is_unsuccessful(), F.lit(False))).alias("other_status"),
+        rows_where(F.col("is_related").isNull()).alias("null_is_related"),
+        F.sum(copies - 1).alias("repeated_rows"))
     known = t.merchants.select("commerce_id").distinct().withColumn("known", F.lit(True))
     missing = F.col("commerce_id").isNull()
     totals = per_id.join(known, "commerce_id", "left").agg(
@@ -63,9 +60,7 @@ def call_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_call_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Call rows occurring more than once, NULLs equal, with their number of copies."""
-    calls = BillingTables(spark, source_dir).calls
-    return (calls.groupBy(*CALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    return count_copies(BillingTables(spark, source_dir).calls).where(F.col("copies") > 1)
 
 
 def orphan_calls(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from callmeter.operators import metering
 from callmeter.operators.identity import connected_components
 from callmeter.plans import profiling, usage_analytics
+from callmeter.schemas import CALLS
 from callmeter.sources.tables import BillingTables
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -40,6 +42,15 @@ def test_profile_on_odd_tables(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
+def test_tasks_that_count_copies_follow_the_log(spark, monkeypatch):
+    monkeypatch.setattr(metering, "CALLS_PER_TASK", 100)
+    at = dt.datetime(2024, 7, 1)
+    rows = [(at + dt.timedelta(seconds=k % 1900), "a", None, None) for k in range(2000)]
+    counted = metering.count_copies(spark.createDataFrame(rows, CALLS))
+    assert counted.rdd.getNumPartitions() == 20
+    assert sorted(r.copies for r in counted.collect()) == [1] * 1800 + [2] * 100
+
+
 def test_connected_components_brute_force(spark):
     # A chain, a star, a lone node and a cycle, checked against union-find.
     edges = [("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("c", "k3"), ("d", "k3"),
