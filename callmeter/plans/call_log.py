@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callmeter import schemas
-from callmeter.operators.metering import count_where, is_successful, is_unsuccessful
+from callmeter.operators.metering import count_where, is_successful, is_unsuccessful, tasks_for
 from callmeter.session import output_location
 from callmeter.sinks.tables import write_call_log
 from callmeter.sources.tables import BillingTables
@@ -45,16 +45,18 @@ def peak_call_rate(spark: SparkSession, source_dir: str, span: int = 60) -> Data
     Each merchant's time is cut into slots of ten spans, so that a busy merchant
     is spread over many tasks. A call also goes to the slot before its own when a
     span that starts there can reach it. In a slot, one running count answers how
-    many calls lie before a span's start and before its end.
+    many calls lie before a span's start and before its end. Calls are shuffled
+    once, by slot; repeated rows meet there too.
     """
     slot_width = 10 * span
-    calls = (BillingTables(spark, source_dir).calls.where(F.col("date_api_call").isNotNull()).distinct()
-             .groupBy("commerce_id", F.col("date_api_call").alias("start")).agg(F.count("*").alias("n")))
-    own_slot = F.floor(_seconds(F.col("start")) / slot_width)
-    slot_before = F.floor((_seconds(F.col("start")) - span) / slot_width)
-    placed = (calls.withColumn("own_slot", own_slot)
-              .withColumn("slot", F.explode(F.array_distinct(F.array("own_slot", slot_before))))
-              .withColumn("is_start", F.col("slot") == F.col("own_slot")))
+    calls = BillingTables(spark, source_dir).calls
+    own_slot = F.floor(_seconds(F.col("date_api_call")) / slot_width)
+    slot_before = F.floor((_seconds(F.col("date_api_call")) - span) / slot_width)
+    placed = (calls.where(F.col("date_api_call").isNotNull())
+              .withColumn("slot", F.explode(F.array_distinct(F.array(own_slot, slot_before))))
+              .repartition(tasks_for(calls), "commerce_id", "slot").distinct()
+              .groupBy("commerce_id", "slot", F.col("date_api_call").alias("start")).agg(F.count("*").alias("n"))
+              .withColumn("is_start", F.col("slot") == F.floor(_seconds(F.col("start")) / slot_width)))
     # A span's end comes before calls at the same time, which it doesn't hold.
     begin = F.struct(F.col("start").alias("at"), F.lit(1).alias("is_call"), F.col("n"))
     end = F.struct((F.col("start") + F.make_dt_interval(secs=F.lit(span))).alias("at"), F.lit(0).alias("is_call"),

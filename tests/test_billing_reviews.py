@@ -43,6 +43,12 @@ def test_peak_spans_cross_slots(spark, scratch_dir):
     assert tuple(row) == ("a", 7, 4, start + dt.timedelta(seconds=599))
 
 
+def test_peak_rate_shuffles_calls_once(spark, sf001):
+    plan = call_log.peak_call_rate(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # By slot, and then one row per merchant and task.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_call_log_is_replaced_as_a_whole(spark, sf001, odd_dir, scratch_dir):
     call_log.call_log_by_date(spark, odd_dir, scratch_dir)
     assert_same_rows(call_log.call_log_by_date(spark, sf001, scratch_dir), call_log.CALL_LOG_BY_DATE_SQL, sf001)
