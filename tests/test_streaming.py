@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -150,7 +151,7 @@ def test_second_call_reads_only_new_files(spark, sf01, scratch_dir):
     source = os.path.join(scratch_dir, "source")
     os.makedirs(source)
     for name in ("merchants", "contracts", "price_tiers", "discount_bands"):
-        os.link(os.path.join(sf01, f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(sf01, f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
     staging = os.path.join(scratch_dir, "staging")
     os.makedirs(staging)
     jobs = [usage.streaming_monthly_usage, usage.streaming_invoice_estimate, usage.streaming_discount_watch]
