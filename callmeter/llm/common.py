@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,21 +52,60 @@ def int_lists(lists: list[bytes]) -> pa.Array:
 PRETOKENS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
              r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-_TEXTS = 200  # texts encoded at a time
+_SLICE_BYTES = 4_000_000  # bytes of texts encoded at a time
 
 #: Splits at spaces that don't follow other white space.
-_CUTS = re.compile(r" (?<!\s )").split
+_CUTS = re.compile(r"(?<!\s)(?= )").split
+
+#: A space and letters, the commonest pre-token.
+_WORD = re.compile(r" [A-Za-zÀ-ÖØ-öø-ʯ]+").fullmatch
+
+_LETTER, _STOP = np.zeros((2, 256), dtype=bool)
+_LETTER[list(string.ascii_letters.encode())] = True
+_STOP[list(b'\n!"),.:;?]')] = True
+
+#: White space outside ASCII, its UTF-8 bytes read as one number.
+_WIDE_SPACES = np.array([int.from_bytes(chr(c).encode()) for c in range(0x80, 0xD800) if chr(c).isspace()])
+
+
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive rows with ``sizes`` of about ``limit`` together, one row at least."""
+    start, total = 0, np.cumsum(sizes)
+    while start < len(sizes):
+        before = total[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(total, before + limit, side="right")))
+        yield slice(start, end)
+        start = end
+
+
+def _piece_offsets(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts begin in their UTF-8 bytes, and the end; ``texts`` are the offsets of the texts.
+
+    A piece begins with each text, at a space that doesn't follow other white
+    space, and at a punctuation mark or line break after an ASCII letter.
+    """
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[1:-1] = _LETTER[data[:-1]] & _STOP[data[1:]]
+    at = np.flatnonzero(data[1:] == 0x20) + 1
+    before = data[at - 1]
+    begins[at[(before > 0x20) & (before < 0x80)]] = True
+    at = at[before >= 0x80]
+    last = data[at - 2].astype(np.int32) << 8 | data[at - 1]
+    begins[at[~np.isin(last, _WIDE_SPACES) & ~np.isin(data[at - 3].astype(np.int32) << 16 | last, _WIDE_SPACES)]] = True
+    begins[texts] = True
+    return np.flatnonzero(begins).astype(np.int32)
 
 
 class CachedEncoder:
-    """Encodes texts to packed little-endian 32-bit ids, each distinct pre-token once.
-
-    No pre-token runs from a visible character into a following space, so a text
-    can be cut before each space that follows one and the pieces encoded on their
-    own. A run of white space is never cut: it can be one token.
-    Pieces repeat far more often than texts: most are found in a cache, and only
-    new ones are split by ``pattern``. ``encode`` turns a list of new pre-tokens
-    into their ids. A cache is emptied when it holds ``capacity`` entries.
+    """Encodes texts to packed little-endian 32-bit ids, each distinct piece of them once.
+
+    No pre-token runs from a visible character into a following space, nor from
+    a letter into punctuation, so texts can be cut there and the pieces encoded
+    on their own. A run of white space is never cut: it can be one token.
+    Pieces repeat far more often than texts: Arrow finds the distinct ones, most
+    of them are in a cache, and only new ones are split by ``pattern``.
+    ``encode`` turns a list of new pre-tokens into their ids. When the cache
+    holds more than ``capacity`` entries, only those used last are kept.
     ``pattern`` must take a space and the letters after it as one pre-token.
     """
 
@@ -72,38 +113,43 @@ class CachedEncoder:
                  capacity: int = 60_000):
         self.encode, self.capacity = encode, capacity
         self.split = regex.compile(pattern).findall
-        self.pieces: dict[str, bytes] = {}  # by the piece without its leading space
-        self.pretokens: dict[str, bytes] = {}
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        # A space and plain letters are one pre-token, so most pieces need no pattern.
-        split = [(p,) if p[1:].isalpha() and p[0] == " " and p.isascii() else self.split(p) for p in pieces]
-        known = self.pretokens
+        self.known: dict[str, bytes] = {}  # pieces and pre-tokens
+
+    def _of_pieces(self, pieces: list[str]) -> list[bytes]:
+        known = self.known
+        new = {p for p in pieces if p not in known}
+        split = {p: self.split(p) for p in new if not _WORD(p)}
+        pretokens = list(new - split.keys() | {t for ts in split.values() for t in ts if t not in known})
+        known.update(zip(pretokens, self.encode(pretokens)))
+        known.update([(p, b"".join([known[t] for t in ts])) for p, ts in split.items()])
+        ids = [known[p] for p in pieces]
         if len(known) > self.capacity:
-            known.clear()
-        new = list({p for ps in split for p in ps if p not in known})
-        known.update(zip(new, self.encode(new)))
-        return [b"".join([known[p] for p in ps]) for ps in split]
-
-    def of_texts(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; pieces new to all of them are encoded together."""
-        split = [_CUTS(t or "") for t in texts]
-        met, cache = {p for _, *rest in split for p in rest}, self.pieces
-        missing = [p for p in met if p not in cache]
-        if len(cache) + len(missing) > self.capacity:
-            cache.clear()
-            missing = list(met)
-        cache.update(zip(missing, self._encode_pieces([" " + p for p in missing])))
-        firsts = self._encode_pieces([first for first, *_ in split])
-        return [b"".join([start, *map(cache.__getitem__, rest)]) for start, (_, *rest) in zip(firsts, split)]
+            self.known = dict(zip(pieces, ids))
+        return ids
 
     def __call__(self, text: str | None) -> bytes:
-        return self.of_texts([text])[0]
+        return b"".join(self._of_pieces(_CUTS(text or "")))
+
+    def _of_texts(self, texts: pa.Array, end: bytes) -> pa.Array:
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
+        offsets = offsets - offsets[0]
+        at = _piece_offsets(data, offsets)
+        pieces = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(data)).dictionary_encode()
+        ids = self._of_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # The end of each text is one more piece.
+        ends = np.searchsorted(at, offsets)
+        order = np.insert(pieces.indices.to_numpy(), ends[1:], len(ids))
+        found = int_lists([*ids, end]).take(pa.array(order))
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(ends + np.arange(len(ends)))), found.values)
 
     def lists(self, texts: pa.Array, end: bytes = b"") -> Iterator[pa.Array]:
         """Arrays of id lists for ``texts``, each list followed by ``end``.
 
-        Only a few texts' ids are held at a time, however many ``texts`` there are.
+        Only the ids of a few megabytes of texts are held at a time, however many ``texts`` there are.
         """
-        for start in range(0, len(texts), _TEXTS) or [0]:
-            yield int_lists([ids + end for ids in self.of_texts(texts[start:start + _TEXTS].to_pylist())])
+        texts = texts.cast(pa.string()).fill_null("")
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+        for part in slices(sizes, _SLICE_BYTES) if len(texts) else [slice(0, 0)]:
+            yield self._of_texts(texts[part], end) if len(texts) else int_lists([])

@@ -18,6 +18,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callmeter.llm.common import CachedEncoder, saved
+from callmeter.llm.common import CachedEncoder, saved, slices
 from callmeter.sinks.files import open_filesystem, qualified_folder
 
 MAGIC = b"HUFTOK01"
@@ -55,10 +56,16 @@ def tokenize(text: Column, tokenizer: str, end_id: int | None = None) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from tokenizers import Tokenizer
 
-        merge, characters = Tokenizer.from_str(tokenizer).model.tokenize, byte_characters()
-        encode = CachedEncoder(lambda pretokens: [
-            array("i", [t.id for t in merge(p.encode().decode("latin-1").translate(characters))]).tobytes()
-            for p in pretokens])
+        merge = Tokenizer.from_str(tokenizer).model.tokenize
+        characters = np.array([c for _, c in sorted(byte_characters().items())], dtype="<u2")
+
+        def merged(pretokens: list[str]) -> Iterator[bytes]:
+            _, offsets, data = pa.array(pretokens, type=pa.string()).buffers()
+            written = characters[np.frombuffer(data or b"", dtype=np.uint8)].tobytes().decode("utf-16-le")
+            for a, b in pairwise(np.frombuffer(offsets, dtype=np.int32)[:len(pretokens) + 1].tolist()):
+                yield array("i", [t.id for t in merge(written[a:b])]).tobytes()
+
+        encode = CachedEncoder(merged)
         for texts in batches:
             yield from encode.lists(texts, end)
 
@@ -153,16 +160,6 @@ class HuffmanCode:
         return decode
 
 
-def _slices(sizes: np.ndarray) -> Iterator[slice]:
-    """Consecutive documents with about ``_SLICE`` ids together, one at least."""
-    start, total = 0, np.cumsum(sizes)
-    while start < len(sizes):
-        before = total[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(total, before + _SLICE, side="right")))
-        yield slice(start, end)
-        start = end
-
-
 def count_ids(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs in the ``ids`` of all rows; as many numbers as the largest id needs."""
 
@@ -184,14 +181,53 @@ def count_ids(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[tuple[pa.RecordBatch, bytes]]:
-    """The documents (doc_id, ids) of ``batches`` as index rows and the bytes of their blocks."""
+def _range_bounds(tokens: DataFrame, n: int) -> np.ndarray:
+    """Values of ``doc_id`` that cut the rows into ``n`` ranges of about the same size."""
+    shares = [k / n for k in range(1, n)]
+    found = tokens.select(F.percentile_approx("doc_id", shares, 100 * n)).first()[0] if shares else None
+    return np.array(found or [], dtype=np.int64)
+
+
+def _in_ranges(tokens: DataFrame, n: int, width: int) -> DataFrame:
+    """The rows (doc_id, ids) in ``n`` partitions that ascend by ``doc_id``, sorted by both.
+
+    Ids are packed into ``width`` bytes each, the highest first: so they sort
+    like the lists, and less has to be shuffled.
+    """
+    bounds = _range_bounds(tokens, n)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids, lists = batch.columns
+            # Rows without a document id sort first.
+            place = np.searchsorted(bounds, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy())
+            ids = lists.flatten().to_numpy(zero_copy_only=False).astype(">u4").view(np.uint8).reshape(-1, 4)
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)) * width
+            offsets = np.concatenate([[0], ends]).astype(np.int32)
+            data = pa.py_buffer(ids[:, 4 - width:].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(place, type=pa.int32()), doc_ids,
+                 pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), data])],
+                names=["place", "doc_id", "ids"])
+
+    return (tokens.mapInArrow(packed, "place int, doc_id bigint, ids binary").repartitionById(n, F.col("place"))
+            .select("doc_id", "ids").sortWithinPartitions("doc_id", "ids"))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], lengths: np.ndarray,
+             width: int) -> Iterator[tuple[pa.RecordBatch, bytes]]:
+    """The documents (doc_id, ids of ``width`` bytes) of ``batches`` as index rows and the bytes of their blocks."""
     code = HuffmanCode(lengths)
     for batch in batches:
-        lists = batch.column(1)
-        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        ids, firsts = lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)])
-        for part in _slices(sizes):
+        packed = batch.column(1)
+        _, offsets, data = packed.buffers()
+        firsts = np.frombuffer(offsets, dtype=np.int32)[packed.offset:packed.offset + len(packed) + 1].astype(np.int64)
+        raw = np.frombuffer(data or b"", dtype=np.uint8)[firsts[0]:firsts[-1]].reshape(-1, width)
+        firsts = (firsts - firsts[0]) // width
+        sizes, ids = np.diff(firsts), np.zeros((len(raw), 4), dtype=np.uint8)
+        ids[:, 4 - width:] = raw
+        ids = ids.view(">u4").ravel().astype(np.int32)
+        for part in slices(sizes, _SLICE):
             size = sizes[part]
             data, n_bytes, within = code.encode(ids[firsts[part.start]:firsts[part.stop]], size)
             starts = firsts[part.start:part.stop] - firsts[part.start]
@@ -214,13 +250,14 @@ def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 8_0
     counts = count_ids(tokens)
     bits = max(max_bits, int(np.count_nonzero(counts)).bit_length())
     lengths = code_lengths(counts, bits)
+    width = max(1, -(-(len(counts) - 1).bit_length() // 8))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_filesystem(folder)
         position, index, out = TaskContext.get().partitionId(), [], None
         path = f"{base.rstrip('/')}/tokens-{position:06d}.bin"
         temporary = f"{path}.{uuid.uuid4().hex}.tmp"
-        for rows, data in _encoded(batches, lengths):
+        for rows, data in _encoded(batches, lengths, width):
             if out is None:
                 filesystem.create_dir(base, recursive=True)
                 out = filesystem.open_output_stream(temporary)
@@ -240,8 +277,7 @@ def write_token_files(tokens: DataFrame, folder: str, tokens_per_file: int = 8_0
                                            "n_tokens": sum(table["n_tokens"].to_pylist())}])
 
     files = max(1, -(-int(counts.sum()) // tokens_per_file))
-    return saved(tokens.select(F.col("doc_id").cast("bigint"), "ids").repartitionByRange(files, "doc_id")
-                 .sortWithinPartitions("doc_id", "ids")
+    return saved(_in_ranges(tokens.select(F.col("doc_id").cast("bigint"), "ids"), files, width)
                  .mapInArrow(write, "position bigint, path string, n_documents bigint, n_tokens bigint"), "token-files")
 
 
@@ -275,7 +311,7 @@ def _read_file(file: pa.NativeFile, start: int) -> Iterator[pa.RecordBatch]:
     sizes, n_bytes = table["n_tokens"].to_numpy(), table["n_bytes"].to_numpy()
     firsts = np.cumsum(n_bytes) - n_bytes
     starts = start + np.cumsum(sizes) - sizes
-    for part in _slices(sizes):
+    for part in slices(sizes, _SLICE):
         at, size = firsts[part], sizes[part]
         data = file.read_at(int(n_bytes[part].sum()), int(at[0]))
         checkpoints = table["checkpoints"][part].combine_chunks()

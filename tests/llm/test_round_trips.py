@@ -4,15 +4,17 @@ import gzip
 import hashlib
 import io
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callmeter.llm import byte_bpe, chat_tree, token_files, warc
-from callmeter.llm.common import saved
+from callmeter.llm.common import CachedEncoder, saved
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -65,6 +67,45 @@ def test_runs_of_mixed_white_space_are_tokenized_whole(spark):
         assert row.ids == library.encode(texts[row.doc_id], add_special_tokens=False).ids
 
 
+def test_frequent_words_stay_in_a_full_cache():
+    met = []
+
+    def encode(pretokens):
+        met.extend(pretokens)
+        return [len(p).to_bytes(4, "little") for p in pretokens]
+
+    encoder = CachedEncoder(encode, capacity=20)
+    for k in range(10):
+        rare = " ".join(f"{letter}{chr(97 + k)}x" for letter in "abcdefgh")
+        (ids,) = encoder.lists(pa.array([f"So the word, {rare} the word.", None, "the word\nthe"]), b"\7\0\0\0")
+        assert ids.to_pylist() == [[2, 4, 5, 1, *[4] * 8, 4, 5, 1, 7], [7], [3, 5, 1, 3, 7]]
+    assert met.count(" word") == met.count(" the") == 1
+
+
+def test_pieces_give_the_ids_of_whole_texts(spark):
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    parts = [*"ab'é漢 \n\t.,!?5½_-\u00a0\u2003\x85»λ\r\0", "'s", " the", "word", "'ll", "  ", "\n\n", "🙂"]
+    chosen = random.Random(3)
+    texts = ["".join(chosen.choices(parts, k=chosen.randint(0, 30))) for _ in range(2000)]
+    library = Tokenizer.from_str(definition)
+    tokens = documents(spark, texts).select("doc_id", token_files.tokenize(F.col("text"), definition).alias("ids"))
+    for row in tokens.collect():
+        assert row.ids == library.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
+def test_ids_are_shuffled_in_few_bytes_and_keep_their_order(spark, scratch_dir):
+    rows = [(k % 40 if k % 9 else None, [k * 7919 % 50_000, *range(k % 5)]) for k in range(400)] + [(3, []), (4, None)]
+    tokens = saved(spark.createDataFrame(rows, "doc_id bigint, ids array<int>").repartition(4), "test-ids")
+    files = token_files.write_token_files(tokens, scratch_dir + "/files", tokens_per_file=200)
+    assert files.count() > 3
+    packed = token_files._in_ranges(tokens, 4, 2).agg(F.sum(F.length("ids"))).first()[0]
+    assert packed == 2 * sum(len(i or []) for _, i in rows)
+    got = [(r.doc_id, r.ids) for r in token_files.read_token_files(spark, scratch_dir + "/files", files)
+           .orderBy("start", F.size("ids")).collect()]
+    assert got == sorted(((d, i or []) for d, i in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([0, *[2 ** min(k, 40) for k in range(60)]])
     lengths = token_files.code_lengths(counts, 9)
