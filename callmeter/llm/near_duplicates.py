op7_minhash_join: hash each distinct word of a slice of texts once

Symptom: Python workers used 220 CPU seconds per GB of documents, half of the job.
Evidence: The signature stage was the longest. Splitting texts, hashing every word on its own and np.unique took most of its time, and each text got its minima in a separate pass.
Fix: Arrow splits a quarter megabyte of texts into words at a time and finds the distinct ones; only those are hashed. Minima are taken for all texts of the slice together. Shingle sets and signatures are the same numbers as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 819 -> 679 s, shuffle 2.83 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.98 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 185 -> 219 MB; at 6 GB of input CPU 11209 -> 3302 s, shuffle 30.82 -> 27.92 GB, spill 0.27 -> 0.00 GB, read 24.94 -> 30.04 GB, longest task 334 -> 31 s, peak JVM execution memory of a task 851 -> 482 MB; with hot keys, at 0.6 GB of input CPU 6820 -> 633 s, shuffle 1.52 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.15 GB, longest task 975 -> 27 s, peak JVM execution memory of a task 172 -> 170 MB.

@@ -22,14 +22,16 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmeter.llm.common import saved
+from callmeter.llm.common import saved, slices
 from callmeter.operators.components import connected_components
 
 COORDINATES = 32
@@ -39,6 +41,7 @@ _SEEDS = np.random.default_rng(7).integers(0, 1 << 63, size=(2, COORDINATES), dt
 _FACTORS, _OFFSETS = _SEEDS[0] | np.uint64(1), _SEEDS[1]
 _PACKED = COORDINATES // 8
 _PARITIES = 512
+_SLICE_BYTES = 250_000  # bytes of texts split into words at a time
 
 
 def match_threshold(similarity: float) -> int:
@@ -51,30 +54,57 @@ def match_threshold(similarity: float) -> int:
     return COORDINATES
 
 
-def shingle_set(text: bytes | None, size: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct ``size``-word shingles of a UTF-8 text.
-
-    Words are separated by ASCII white space and compare without ASCII case. A
-    text with fewer words has its whole word sequence as its only shingle.
-    """
-    words = (text or b"").lower().split()
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of UTF-8 texts, one text after the other, and how many each text has."""
+    lowered = pc.ascii_lower(texts.cast(options=pc.CastOptions(pa.string(), allow_invalid_utf8=True)).fill_null(""))
+    trimmed = pc.ascii_trim_whitespace(lowered)
+    lists = pc.ascii_split_whitespace(trimmed)
+    # A text without words is split into one empty word.
+    counts = np.where(pc.binary_length(trimmed).to_numpy() > 0, lists.value_lengths().to_numpy(), 0)
+    words = lists.flatten()
+    words = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
+    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, distinct)), dtype=">u8").astype(np.uint64)
+    return hashes[words.indices.to_numpy()], counts
+
+
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Sorted hashes of the distinct runs of ``size`` words, or of the whole text if it has fewer."""
+    if not len(words):
+        return words
     size = min(size, len(words))
     count = len(words) - size + 1
-    mixed = hashes[:count].copy()
+    mixed = words[:count].copy()
     for k in range(1, size):
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashes[k:k + count]
-    return np.unique(mixed)
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words[k:k + count]
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """One 32-bit minimum per coordinate, with the coordinate's number above it."""
-    least = np.full(COORDINATES, (1 << 32) - 1, dtype=np.uint64)
-    for start in range(0, len(shingles), 2048):
-        part = shingles[start:start + 2048, None] * _FACTORS + _OFFSETS
-        np.minimum(least, (part >> np.uint64(32)).min(axis=0), out=least)
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
+    """Sorted 64-bit hashes of the distinct ``size``-word shingles of each UTF-8 text.
+
+    Words are separated by ASCII white space and compare without ASCII case. A
+    text with fewer words has its whole word sequence as its only shingle.
+    A quarter of a megabyte of texts is taken at a time; each distinct word of it
+    is hashed once.
+    """
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+    for part in slices(lengths, _SLICE_BYTES):
+        words, counts = _word_hashes(texts[part])
+        ends = np.cumsum(counts)
+        yield [_shingles(words[end - count:end], size) for end, count in zip(ends, counts)]
+
+
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A row per set: one 32-bit minimum per coordinate, with the coordinate's number above it."""
+    sizes = np.array([len(s) for s in sets])
+    filled = sizes > 0
+    least = np.full((len(sets), COORDINATES), (1 << 32) - 1, dtype=np.uint64)
+    if filled.any():
+        shingles, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[filled]
+        for k in range(COORDINATES):
+            least[filled, k] = np.minimum.reduceat(shingles * _FACTORS[k] + _OFFSETS[k], starts) >> np.uint64(32)
     return (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)) | least
 
 
@@ -97,13 +127,11 @@ def _profile(size: int):
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = []
-            for text in texts:
-                shingles = shingle_set(text.as_py(), size)
-                keys = signature(shingles)
-                rows.append({
+            for sets in shingle_sets(texts, size):
+                rows += [{
                     "n": len(shingles), "set_id": hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
                     "keys": keys.astype(np.int64), "packed": keys.astype(np.uint8).view(np.int64),
-                    "parities": parities(shingles)})
+                    "parities": parities(shingles)} for shingles, keys in zip(sets, signatures(sets))]
             yield pa.array(rows, type=kind)
 
     return profile.asNondeterministic()
@@ -141,8 +169,7 @@ def _similar(percent: int, size: int):
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
             out = []
-            for a, b in zip(left, right):
-                x, y = shingle_set(a.as_py(), size), shingle_set(b.as_py(), size)
+            for x, y in zip(*(chain.from_iterable(shingle_sets(texts, size)) for texts in (left, right))):
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 out.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.array(out, type=pa.bool_())
