op7_minhash_join: compare pairs in compiled code, keep only shared keys

Symptom: Joining the posted signatures took more JVM time than any step but computing them.
Evidence: The pair condition repeated each signature part many times and became a Java method of 11,145 bytes. The JVM doesn't compile methods above 8,000 bytes, so it interpreted this one for every pair. Postings under keys of a single text, which link nothing, were read again three times, and the pairs met under a key were worked out twice.
Fix: Signatures are stored bit by bit, so that their agreement takes one XOR and OR a part (5,253 bytes). Postings under shared keys and the candidate pairs are stored once and used by all later steps. Groups stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 819 -> 679 s, shuffle 2.83 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.98 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 185 -> 219 MB; at 6 GB of input CPU 11209 -> 3302 s, shuffle 30.82 -> 27.92 GB, spill 0.27 -> 0.00 GB, read 24.94 -> 30.04 GB, longest task 334 -> 31 s, peak JVM execution memory of a task 851 -> 482 MB; with hot keys, at 0.6 GB of input CPU 6820 -> 633 s, shuffle 1.52 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.15 GB, longest task 975 -> 27 s, peak JVM execution memory of a task 172 -> 170 MB.

@@ -108,6 +108,12 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)) | least
 
 
+def bit_planes(keys: np.ndarray) -> np.ndarray:
+    """The last 8 bits of the minima of signatures, as 64-bit integers: all first bits, then all second bits and so on."""
+    bits = np.unpackbits(keys.astype(np.uint8)[:, :, None], axis=2)
+    return np.packbits(bits.transpose(0, 2, 1).reshape(len(keys), -1), axis=1).view(np.int64)
+
+
 def parities(shingles: np.ndarray) -> np.ndarray:
     """``_PARITIES`` bits, each telling whether an odd number of shingles fall to it.
 
@@ -128,10 +134,11 @@ def _profile(size: int):
         for texts in batches:
             rows = []
             for sets in shingle_sets(texts, size):
+                keys = signatures(sets)
                 rows += [{
                     "n": len(shingles), "set_id": hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
-                    "keys": keys.astype(np.int64), "packed": keys.astype(np.uint8).view(np.int64),
-                    "parities": parities(shingles)} for shingles, keys in zip(sets, signatures(sets))]
+                    "keys": own, "packed": packed, "parities": parities(shingles)}
+                    for shingles, own, packed in zip(sets, keys.astype(np.int64), bit_planes(keys))]
             yield pa.array(rows, type=kind)
 
     return profile.asNondeterministic()
@@ -154,14 +161,16 @@ def _rarest(counts: np.ndarray, length: int):
 
 
 def collisions(a: Column, b: Column) -> Column:
-    """Number of coordinates in which two packed signatures agree."""
-    total = F.lit(COORDINATES)
+    """Number of coordinates in which two signatures agree, by their ``bit_planes``.
+
+    Each plane is read twice at most: a join's condition is one Java method, and
+    above 8,000 bytes of code that isn't compiled but interpreted for every pair.
+    """
+    differ = F.lit(0).cast("bigint")
     for k in range(_PACKED):
-        x = a[k].bitwiseXOR(b[k])
-        for shift in (4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        total = total - F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-    return total
+        differ = differ.bitwiseOR(a[k].bitwiseXOR(b[k]))
+    either_half = differ.bitwiseOR(F.shiftrightunsigned(differ, 32)).bitwiseAND(F.lit((1 << COORDINATES) - 1))
+    return F.lit(COORDINATES) - F.bit_count(either_half)
 
 
 def _similar(percent: int, size: int):
@@ -215,30 +224,30 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     prefix = _rarest(counts, COORDINATES - least + 1)
     postings = saved(classes.select("id", F.explode(prefix("keys")).alias("key")), "near-duplicate-postings")
 
-    # Every class against the smallest id under the same key.
+    # Every class against the smallest id under the same key. Keys of a single class link nothing and end here.
     hubs = (postings.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
             .where(F.col("hub") < F.col("last")).select("key", "hub"))
-    met = (postings.join(hubs, "key").where(F.col("hub") < F.col("id"))
-           .select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
+    shared = saved(postings.join(hubs, "key"), "near-duplicate-shared-postings")
+    met = shared.where(F.col("hub") < F.col("id")).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     ends = classes.select("id", "n", "packed", "parities")
-    starred = (met.join(ends.toDF("a", "n_a", "packed_a", "parities_a"), "a")
-               .join(ends.toDF("b", "n_b", "packed_b", "parities_b"), "b")
-               .where(_may_match(percent, least)).select("a", "b"))
+    starred = saved(met.join(ends.toDF("a", "n_a", "packed_a", "parities_a"), "a")
+                    .join(ends.toDF("b", "n_b", "packed_b", "parities_b"), "b")
+                    .where(may_match(percent, least)).select("a", "b"), "near-duplicate-candidates")
     links = saved(_confirmed(starred, documents, percent, shingle_words), "near-duplicate-links")
     groups = connected_components(links)
 
-    # Classes that share a key but are still in different groups.
+    # Classes that share a key but are still in different groups, without the candidates already refuted.
     grouped = (ends.join(groups.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
-    placed = postings.join(grouped.select("id", "component"), "id")
+    placed = shared.join(grouped.select("id", "component"), "id")
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where(F.col("low") < F.col("high")).select("key"))
-    apart = saved(postings.join(mixed, "key").join(grouped, "id"), "near-duplicate-rest")
+    apart = saved(shared.select("key", "id").join(mixed, "key").join(grouped, "id"), "near-duplicate-rest")
     a, b = (apart.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "packed", "parities", "component")])
             for side in "ab")
-    rest = (a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & _may_match(percent, least))
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-            .join(met, ["a", "b"], "left_anti"))
+    rest = (a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & may_match(percent, least))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+            .join(starred, ["a", "b"], "left_anti"))
     more = saved(_confirmed(rest, documents, percent, shingle_words), "near-duplicate-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
@@ -251,7 +260,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
-def _may_match(percent: int, least: int) -> Column:
+def may_match(percent: int, least: int) -> Column:
     """Whether a pair can be linked, by the sizes, parities and signatures in columns ending in _a and _b."""
     sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     apart = F.lit(0)
