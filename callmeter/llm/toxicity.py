op1_toxicity_chain: hash distinct words per slice, score only weighted features

Symptom: Python workers used most of the CPU time of toxicity scoring, 535 of 664 seconds per GB.
Evidence: Each text was split, and its words looked up or hashed, one by one in Python; a full word cache was dropped and filled again. Scoring then sorted and summed all features of a text, though the models give a weight to few of them.
Fix: Arrow splits a quarter megabyte of texts at a time and finds the distinct words and word beginnings; only those are hashed, and the word cache is gone. When scoring, features without a weight are left out before texts get theirs. Probabilities stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 599 -> 291 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4196 -> 1655 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 24.19 GB, longest task 88 -> 30 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 273 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -14,39 +14,60 @@ for each fold), so later models learn to use predictions as they will be.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmeter.llm.common import saved
+from callmeter.llm.common import saved, slices
 
 _BUCKETS = 1 << 20
 _TEXTS = 200  # texts scored at a time
+_SLICE_BYTES = 250_000  # bytes of texts split into words at a time
 _PREFIXES = (4, 5, 6, 7)
+_MARKS = ".,;:!?\"'()[]*%$#&|"
 
-class Features:
-    """Hashed features of texts: each distinct word and its beginnings, case kept."""
 
-    def __init__(self, capacity: int = 150_000):
-        self.capacity = capacity
-        self.cache: dict[bytes, bytes] = {}  # packed 32-bit numbers, far smaller than lists of them
+class Features:
+    """Hashed features of texts: each distinct word and its beginnings, case kept.
 
-    def _of_word(self, word: bytes) -> bytes:
-        letters = word.strip(b".,;:!?\"'()[]*%$#&|")
-        parts = {letters, *(letters[:n] + b"*" for n in _PREFIXES if len(letters) > n)} - {b""}
-        return array("i", [zlib.crc32(p) % _BUCKETS for p in parts]).tobytes()
+    ``kept`` tells for each feature number whether it is wanted; by default all are.
+    """
 
-    def __call__(self, text: bytes | None) -> np.ndarray:
-        words, cache = set((text or b"").split()), self.cache
-        if len(cache) > self.capacity:
-            cache.clear()
-        cache.update((w, self._of_word(w)) for w in words if w not in cache)
-        return np.unique(np.frombuffer(b"".join(map(cache.__getitem__, words)), dtype=np.int32))
+    def __init__(self, kept: np.ndarray | None = None):
+        self.kept = np.ones(_BUCKETS, dtype=bool) if kept is None else kept
+
+    def _numbers(self, parts: pa.Array) -> np.ndarray:
+        """The feature of each of ``parts``, -1 for null and for unwanted ones. Distinct parts are hashed once."""
+        found = parts.dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(zlib.crc32, distinct), dtype=np.int64, count=len(distinct)) % _BUCKETS
+        numbers = np.append(np.where(self.kept[numbers], numbers, -1), -1)
+        return numbers[found.indices.fill_null(len(distinct)).to_numpy()]
+
+    def _of_slice(self, texts: pa.Array) -> list[np.ndarray]:
+        texts = texts.cast(options=pc.CastOptions(pa.string(), allow_invalid_utf8=True)).fill_null("")
+        lists = pc.ascii_split_whitespace(texts)
+        text, words = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy()), lists.flatten().dictionary_encode()
+        letters = pc.ascii_trim(words.dictionary, characters=_MARKS).cast(pa.binary())
+        length = pc.binary_length(letters)
+        beginnings = [pc.if_else(pc.greater(length, n), pc.binary_join_element_wise(
+            pc.binary_slice(letters, 0, n), b"*", b""), None) for n in _PREFIXES]
+        found = []
+        for parts in (pc.if_else(pc.greater(length, 0), letters, None), *beginnings):
+            numbers = self._numbers(parts)[words.indices.to_numpy()]
+            found.append((text * _BUCKETS + numbers)[numbers >= 0])
+        found = np.unique(np.concatenate(found))
+        return np.split((found % _BUCKETS).astype(np.int32), np.searchsorted(found, np.arange(1, len(texts)) * _BUCKETS))
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """Sorted feature numbers of each UTF-8 text; null has none."""
+        lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+        return [row for part in slices(lengths, _SLICE_BYTES) for row in self._of_slice(texts[part])]
 
 
 @dataclass
@@ -139,6 +160,10 @@ class Chain:
     models: list[LinearModel]
     cutoff: float  # of the last category
 
+    def features(self) -> np.ndarray:
+        """For each feature number, whether any model gives it a weight. Others don't change a prediction."""
+        return np.any([model.weights != 0 for model in self.models], axis=0)
+
     def predict(self, rows: list[np.ndarray]) -> np.ndarray:
         """One column of probabilities per category."""
         out = np.zeros((len(rows), 0))
@@ -196,7 +221,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 8_
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of = Features()
         for texts in batches:
-            yield pa.array([of(t.as_py()) for t in texts], type=pa.list_(pa.int32()))
+            yield pa.array(of(texts), type=pa.list_(pa.int32()))
 
     given = categories or []
     sample = labelled_sample(documents, labels, max_labelled, given).select(
@@ -223,10 +248,10 @@ def toxicity_scores(text: Column, chain: Chain) -> Column:
 
     @F.arrow_udf("struct<" + ",".join(f"{c}:double" for c in chain.categories) + ",is_toxic:boolean>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of = Features()
+        of = Features(chain.features())
         for texts in batches:
             for start in range(0, len(texts), _TEXTS) or [0]:
-                found = chain.predict([of(t.as_py()) for t in texts[start:start + _TEXTS]])
+                found = chain.predict(of(texts[start:start + _TEXTS]))
                 columns = [pa.array(found[:, k]) for k in range(found.shape[1])]
                 yield pa.StructArray.from_arrays([*columns, pa.array(found[:, -1] > chain.cutoff)], names=fields).cast(kind)
 
